@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.plans import gold, silver
+from gridlake.operators.lookup import ZoneNames
+from gridlake.plans import flow_reports, gold, mix_reports, revisions, silver
 from gridlake.sources import tables, zones
 
 
@@ -85,3 +86,184 @@ def daily_relative_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_relative_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily source shares per zone, one row per day."""
     return gold.daily_relative_mix(silver_mix(spark, data_dir), zone_dimension(spark, data_dir), by_ingestion=False)
+
+
+# Flow reports -------------------------------------------------------------------
+
+
+def daily_net_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imports minus exports per zone and day."""
+    return flow_reports.daily_net_balance(silver_flows(spark, data_dir))
+
+
+def hourly_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total imports, exports and net position per zone-hour."""
+    return flow_reports.hourly_net_position(silver_flows(spark, data_dir))
+
+
+def flow_matrix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly energy per zone, counterparty and direction."""
+    return flow_reports.flow_matrix_monthly(silver_flows(spark, data_dir))
+
+
+def top_import_partners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three largest import sources of each zone and month."""
+    return flow_reports.top_import_partners_monthly(silver_flows(spark, data_dir))
+
+
+def bidirectional_flow_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-hours with one counterparty on both sides."""
+    return flow_reports.bidirectional_flow_hours(silver_flows(spark, data_dir))
+
+
+def pair_net_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net energy per zone and counterparty."""
+    return flow_reports.pair_net_daily(silver_flows(spark, data_dir))
+
+
+def flow_direction_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reversals of the net flow per zone and counterparty."""
+    return flow_reports.flow_direction_switches(silver_flows(spark, data_dir))
+
+
+def peak_import_hour_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of highest imports per zone and day."""
+    return flow_reports.peak_import_hour_daily(silver_flows(spark, data_dir))
+
+
+def counterparty_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counterparty's share of a zone's daily imports and exports."""
+    return flow_reports.counterparty_share_daily(silver_flows(spark, data_dir))
+
+
+def counterparty_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties of each zone with hours, period and energy."""
+    return flow_reports.counterparty_catalog(silver_flows(spark, data_dir))
+
+
+def interconnector_symmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both zones' views of the hourly flow between them."""
+    return flow_reports.interconnector_symmetry(silver_flows(spark, data_dir))
+
+
+def import_dependency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily imports as a percentage of own generation."""
+    return flow_reports.import_dependency_daily(silver_flows(spark, data_dir), silver_mix(spark, data_dir))
+
+
+def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct counterparties per zone and month."""
+    return flow_reports.approx_distinct_counterparties(flow_hour_entries(spark, data_dir))
+
+
+def unmatched_zone_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document codes the zone dimension does not know."""
+    return flow_reports.unmatched_zone_codes(
+        tables.mix_docs(spark, data_dir), tables.flow_docs(spark, data_dir), ZoneNames(zone_dimension(spark, data_dir))
+    )
+
+
+# Mix reports --------------------------------------------------------------------
+
+
+def monthly_relative_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly source shares per zone."""
+    return mix_reports.monthly_relative_mix(silver_mix(spark, data_dir))
+
+
+def daily_generation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy per zone and source."""
+    return mix_reports.daily_generation_totals(silver_mix(spark, data_dir))
+
+
+def daily_storage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily storage charging and discharging energy."""
+    return mix_reports.daily_storage_totals(silver_mix(spark, data_dir))
+
+
+def renewable_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily renewable share per zone."""
+    return mix_reports.renewable_share_daily(silver_mix(spark, data_dir))
+
+
+def peak_generation_hour_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of highest generation per zone and day."""
+    return mix_reports.peak_generation_hour_daily(silver_mix(spark, data_dir))
+
+
+def rolling_7day_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day generation per zone-day."""
+    return mix_reports.rolling_7day_generation(daily_generation_totals(spark, data_dir))
+
+
+def source_ramp_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest hourly rise and fall per zone, day and source."""
+    return mix_reports.source_ramp_daily(silver_mix(spark, data_dir))
+
+
+def hourly_mix_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver mix as one row per zone, hour and source."""
+    return mix_reports.hourly_mix_long(silver_mix(spark, data_dir))
+
+
+def dominant_source_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest source per zone-day and its share."""
+    return mix_reports.dominant_source_daily(daily_generation_totals(spark, data_dir))
+
+
+def zero_generation_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final zone-hours that report no generation."""
+    return mix_reports.zero_generation_hours(silver_mix(spark, data_dir))
+
+
+def generation_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked by daily generation."""
+    return mix_reports.generation_rank_daily(daily_generation_totals(spark, data_dir), zone_dimension(spark, data_dir))
+
+
+def estimated_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated, measured and unflagged final hours per zone-day."""
+    return mix_reports.estimated_hours_daily(silver_mix(spark, data_dir))
+
+
+def generation_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of hourly total generation per zone."""
+    return mix_reports.generation_quantiles_approx(silver_mix(spark, data_dir))
+
+
+def update_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of update latency per zone."""
+    return mix_reports.update_latency_quantiles(mix_hour_records(spark, data_dir))
+
+
+def missing_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present and missing hours per zone-day."""
+    return mix_reports.missing_hours_daily(silver_mix(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing hours per zone."""
+    return mix_reports.coverage_gaps(silver_mix(spark, data_dir))
+
+
+# Revisions ----------------------------------------------------------------------
+
+
+def revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and changes of every zone-hour of generation."""
+    return revisions.revision_counts(mix_hour_records(spark, data_dir))
+
+
+def revision_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily effect of revisions on generation totals."""
+    return revisions.revision_impact_daily(revision_counts(spark, data_dir))
+
+
+def updated_at_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning deliveries with an older update stamp than one they replaced."""
+    return revisions.updated_at_regressions(mix_hour_records(spark, data_dir))
+
+
+def mix_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix-reported flow totals against summed counterparty flows."""
+    return revisions.mix_flow_reconciliation(silver_mix(spark, data_dir), silver_flows(spark, data_dir))
