@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from gridlake.functions.measures import percent, row_total, sum_or_zero
 from gridlake.functions.time import MICROS_PER_HOUR, is_whole_utc_hour, utc_date, utc_month
 from gridlake.operators.lookup import ZoneNames
+from gridlake.plans.silver import MIX_HOUR_RECORDS_SQL, SILVER_MIX_SQL
+from gridlake.sources.zones import ZONE_DIMENSION_SQL
 from gridlake.schemas import RENEWABLE_SOURCES, SOURCES
 
 
@@ -273,8 +275,10 @@ def missing_hours_daily(mix: DataFrame) -> DataFrame:
     spans = rows.groupBy("zone").agg(
         utc_date(F.min("datetime")).alias("first"), utc_date(F.max("datetime")).alias("last")
     )
-    calendar = spans.select("zone", F.explode(F.sequence("first", "last")).alias("date"))
-    counts = calendar.join(present, ["zone", "date"], "left")
+    calendar = spans.select("zone", F.explode(F.sequence("first", "last")).alias("date")).alias("c")
+    p = present.alias("p")
+    on = F.col("c.zone").eqNullSafe(F.col("p.zone")) & (F.col("c.date") == F.col("p.date"))
+    counts = calendar.join(p, on, "left").select("c.zone", "c.date", "present_hours")
     hours = F.coalesce(F.col("present_hours"), F.lit(0)).cast("bigint")
     return counts.select("zone", "date", hours.alias("present_hours"), (F.lit(24) - hours).alias("missing_hours"))
 
@@ -300,3 +304,123 @@ def coverage_gaps(mix: DataFrame) -> DataFrame:
         (F.col("next") - step).alias("gap_end"),
         ((F.unix_micros("next") - F.unix_micros("datetime")) / F.lit(MICROS_PER_HOUR) - 1).cast("bigint").alias("hours"),
     )
+
+
+# Reference SQL (DuckDB) for the generation reports, built on the Silver reference SQL.
+
+_SM = f"WITH sm AS (SELECT * FROM ({SILVER_MIX_SQL}) WHERE datetime IS NOT NULL)"
+
+
+def _pct(part: str, total: str) -> str:
+    return f"CASE WHEN {total} = 0 THEN NULL ELSE round_even({part} / {total} * 100 * 100, 0) / 100 END"
+
+
+def _row_total(cols=SOURCES) -> str:
+    return " + ".join(f'coalesce("{c}", 0)' for c in cols)
+
+
+_SUMS = ", ".join(f'coalesce(sum("{s}"), 0) AS "{s}"' for s in SOURCES)
+_SUM_ALL = " + ".join(f'"{s}"' for s in SOURCES)
+
+MONTHLY_RELATIVE_MIX_SQL = f"""{_SM},
+m AS (SELECT zone, CAST(date_trunc('month', datetime) AS DATE) AS month, {_SUMS} FROM sm GROUP BY 1, 2),
+t AS (SELECT *, {_SUM_ALL} AS total_mwh FROM m)
+SELECT zone, month, {", ".join(f'{_pct(chr(34) + s + chr(34), "total_mwh")} AS {s}_pct' for s in SOURCES)}, total_mwh FROM t"""
+
+_DAILY_TOTALS_BODY = f"""d AS (
+  SELECT zone, CAST(datetime AS DATE) AS date,
+         {", ".join(f'coalesce(sum("{s}"), 0) AS {s}_mwh' for s in SOURCES)}, count(*) AS hours
+  FROM sm GROUP BY 1, 2
+), dt AS (
+  SELECT zone, date, {", ".join(f"{s}_mwh" for s in SOURCES)},
+         {" + ".join(f"{s}_mwh" for s in SOURCES)} AS total_mwh, hours FROM d
+)"""
+
+DAILY_GENERATION_TOTALS_SQL = f"""{_SM}, {_DAILY_TOTALS_BODY}
+SELECT * FROM dt"""
+
+DAILY_STORAGE_TOTALS_SQL = f"""{_SM}
+SELECT zone, CAST(datetime AS DATE) AS date,
+       coalesce(sum(hydro_storage_charge), 0) AS hydro_charge_mwh,
+       coalesce(sum(hydro_storage_discharge), 0) AS hydro_discharge_mwh,
+       coalesce(sum(battery_storage_charge), 0) AS battery_charge_mwh,
+       coalesce(sum(battery_storage_discharge), 0) AS battery_discharge_mwh,
+       count(*) FILTER (WHERE hydro_storage_charge IS NOT NULL OR hydro_storage_discharge IS NOT NULL
+                        OR battery_storage_charge IS NOT NULL OR battery_storage_discharge IS NOT NULL)
+         AS hours_with_storage
+FROM sm GROUP BY 1, 2"""
+
+RENEWABLE_SHARE_DAILY_SQL = f"""{_SM},
+d AS (SELECT zone, CAST(datetime AS DATE) AS date, sum({_row_total(RENEWABLE_SOURCES)}) AS renewable_mwh,
+             sum({_row_total()}) AS total_mwh FROM sm GROUP BY 1, 2)
+SELECT zone, date, renewable_mwh, total_mwh, {_pct("renewable_mwh", "total_mwh")} AS renewable_pct FROM d"""
+
+PEAK_GENERATION_HOUR_DAILY_SQL = f"""{_SM},
+h AS (SELECT zone, datetime, CAST(datetime AS DATE) AS date, {_row_total()} AS total FROM sm),
+r AS (SELECT *, row_number() OVER (PARTITION BY zone, date ORDER BY total DESC, datetime) AS rn,
+             min(total) OVER (PARTITION BY zone, date) AS lo FROM h)
+SELECT zone, date, datetime AS peak_datetime, total AS peak_total_mw, lo AS min_total_mw FROM r WHERE rn = 1"""
+
+ROLLING_7DAY_GENERATION_SQL = f"""{_SM}, {_DAILY_TOTALS_BODY},
+r AS (
+  SELECT a.zone, a.date, sum(b.total_mwh) AS total_7d_mwh,
+         sum({" + ".join(f"b.{s}_mwh" for s in RENEWABLE_SOURCES)}) AS renewable_7d_mwh, count(*) AS days_7d
+  FROM dt a JOIN dt b ON a.zone IS NOT DISTINCT FROM b.zone AND b.date BETWEEN a.date - 6 AND a.date
+  GROUP BY 1, 2
+)
+SELECT *, {_pct("renewable_7d_mwh", "total_7d_mwh")} AS renewable_7d_pct FROM r"""
+
+SOURCE_RAMP_DAILY_SQL = f"""{_SM},
+l AS (
+  SELECT c.zone, CAST(c.datetime AS DATE) AS date,
+         unnest([{", ".join(f"'{s}'" for s in SOURCES)}]) AS source,
+         unnest([{", ".join(f'c."{s}" - p."{s}"' for s in SOURCES)}]) AS ramp
+  FROM sm c JOIN sm p ON c.zone = p.zone AND c.datetime = p.datetime + INTERVAL 1 HOUR
+)
+SELECT zone, date, source, max(ramp) AS max_rise_mw, min(ramp) AS max_fall_mw, count(*) AS ramps
+FROM l WHERE ramp IS NOT NULL GROUP BY 1, 2, 3"""
+
+HOURLY_MIX_LONG_SQL = f"""{_SM},
+l AS (SELECT zone, datetime, isEstimated, unnest([{", ".join(f"'{s}'" for s in SOURCES)}]) AS source,
+             unnest([{", ".join(f'"{s}"' for s in SOURCES)}]) AS mw FROM sm)
+SELECT zone, datetime, source, mw, isEstimated AS is_estimated FROM l WHERE mw IS NOT NULL"""
+
+DOMINANT_SOURCE_DAILY_SQL = f"""{_SM}, {_DAILY_TOTALS_BODY},
+l AS (SELECT zone, date, total_mwh, unnest([{", ".join(f"'{s}'" for s in SOURCES)}]) AS source,
+             unnest([{", ".join(f"{s}_mwh" for s in SOURCES)}]) AS mwh,
+             unnest(range({len(SOURCES)})) AS i FROM dt WHERE total_mwh > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY zone, date ORDER BY mwh DESC, i) AS rn FROM l)
+SELECT zone, date, source, mwh, {_pct("mwh", "total_mwh")} AS share_pct FROM r WHERE rn = 1"""
+
+ZERO_GENERATION_HOURS_SQL = f"""{_SM}
+SELECT zone, datetime, ({" + ".join(f'CAST("{s}" IS NOT NULL AS INTEGER)' for s in SOURCES)}) = 0 AS all_null,
+       CAST({" + ".join(f'CAST("{s}" IS NOT NULL AS INTEGER)' for s in SOURCES)} AS INTEGER) AS reported_sources
+FROM sm WHERE {" AND ".join(f'coalesce("{s}", 0) = 0' for s in SOURCES)}"""
+
+GENERATION_RANK_DAILY_SQL = f"""{_SM}, {_DAILY_TOTALS_BODY}, dim AS ({ZONE_DIMENSION_SQL})
+SELECT dt.date, dt.zone, dt.total_mwh,
+       CAST(dense_rank() OVER (PARTITION BY dt.date ORDER BY dt.total_mwh DESC) AS INTEGER) AS rank,
+       dim.zoneName AS zone_name
+FROM dt LEFT JOIN dim ON dim.zone = dt.zone"""
+
+ESTIMATED_HOURS_DAILY_SQL = f"""{_SM}
+SELECT zone, CAST(datetime AS DATE) AS date, count(*) AS hours,
+       count(*) FILTER (WHERE isEstimated) AS estimated_hours,
+       count(*) FILTER (WHERE NOT isEstimated) AS measured_hours,
+       count(*) FILTER (WHERE isEstimated IS NULL) AS unflagged_hours
+FROM sm GROUP BY 1, 2"""
+
+MISSING_HOURS_DAILY_SQL = f"""{_SM},
+s AS (SELECT zone, CAST(min(datetime) AS DATE) AS lo, CAST(max(datetime) AS DATE) AS hi FROM sm GROUP BY 1),
+c AS (SELECT zone, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
+p AS (SELECT zone, CAST(datetime AS DATE) AS date, count(DISTINCT datetime) AS n FROM sm
+      WHERE date_trunc('hour', datetime) = datetime GROUP BY 1, 2)
+SELECT c.zone, c.date, coalesce(p.n, 0) AS present_hours, 24 - coalesce(p.n, 0) AS missing_hours
+FROM c LEFT JOIN p ON c.zone IS NOT DISTINCT FROM p.zone AND c.date = p.date"""
+
+COVERAGE_GAPS_SQL = f"""{_SM},
+h AS (SELECT DISTINCT zone, datetime FROM sm WHERE date_trunc('hour', datetime) = datetime),
+n AS (SELECT *, lead(datetime) OVER (PARTITION BY zone ORDER BY datetime) AS nxt FROM h)
+SELECT zone, datetime + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', datetime, nxt) - 1 AS BIGINT) AS hours
+FROM n WHERE nxt > datetime + INTERVAL 1 HOUR"""

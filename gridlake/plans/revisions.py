@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.measures import row_total
 from gridlake.functions.time import utc_date
+from gridlake.plans.silver import MIX_HOUR_RECORDS_SQL, SILVER_FLOWS_SQL, SILVER_MIX_SQL
 from gridlake.schemas import SOURCES
 
 
@@ -86,10 +87,12 @@ def mix_flow_reconciliation(mix: DataFrame, flows: DataFrame) -> DataFrame:
     m = mix.where(F.col("datetime").isNotNull()).select(
         "zone", "datetime", F.col("flows_imports").alias("mix_imports"), F.col("flows_exports").alias("mix_exports")
     )
-    joined = m.join(hourly, ["zone", "datetime"], "left")
+    h = hourly.alias("h")
+    on = m["zone"].eqNullSafe(h["zone"]) & (m["datetime"] == h["datetime"])
+    joined = m.join(h, on, "left")
     return joined.select(
-        "zone",
-        "datetime",
+        m["zone"],
+        m["datetime"],
         "mix_imports",
         "flow_imports",
         (F.col("mix_imports") - F.col("flow_imports")).alias("import_diff"),
@@ -97,3 +100,37 @@ def mix_flow_reconciliation(mix: DataFrame, flows: DataFrame) -> DataFrame:
         "flow_exports",
         (F.col("mix_exports") - F.col("flow_exports")).alias("export_diff"),
     )
+
+
+# Reference SQL (DuckDB) for the revision reports, built on the Silver reference SQL.
+
+_TOTAL = " + ".join(f'coalesce("{s}", 0)' for s in SOURCES)
+_VALUES = "row(" + ", ".join(f'"{s}"' for s in SOURCES) + ")"
+
+REVISION_COUNTS_SQL = f"""WITH r AS (SELECT *, {_TOTAL} AS total, {_VALUES} AS v
+                     FROM ({MIX_HOUR_RECORDS_SQL}) WHERE datetime IS NOT NULL)
+SELECT zone, datetime, count(*) AS records, count(DISTINCT file_path) AS files,
+       arg_min(total, row(file_path, position)) AS first_total_mw,
+       arg_max(total, row(file_path, position)) AS last_total_mw,
+       count(DISTINCT v) > 1 AS revised
+FROM r GROUP BY 1, 2"""
+
+REVISION_IMPACT_DAILY_SQL = f"""WITH c AS ({REVISION_COUNTS_SQL})
+SELECT zone, CAST(datetime AS DATE) AS date, count(*) AS hours, count(*) FILTER (WHERE revised) AS revised_hours,
+       sum(first_total_mw) AS first_total_mwh, sum(last_total_mw) AS final_total_mwh,
+       sum(last_total_mw) - sum(first_total_mw) AS change_mwh
+FROM c GROUP BY 1, 2"""
+
+UPDATED_AT_REGRESSIONS_SQL = f"""WITH r AS (SELECT * FROM ({MIX_HOUR_RECORDS_SQL}) WHERE datetime IS NOT NULL),
+w AS (SELECT *, row_number() OVER (PARTITION BY zone, datetime ORDER BY file_path DESC, position DESC) AS rn,
+             max(updatedAt) OVER (PARTITION BY zone, datetime) AS mx FROM r)
+SELECT zone, datetime, updatedAt AS winning_updated_at, mx AS max_updated_at, file_path AS winning_file
+FROM w WHERE rn = 1 AND updatedAt IS NOT NULL AND updatedAt < mx"""
+
+MIX_FLOW_RECONCILIATION_SQL = f"""WITH sm AS ({SILVER_MIX_SQL}), sf AS ({SILVER_FLOWS_SQL}),
+h AS (SELECT zone, datetime, sum(power_mw) FILTER (WHERE direction = 'import') AS fi,
+             sum(power_mw) FILTER (WHERE direction = 'export') AS fe FROM sf GROUP BY 1, 2)
+SELECT m.zone, m.datetime, m.flows_imports AS mix_imports, h.fi AS flow_imports, m.flows_imports - h.fi AS import_diff,
+       m.flows_exports AS mix_exports, h.fe AS flow_exports, m.flows_exports - h.fe AS export_diff
+FROM sm m LEFT JOIN h ON m.zone IS NOT DISTINCT FROM h.zone AND m.datetime = h.datetime
+WHERE m.datetime IS NOT NULL"""
