@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.lookup import ZoneNames
-from gridlake.plans import flow_reports, gold, mix_reports, revisions, silver
-from gridlake.sources import tables, zones
+from gridlake.plans import documents, flow_reports, gold, mix_reports, pipeline, revisions, silver
+from gridlake.schemas import DECLARED_FIELDS, SIGNAL_FLOWS, SIGNAL_MIX
+from gridlake.session import run_folder
+from gridlake.sources import bronze, responses, tables, zones
 
 
 # Silver ---------------------------------------------------------------------
@@ -267,3 +269,69 @@ def updated_at_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix-reported flow totals against summed counterparty flows."""
     return revisions.mix_flow_reconciliation(silver_mix(spark, data_dir), silver_flows(spark, data_dir))
+
+
+# Responses and Bronze ---------------------------------------------------------
+
+
+def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct fetched response, accepted or rejected with a reason."""
+    return responses.triage(tables.api_responses(spark, data_dir)).report
+
+
+def response_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily response counts by signal and outcome."""
+    log = tables.api_responses(spark, data_dir)
+    return responses.response_error_summary(log, responses.triage(log).report)
+
+
+def fetch_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, outcomes and landed hours per fetch run."""
+    log = tables.api_responses(spark, data_dir)
+    return responses.fetch_run_metrics(log, responses.triage(log))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undeclared fields in accepted responses."""
+    return responses.schema_drift_report(responses.triage(tables.api_responses(spark, data_dir)), DECLARED_FIELDS)
+
+
+def bronze_landing(spark: SparkSession, data_dir: str, data_root: str | None = None) -> DataFrame:
+    """Stamp accepted responses with one run timestamp and land them in Bronze.
+
+    Documents go under ``data_root`` (by default a new folder in the
+    session's checkpoint folder); the result reports what was landed.
+    """
+    root = data_root or run_folder(spark, "bronze-landing")
+    stamped = bronze.stamped_documents(responses.triage(tables.api_responses(spark, data_dir)), pipeline.DEFAULT_RUN_TS)
+    bronze.land(stamped, root)
+    return bronze.read_landing_report(spark, root, pipeline.DEFAULT_RUN_TS, stamped)
+
+
+def _docs_by_signal(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {SIGNAL_MIX: tables.mix_docs(spark, data_dir), SIGNAL_FLOWS: tables.flow_docs(spark, data_dir)}
+
+
+def bronze_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored document checked against required fields and formats."""
+    return documents.validate_documents(_docs_by_signal(spark, data_dir))
+
+
+def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files that repeat an earlier file's content."""
+    return documents.duplicate_payloads(_docs_by_signal(spark, data_dir))
+
+
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of every Silver and Gold dataset and of Bronze."""
+    return documents.load_counts(
+        spark,
+        _docs_by_signal(spark, data_dir),
+        {
+            "silver_mix": silver_mix(spark, data_dir),
+            "silver_flows": silver_flows(spark, data_dir),
+            "daily_imports": daily_imports(spark, data_dir),
+            "daily_exports": daily_exports(spark, data_dir),
+            "daily_relative_mix": daily_relative_mix(spark, data_dir),
+        },
+    )
