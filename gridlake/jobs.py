@@ -8,13 +8,17 @@ the transforms in ``gridlake.plans`` and ``gridlake.sources``.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.operators.lookup import ZoneNames
-from gridlake.plans import documents, flow_reports, gold, mix_reports, pipeline, revisions, silver
-from gridlake.schemas import DECLARED_FIELDS, SIGNAL_FLOWS, SIGNAL_MIX
+from gridlake.plans import documents, flow_reports, gold, maintenance, mix_reports, pipeline, revisions, silver
+from gridlake.schemas import DECLARED_FIELDS, SIGNAL_FLOWS, SIGNAL_MIX, SILVER_PARTITIONS
 from gridlake.session import run_folder
-from gridlake.sources import bronze, responses, tables, zones
+from gridlake.sources import bronze, responses, sinks, tables, zones
 
 
 # Silver ---------------------------------------------------------------------
@@ -335,3 +339,53 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "daily_relative_mix": daily_relative_mix(spark, data_dir),
         },
     )
+
+
+# Point-in-time views, refreshes and table writes --------------------------------
+
+AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+CUTOFF = dt.date(2026, 4, 1)
+
+
+def as_of_silver_mix(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Silver mix as it stood when only files stamped up to ``as_of`` had arrived."""
+    return silver.silver_mix(maintenance.stamped_up_to(tables.mix_docs(spark, data_dir), as_of))
+
+
+def as_of_silver_flows(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Silver flows as they stood when only files stamped up to ``as_of`` had arrived."""
+    return silver.silver_flows(maintenance.stamped_up_to(tables.flow_docs(spark, data_dir), as_of))
+
+
+def gold_date_refresh(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Gold date partitions invalidated by files in folders on or after ``cutoff``."""
+    return maintenance.touched_dates(tables.mix_docs(spark, data_dir), tables.flow_docs(spark, data_dir), cutoff)
+
+
+def dual_format_write(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Silver flows written once as partitioned Parquet and once as a catalog table.
+
+    Without the Delta Lake connector the table is a Parquet catalog table.
+    """
+    root = out_root or run_folder(spark, "dual-format")
+    fmt = "delta" if sinks.delta_available(spark) else "parquet"
+    name = f"silver_flows_{uuid.uuid4().hex[:8]}"
+    return maintenance.dual_format_write(
+        silver_flows(spark, data_dir), f"{root}/parquet/silver_flows", name, f"{root}/table/silver_flows", SILVER_PARTITIONS, fmt
+    )
+
+
+def table_format_append(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Append this run's Silver and Gold results to catalog tables."""
+    root = out_root or run_folder(spark, "table-append")
+    fmt = "delta" if sinks.delta_available(spark) else "parquet"
+    suffix = uuid.uuid4().hex[:8]
+    datasets = {
+        f"silver_mix_{suffix}": (silver_mix(spark, data_dir), SILVER_PARTITIONS),
+        f"silver_flows_{suffix}": (silver_flows(spark, data_dir), SILVER_PARTITIONS),
+        f"daily_imports_{suffix}": (daily_imports(spark, data_dir), ["date"]),
+        f"daily_exports_{suffix}": (daily_exports(spark, data_dir), ["date"]),
+        f"daily_relative_mix_{suffix}": (daily_relative_mix(spark, data_dir), ["date"]),
+    }
+    report = maintenance.append_tables(spark, datasets, root, fmt)
+    return report.withColumn("dataset", F.regexp_replace("dataset", f"_{suffix}$", ""))

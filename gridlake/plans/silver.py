@@ -154,9 +154,11 @@ def silver_flows(docs: DataFrame) -> DataFrame:
 
 _TS = "(CAST({0} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
 
-MIX_HOUR_RECORDS_SQL = f"""
+def mix_hour_records_sql(doc_filter: str = "TRUE") -> str:
+    """Hour records of the mix documents passing ``doc_filter`` (a SQL condition)."""
+    return f"""
 WITH docs AS (
-  SELECT * FROM mix_docs WHERE NOT ends_with(file_path, '.metadata.json')
+  SELECT * FROM mix_docs WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
 ), idx AS (
   SELECT *, unnest(CASE WHEN coalesce(len(history), 0) = 0 THEN [NULL::BIGINT]
                         ELSE range(len(history)) END) AS i
@@ -190,8 +192,10 @@ SELECT file_path, position,
 FROM r
 """
 
-SILVER_MIX_SQL = f"""
-WITH rec AS ({MIX_HOUR_RECORDS_SQL}),
+
+def silver_mix_sql(doc_filter: str = "TRUE") -> str:
+    return f"""
+WITH rec AS ({mix_hour_records_sql(doc_filter)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY zone, datetime
                                ORDER BY file_path DESC, position DESC NULLS LAST) AS rn
@@ -200,9 +204,12 @@ ranked AS (
 SELECT * EXCLUDE (rn, file_path, position) FROM ranked WHERE rn = 1
 """
 
-FLOW_HOUR_ENTRIES_SQL = f"""
+
+def flow_hour_entries_sql(doc_filter: str = "TRUE") -> str:
+    """Flow entries of the flow documents passing ``doc_filter`` (a SQL condition)."""
+    return f"""
 WITH docs AS (
-  SELECT * FROM flow_docs WHERE NOT ends_with(file_path, '.metadata.json')
+  SELECT * FROM flow_docs WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
 ), idx AS (
   SELECT *, unnest(range(coalesce(len(history), 0))) AS i FROM docs
 ), h AS (
@@ -227,8 +234,10 @@ SELECT file_path, position, direction, flow_zone, power_mw, zone,
 FROM kv WHERE power_mw IS NOT NULL
 """
 
-SILVER_FLOWS_SQL = f"""
-WITH ent AS ({FLOW_HOUR_ENTRIES_SQL}),
+
+def silver_flows_sql(doc_filter: str = "TRUE") -> str:
+    return f"""
+WITH ent AS ({flow_hour_entries_sql(doc_filter)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY zone, datetime, direction, flow_zone
                                ORDER BY file_path DESC, position DESC) AS rn
@@ -236,3 +245,17 @@ ranked AS (
 )
 SELECT * EXCLUDE (rn, file_path, position) FROM ranked WHERE rn = 1
 """
+
+
+MIX_HOUR_RECORDS_SQL = mix_hour_records_sql()
+SILVER_MIX_SQL = silver_mix_sql()
+FLOW_HOUR_ENTRIES_SQL = flow_hour_entries_sql()
+SILVER_FLOWS_SQL = silver_flows_sql()
+
+# Documents stamped at or before 2026-04-01T00:00Z (own stamp, else the first hour's).
+_AS_OF_FILTER = (
+    "(CAST(coalesce(ingestion_timestamp, history[1].ingestion_timestamp) AS TIMESTAMPTZ)"
+    " <= TIMESTAMPTZ '2026-04-01 00:00:00+00')"
+)
+AS_OF_SILVER_MIX_SQL = silver_mix_sql(_AS_OF_FILTER)
+AS_OF_SILVER_FLOWS_SQL = silver_flows_sql(_AS_OF_FILTER)

@@ -44,3 +44,10 @@ def local_path(path: str) -> str:
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.plans.silver import METADATA_SUFFIX
 from gridlake.schemas import DOCUMENT_ROW_BY_SIGNAL, MIX_DOCUMENT, FLOW_DOCUMENT, SIGNAL_FLOWS, SIGNAL_MIX
+from gridlake.session import path_exists
 from gridlake.sources.responses import Triage
 
 DOCUMENT_BY_SIGNAL = {SIGNAL_MIX: MIX_DOCUMENT, SIGNAL_FLOWS: FLOW_DOCUMENT}
@@ -145,19 +145,12 @@ def read_bronze(spark: SparkSession, data_root: str, signal: str) -> DataFrame:
     row_schema = DOCUMENT_ROW_BY_SIGNAL[signal]
     # Compacted files carry each document's original path in a file_path key.
     read_schema = T.StructType([T.StructField("file_path", T.StringType())] + schema.fields)
-    try:
-        raw = (
-            spark.read.schema(read_schema)
-            .option("recursiveFileLookup", "true")
-            .option("mode", "FAILFAST")
-            .json(signal_folder(data_root, signal))
-        )
-        stored_path = relative_path(F.col("_metadata.file_path"))
-        docs = raw.select(F.coalesce(F.col("file_path"), stored_path).alias("file_path"), *schema.fieldNames())
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        docs = spark.createDataFrame([], row_schema)
+    folder = signal_folder(data_root, signal)
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], row_schema)
+    raw = spark.read.schema(read_schema).option("recursiveFileLookup", "true").option("mode", "FAILFAST").json(folder)
+    stored_path = relative_path(F.col("_metadata.file_path"))
+    docs = raw.select(F.coalesce(F.col("file_path"), stored_path).alias("file_path"), *schema.fieldNames())
     return docs.where(~F.col("file_path").endswith(METADATA_SUFFIX))
 
 
