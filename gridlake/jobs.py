@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators.lookup import ZoneNames
-from gridlake.plans import documents, flow_reports, gold, maintenance, mix_reports, pipeline, revisions, silver
+from gridlake.plans import (
+    documents,
+    flow_reports,
+    forecast,
+    gold,
+    maintenance,
+    mix_reports,
+    pipeline,
+    revisions,
+    silver,
+    tracing,
+)
 from gridlake.schemas import DECLARED_FIELDS, SIGNAL_FLOWS, SIGNAL_MIX, SILVER_PARTITIONS
 from gridlake.session import run_folder
 from gridlake.sources import bronze, responses, sinks, tables, zones
@@ -389,3 +400,16 @@ def table_format_append(spark: SparkSession, data_dir: str, out_root: str | None
     }
     report = maintenance.append_tables(spark, datasets, root, fmt)
     return report.withColumn("dataset", F.regexp_replace("dataset", f"_{suffix}$", ""))
+
+
+# Tracing and forecasting --------------------------------------------------------
+
+
+def consumption_mix_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly consumption-based source mix per zone."""
+    return tracing.consumption_mix_tracing(silver_mix(spark, data_dir), silver_flows(spark, data_dir))
+
+
+def generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day hourly generation per zone and source, from the last week."""
+    return forecast.generation_forecast(silver_mix(spark, data_dir))
