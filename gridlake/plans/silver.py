@@ -37,17 +37,20 @@ def documents_only(docs: DataFrame) -> DataFrame:
 
 
 def _common(h: Column) -> list[Column]:
-    dt = parse_utc(h["datetime"])
     return [
         F.col("zone"),
-        dt.alias("datetime"),
+        parse_utc(h["datetime"]).alias("datetime"),
         parse_utc(h["updatedAt"]).alias("updatedAt"),
         parse_utc(F.coalesce(F.col("ingestion_timestamp"), h["ingestion_timestamp"])).alias("ingestion_timestamp"),
         F.col("temporalGranularity"),
-        *date_partition_columns(dt),
     ]
 
 
+def _with_date_parts(df: DataFrame, after: list[str]) -> DataFrame:
+    # Date parts read the parsed column, so the text is parsed only once.
+    return df.select(*[F.col(c) for c in df.columns if c not in after], *date_partition_columns(F.col("datetime")), *after)
+
+
 def mix_hour_records(docs: DataFrame) -> DataFrame:
     """Every hour of every mix document as a typed row, before deduplication.
 
@@ -80,7 +83,7 @@ def mix_hour_records(docs: DataFrame) -> DataFrame:
         m["flows"]["exports"].alias("flows_exports"),
         *_common(h),
     )
-    return rows
+    return _with_date_parts(rows, [])
 
 
 def flow_hour_entries(docs: DataFrame) -> DataFrame:
@@ -111,17 +114,28 @@ def flow_hour_entries(docs: DataFrame) -> DataFrame:
         )
         return F.coalesce(tagged, F.array())
 
-    with_entries = exploded.select(
-        "*",
-        F.inline(F.filter(F.concat(side("import"), side("export")), lambda e: e["power_mw"].isNotNull())),
+    # Times are parsed once per hour, before the hour fans out into entries.
+    hours = _with_date_parts(
+        exploded.select(
+            "file_path",
+            F.col("position").cast("int").alias("position"),
+            *_common(h),
+            F.filter(F.concat(side("import"), side("export")), lambda e: e["power_mw"].isNotNull()).alias("entries"),
+        ),
+        ["entries"],
     )
-    return with_entries.select(
+    return hours.select(
         "file_path",
-        F.col("position").cast("int").alias("position"),
-        "direction",
-        "flow_zone",
-        "power_mw",
-        *_common(h),
+        "position",
+        F.inline("entries"),
+        "zone",
+        "datetime",
+        "updatedAt",
+        "ingestion_timestamp",
+        "temporalGranularity",
+        "year",
+        "month",
+        "day",
     )
 
 
