@@ -14,9 +14,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     casts follow the session's ANSI setting, so an overflow raises rather
     than silently producing null.
     """
-    present = set(df.columns)
-    cols = [
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+    present = {f.name: f for f in df.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`").cast(f.dataType)
+        if f.nullable and not present[f.name].nullable:
+            # Declared nullable: relax columns that happen to be non-null here.
+            c = F.when(c.isNotNull(), c)
+        cols.append(c.alias(f.name))
     return df.select(*cols)
