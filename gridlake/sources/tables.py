@@ -56,7 +56,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Scan splits larger than this are spread over all cores before flattening.
-SPREAD_BYTES_PER_TASK = 32 * 1024 * 1024
+SPREAD_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def _stored_bytes(spark: SparkSession, path: str) -> int:
