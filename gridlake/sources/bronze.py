@@ -167,7 +167,7 @@ def read_landing_report(spark: SparkSession, data_root: str, run_ts: dt.datetime
         stored.append(docs.select(F.lit(signal).alias("signal"), "zone", "source_url").distinct())
     landed_keys = stored[0].unionByName(stored[1])
     report = stamped.select(*LANDING_REPORT)
-    return report.join(landed_keys, ["signal", "zone", "source_url"], "left_semi")
+    return report.join(landed_keys, ["signal", "zone", "source_url"], "left_semi").select(*LANDING_REPORT)
 
 
 def compact(spark: SparkSession, data_root: str, target_root: str, signal: str, max_records_per_file: int = 100_000) -> None:

@@ -239,3 +239,15 @@ GROUP BY 1, 2, 3"""
 
 
 SCHEMA_DRIFT_REPORT_SQL = _drift_sql(DECLARED_FIELDS)
+
+
+# Landing of the accepted responses with the run stamp 2026-07-01T06:00:00Z.
+BRONZE_LANDING_SQL = f"""
+WITH tr AS ({RESPONSE_TRIAGE_SQL}),
+r AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1),
+a AS (SELECT r.*, CAST(regexp_replace(regexp_replace(r.body, '^\\x{{FEFF}}', ''), '^{_WS_RE}+|{_WS_RE}+$', '', 'g') AS JSON) AS j
+      FROM r JOIN tr USING (response_id) WHERE tr.accepted)
+SELECT response_id, signal, coalesce(j ->> '$.zone', zone) AS zone, source_url,
+       '2026-07-01T06:00:00.000Z' AS ingestion_timestamp, '2026' AS year, '07' AS month, '01' AS day,
+       '20260701T060000000000Z' AS ingestion_id, CAST(json_array_length(j, '$.history') AS INTEGER) AS n_records
+FROM a"""

@@ -11,6 +11,7 @@ from oracle import check_against_sql
 
 CASES = [
     (jobs.response_triage, responses.RESPONSE_TRIAGE_SQL, ["response_id"]),
+    (jobs.bronze_landing, responses.BRONZE_LANDING_SQL, ["response_id"]),
     (jobs.response_error_summary, responses.RESPONSE_ERROR_SUMMARY_SQL, ["date", "signal", "outcome"]),
     (jobs.fetch_run_metrics, responses.FETCH_RUN_METRICS_SQL, ["run_id"]),
     (jobs.schema_drift_report, responses.SCHEMA_DRIFT_REPORT_SQL, ["signal", "level", "field"]),
