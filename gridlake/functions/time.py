@@ -35,10 +35,18 @@ def parse_utc(text: Column | str) -> Column:
     return _with_offset(text).cast("timestamp")
 
 
+# The shape of ISO text accepted by try_parse_utc (same as ISO_PATTERN).
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+
+
 def try_parse_utc(text: Column | str) -> Column:
-    """Strict ISO text (``ISO_PATTERN``) to a timestamp instant, null when it does not parse."""
+    """Strict ISO text to a timestamp instant, null when it does not parse.
+
+    The text must have the ``ISO_PATTERN`` shape; the values are then
+    checked by Spark's ISO cast, so a month 13 or a 25th hour is null too.
+    """
     text = _as_col(text)
-    return F.try_to_timestamp(F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z"))), F.lit(ISO_PATTERN))
+    return F.when(text.rlike(_ISO_SHAPE), F.try_to_timestamp(_with_offset(text)))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -176,8 +176,8 @@ def compact(spark: SparkSession, data_root: str, target_root: str, signal: str,
     Each document's text is kept byte for byte; only a leading
     ``file_path`` key with its original path is added, so scans of the
     compacted copy order revisions exactly as before.  Folders keep their
-    ingestion dates; rows are range-partitioned by folder and path, so a
-    large day is split over several tasks and every folder ends up in a
+    ingestion dates; rows are rebalanced by folder, so adaptive execution
+    splits a large day over several tasks and every folder ends up in a
     bounded number of files.  Nothing under ``data_root`` changes: the copy
     becomes current with :func:`activate`.
     """
@@ -204,8 +204,8 @@ def compact(spark: SparkSession, data_root: str, target_root: str, signal: str,
         "file_path",
     )
     (
-        dated.repartitionByRange("year", "month", "day", "file_path")
-        .sortWithinPartitions("file_path")
+        dated.hint("rebalance", "year", "month", "day")
+        .sortWithinPartitions("year", "month", "day", "file_path")
         .select("value", "year", "month", "day")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
