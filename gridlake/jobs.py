@@ -22,6 +22,7 @@ from gridlake.plans import (
     gold,
     maintenance,
     mix_reports,
+    monitoring,
     pipeline,
     revisions,
     silver,
@@ -413,3 +414,16 @@ def consumption_mix_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
 def generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly generation per zone and source, from the last week."""
     return forecast.generation_forecast(silver_mix(spark, data_dir))
+
+
+# Monitoring ---------------------------------------------------------------------
+
+
+def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh each zone's final data is, and how far it lags the newest ingestion."""
+    return monitoring.data_freshness(silver_mix(spark, data_dir), silver_flows(spark, data_dir))
+
+
+def first_delivery_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each hour its first delivery arrived, per zone and day."""
+    return monitoring.first_delivery_delay_daily(mix_hour_records(spark, data_dir))
