@@ -55,42 +55,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(data_dir, name))
 
 
-# Scan splits larger than this are spread over all cores before flattening.
-SPREAD_BYTES_PER_TASK = 4 * 1024 * 1024
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
-
-
-def spread_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Spread documents over all cores when the scan yields few, large tasks.
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the scan yields fewer tasks than cores.
 
     A document table stored as a handful of big row groups scans in as
-    many tasks, and all JSON flattening would then run on them alone.  A
-    table of many files already has enough splits and is left as it is, as
-    is a small table, whose flattening is cheaper than a shuffle.  Spread
-    documents are hashed on their unique path, which is deterministic if a
-    task has to be recomputed.
+    many tasks, and all JSON flattening (one document fans out into dozens
+    of hours and hundreds of flow entries) would then run on them alone.
+    A table of many files already has enough splits and is left as it is.
+    Spread documents are hashed on their unique path, which is
+    deterministic if a task has to be recomputed.
     """
     spark = docs.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    tasks = docs.rdd.getNumPartitions()
-    if tasks >= cores:
-        return docs
-    if path is not None and _stored_bytes(spark, path) / max(tasks, 1) < SPREAD_BYTES_PER_TASK:
+    if docs.rdd.getNumPartitions() >= cores:
         return docs
     return docs.repartition(cores, F.xxhash64("file_path"))
 
 
 def mix_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_documents(read_table(spark, data_dir, "mix_docs"), table_path(data_dir, "mix_docs"))
+    return spread_documents(read_table(spark, data_dir, "mix_docs"))
 
 
 def flow_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_documents(read_table(spark, data_dir, "flow_docs"), table_path(data_dir, "flow_docs"))
+    return spread_documents(read_table(spark, data_dir, "flow_docs"))
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
