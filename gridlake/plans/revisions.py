@@ -21,19 +21,26 @@ def revision_counts(records: DataFrame) -> DataFrame:
 
     First and last follow file path, then position (the order Silver uses).
     ``revised`` compares the ten sources of all deliveries, a null
-    differing from a number and two nulls being equal: the hour is revised
-    exactly when the least and greatest source tuples differ.
+    differing from a number and two nulls being equal, using only per-source
+    counts and extremes, which aggregate map-side.
     """
     rows = records.where(F.col("datetime").isNotNull()).withColumn("total", row_total(SOURCES))
-    values = F.struct(*[F.col(s) for s in SOURCES])
+    per_source = []
+    for s in SOURCES:
+        per_source += [F.count(s).alias(f"n_{s}"), F.min(s).alias(f"lo_{s}"), F.max(s).alias(f"hi_{s}")]
     agg = rows.groupBy("zone", "datetime").agg(
         F.count("*").alias("records"),
         F.count_distinct("file_path").alias("files"),
         F.min_by("total", _delivery_order()).alias("first_total_mw"),
         F.max_by("total", _delivery_order()).alias("last_total_mw"),
-        F.min(values).alias("lo"),
-        F.max(values).alias("hi"),
+        *per_source,
     )
+    # A source differs between deliveries exactly when it mixes nulls with
+    # numbers, or its least and greatest numbers differ.
+    revised = F.lit(False)
+    for s in SOURCES:
+        n = F.col(f"n_{s}")
+        revised = revised | ((n > 0) & (n < F.col("records"))) | (F.col(f"lo_{s}") != F.col(f"hi_{s}"))
     return agg.select(
         "zone",
         "datetime",
@@ -41,7 +48,7 @@ def revision_counts(records: DataFrame) -> DataFrame:
         "files",
         "first_total_mw",
         "last_total_mw",
-        (~F.col("lo").eqNullSafe(F.col("hi"))).alias("revised"),
+        F.coalesce(revised, F.lit(False)).alias("revised"),
     )
 
 
