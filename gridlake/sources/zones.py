@@ -64,7 +64,7 @@ def zone_name_history(payloads: DataFrame) -> DataFrame:
         "fetched_at",
         F.row_number().over(Window.orderBy("fetched_at", "payload_id")).alias("seq"),
     )
-    present = _zone_rows(snaps).join(F.broadcast(seq.select("payload_id", "seq")), "payload_id")
+    present = _zone_rows(snaps).join(seq.select("payload_id", "seq"), "payload_id")
     w = Window.partitionBy("zone").orderBy("seq")
     starts = (
         present.withColumn("prev_seq", F.lag("seq").over(w))
@@ -84,7 +84,7 @@ def zone_name_history(payloads: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("valid_from"),
         (F.max("seq") + 1).alias("end_seq"),
     )
-    ends = F.broadcast(seq.select(F.col("seq").alias("end_seq"), F.col("fetched_at").alias("valid_to")))
+    ends = seq.select(F.col("seq").alias("end_seq"), F.col("fetched_at").alias("valid_to"))
     return versions.join(ends, "end_seq", "left").select("zone", "zoneName", "valid_from", "valid_to")
 
 

@@ -105,7 +105,7 @@ def daily_imports_refresher(spark: SparkSession, silver_path: str, gold_path: st
         dates = hours.select(utc_date(parse_utc(F.col("h.datetime"))).alias("date")).distinct()
         flows = stored_silver(spark, silver_path, SIGNAL_FLOWS).where(F.col("direction") == "import")
         flows = flows.withColumn("__date", utc_date("datetime"))
-        touched = flows.join(F.broadcast(dates), flows["__date"].eqNullSafe(dates["date"]), "left_semi").drop("__date")
+        touched = flows.join(dates, flows["__date"].eqNullSafe(dates["date"]), "left_semi").drop("__date")
         table = gold.daily_flows(touched, names, "import")
         if not table.isEmpty():
             sinks.write_partitioned(table, gold_path, ["date"])

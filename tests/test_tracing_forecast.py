@@ -32,7 +32,7 @@ def test_consumption_tracing_matches_fixed_point(spark, sf0001):
     mix = jobs.silver_mix(spark, sf0001).toPandas()
     flows = jobs.silver_flows(spark, sf0001).toPandas()
     mix = mix[mix["datetime"].notna() & mix["zone"].notna()]
-    hours = sorted(mix["datetime"].unique())[:40]
+    hours = sorted(mix["datetime"].unique())
     checked = 0
     for h in hours:
         m = mix[mix["datetime"] == h]
