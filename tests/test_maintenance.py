@@ -28,3 +28,17 @@ def test_dual_format_write_agrees(spark, sf001, scratch):
     per = report.pivot_table(index=["year", "month", "day"], columns="format", values="rows")
     assert (per["parquet"] == per["table"]).all()
     assert per["parquet"].sum() == jobs.silver_flows(spark, sf001).count()
+
+
+def test_table_append_appends_each_run(spark, sf0001, scratch):
+    from gridlake.plans import maintenance as m
+
+    silver_mix = jobs.silver_mix(spark, sf0001)
+    datasets = {"mix_append_test": (silver_mix, ["year", "month", "day"])}
+    first = dict(m.append_tables(spark, datasets, scratch, "parquet").collect())
+    assert first == {"mix_append_test": silver_mix.count()}
+    m.append_tables(spark, datasets, scratch, "parquet")
+    assert spark.table("mix_append_test").count() == 2 * silver_mix.count()
+    report = jobs.table_format_append(spark, sf0001, out_root=f"{scratch}/all").toPandas()
+    assert set(report["dataset"]) == {"silver_mix", "silver_flows", "daily_imports", "daily_exports", "daily_relative_mix"}
+    assert (report["rows"] > 0).all()
