@@ -328,9 +328,19 @@ def _docs_by_signal(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {SIGNAL_MIX: tables.mix_docs(spark, data_dir), SIGNAL_FLOWS: tables.flow_docs(spark, data_dir)}
 
 
-def bronze_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored document checked against required fields and formats."""
-    return documents.validate_documents(_docs_by_signal(spark, data_dir))
+def bronze_document_validation(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Each stored document checked against required fields and formats.
+
+    Invalid documents are written with their reason under
+    ``quarantine_root`` (by default a new folder in the session's
+    checkpoint folder), one folder per signal.
+    """
+    root = quarantine_root or run_folder(spark, "quarantine")
+    docs = _docs_by_signal(spark, data_dir)
+    validation = documents.validate_documents(docs)
+    for signal, d in docs.items():
+        documents.quarantine(d, validation.where(F.col("signal") == signal), f"{root}/{signal}")
+    return validation
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
