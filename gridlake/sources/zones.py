@@ -42,7 +42,9 @@ def zone_dimension(payloads: DataFrame) -> DataFrame:
     The snapshot is chosen with one global ``max_by`` (partial aggregation,
     one small row per task), then only that body is exploded.
     """
-    latest = good_snapshots(payloads).agg(F.max_by("entries", "fetched_at").alias("entries"))
+    latest = good_snapshots(payloads).agg(
+        F.max_by("entries", F.struct("fetched_at", "payload_id")).alias("entries")
+    )
     rows = latest.select(F.explode("entries").alias("zone", "entry")).where(F.ltrim(F.col("entry")).startswith("{"))
     return conform(rows.select("zone", F.get_json_object("entry", "$.zoneName").alias("zoneName")), ZONE_DIMENSION)
 
