@@ -437,3 +437,8 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_delivery_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after each hour its first delivery arrived, per zone and day."""
     return monitoring.first_delivery_delay_daily(mix_hour_records(spark, data_dir))
+
+
+def zone_dimension_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Zone code to name as it stood at ``as_of``, from the name history."""
+    return zones.zone_dimension_as_of(zone_name_history(spark, data_dir), as_of)

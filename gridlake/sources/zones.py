@@ -103,3 +103,32 @@ WITH good AS (
 SELECT e.key AS zone, e.value ->> '$.zoneName' AS zoneName FROM kv
 WHERE json_type(e.value) = 'OBJECT'
 """
+
+
+def zone_dimension_as_of(history: DataFrame, as_of) -> DataFrame:
+    """The zone lookup as it stood at ``as_of``: each zone's name version valid then.
+
+    A version is valid from its ``valid_from`` (inclusive) to its
+    ``valid_to`` (exclusive, open when null); zones absent at that instant
+    have no row.
+    """
+    t = F.lit(as_of).cast("timestamp")
+    valid = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
+    return conform(history.where(valid), ZONE_DIMENSION)
+
+
+# Reference SQL (DuckDB): the lookup valid at 2026-04-01T00:00Z, replaying the
+# good snapshots up to that instant.
+ZONE_DIMENSION_AS_OF_SQL = """
+WITH good AS (
+  SELECT payload_id, fetched_at, body FROM zone_payloads
+  WHERE status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+    AND fetched_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
+), latest AS (
+  SELECT body FROM good ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), kv AS (
+  SELECT unnest(map_entries(CAST(CAST(body AS JSON) AS MAP(VARCHAR, JSON)))) AS e FROM latest
+)
+SELECT e.key AS zone, e.value ->> '$.zoneName' AS zoneName FROM kv
+WHERE json_type(e.value) = 'OBJECT'
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from gridlake import jobs
 from gridlake.plans import maintenance, monitoring, silver
+from gridlake.sources import zones
 
 from oracle import check_against_sql
 
@@ -12,6 +13,7 @@ CASES = [
     (jobs.as_of_silver_flows, silver.AS_OF_SILVER_FLOWS_SQL, ["zone", "datetime", "direction", "flow_zone"]),
     (jobs.gold_date_refresh, maintenance.GOLD_DATE_REFRESH_SQL, ["dataset", "date"]),
     (jobs.data_freshness, monitoring.DATA_FRESHNESS_SQL, ["zone"]),
+    (jobs.zone_dimension_as_of, zones.ZONE_DIMENSION_AS_OF_SQL, ["zone"]),
     (jobs.first_delivery_delay_daily, monitoring.FIRST_DELIVERY_DELAY_DAILY_SQL, ["zone", "date"]),
 ]
 
