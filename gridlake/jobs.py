@@ -337,10 +337,9 @@ def bronze_document_validation(spark: SparkSession, data_dir: str, quarantine_ro
     """
     root = quarantine_root or run_folder(spark, "quarantine")
     docs = _docs_by_signal(spark, data_dir)
-    validation = documents.validate_documents(docs)
     for signal, d in docs.items():
-        documents.quarantine(d, validation.where(F.col("signal") == signal), f"{root}/{signal}")
-    return validation
+        documents.quarantine(d, f"{root}/{signal}")
+    return documents.validate_documents(docs)
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
