@@ -168,11 +168,11 @@ def silver_flows(docs: DataFrame) -> DataFrame:
 
 _TS = "(CAST({0} AS TIMESTAMPTZ) AT TIME ZONE 'UTC')"
 
-def mix_hour_records_sql(doc_filter: str = "TRUE") -> str:
-    """Hour records of the mix documents passing ``doc_filter`` (a SQL condition)."""
+def mix_hour_records_sql(doc_filter: str = "TRUE", source: str = "mix_docs") -> str:
+    """Hour records of the mix documents of ``source`` passing ``doc_filter`` (a SQL condition)."""
     return f"""
 WITH docs AS (
-  SELECT * FROM mix_docs WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
+  SELECT * FROM {source} WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
 ), idx AS (
   SELECT *, unnest(CASE WHEN coalesce(len(history), 0) = 0 THEN [NULL::BIGINT]
                         ELSE range(len(history)) END) AS i
@@ -207,9 +207,9 @@ FROM r
 """
 
 
-def silver_mix_sql(doc_filter: str = "TRUE") -> str:
+def silver_mix_sql(doc_filter: str = "TRUE", source: str = "mix_docs") -> str:
     return f"""
-WITH rec AS ({mix_hour_records_sql(doc_filter)}),
+WITH rec AS ({mix_hour_records_sql(doc_filter, source)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY zone, datetime
                                ORDER BY file_path DESC, position DESC NULLS LAST) AS rn
@@ -219,11 +219,11 @@ SELECT * EXCLUDE (rn, file_path, position) FROM ranked WHERE rn = 1
 """
 
 
-def flow_hour_entries_sql(doc_filter: str = "TRUE") -> str:
-    """Flow entries of the flow documents passing ``doc_filter`` (a SQL condition)."""
+def flow_hour_entries_sql(doc_filter: str = "TRUE", source: str = "flow_docs") -> str:
+    """Flow entries of the flow documents of ``source`` passing ``doc_filter`` (a SQL condition)."""
     return f"""
 WITH docs AS (
-  SELECT * FROM flow_docs WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
+  SELECT * FROM {source} WHERE NOT ends_with(file_path, '.metadata.json') AND ({doc_filter})
 ), idx AS (
   SELECT *, unnest(range(coalesce(len(history), 0))) AS i FROM docs
 ), h AS (
@@ -249,9 +249,9 @@ FROM kv WHERE power_mw IS NOT NULL
 """
 
 
-def silver_flows_sql(doc_filter: str = "TRUE") -> str:
+def silver_flows_sql(doc_filter: str = "TRUE", source: str = "flow_docs") -> str:
     return f"""
-WITH ent AS ({flow_hour_entries_sql(doc_filter)}),
+WITH ent AS ({flow_hour_entries_sql(doc_filter, source)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY zone, datetime, direction, flow_zone
                                ORDER BY file_path DESC, position DESC) AS rn
