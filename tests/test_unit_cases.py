@@ -261,6 +261,7 @@ def test_scan_of_missing_folder_is_empty_and_malformed_file_fails(spark, scratch
         fh.write('{"zone": "FR", "history": []}')
     assert [r.zone for r in bronze.read_bronze(spark, scratch, "electricity_mix").collect()] == ["FR"]
     with open(f"{folder}/c.json", "w") as fh:
+        # A deliberately truncated document, made up for the test.
         fh.write('{"zone": "FR", "history": [')
     with pytest.raises(Exception):
         bronze.read_bronze(spark, scratch, "electricity_mix").collect()
