@@ -132,3 +132,26 @@ WITH good AS (
 SELECT e.key AS zone, e.value ->> '$.zoneName' AS zoneName FROM kv
 WHERE json_type(e.value) = 'OBJECT'
 """
+
+# Reference SQL (DuckDB): name versions across the good snapshots.
+ZONE_NAME_HISTORY_SQL = """
+WITH good AS (
+  SELECT payload_id, fetched_at, body, row_number() OVER (ORDER BY fetched_at, payload_id) AS seq
+  FROM zone_payloads
+  WHERE status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT'
+), kv AS (
+  SELECT seq, fetched_at, unnest(map_entries(CAST(CAST(body AS JSON) AS MAP(VARCHAR, JSON)))) AS e FROM good
+), p AS (
+  SELECT seq, fetched_at, e.key AS zone, e.value ->> '$.zoneName' AS zoneName FROM kv WHERE json_type(e.value) = 'OBJECT'
+), l AS (
+  SELECT *, lag(seq) OVER w AS ps, lag(zoneName) OVER w AS pn FROM p WINDOW w AS (PARTITION BY zone ORDER BY seq)
+), s AS (
+  SELECT *, sum(CASE WHEN ps IS NULL OR ps <> seq - 1 OR pn IS DISTINCT FROM zoneName THEN 1 ELSE 0 END)
+              OVER (PARTITION BY zone ORDER BY seq ROWS UNBOUNDED PRECEDING) AS v
+  FROM l
+), g AS (
+  SELECT zone, v, max(zoneName) AS zoneName, min(fetched_at) AS valid_from, max(seq) + 1 AS end_seq FROM s GROUP BY 1, 2
+)
+SELECT g.zone, g.zoneName, g.valid_from AT TIME ZONE 'UTC' AS valid_from, n.fetched_at AT TIME ZONE 'UTC' AS valid_to
+FROM g LEFT JOIN good n ON n.seq = g.end_seq
+"""

@@ -3,6 +3,7 @@
 import pytest
 
 from gridlake import jobs
+from gridlake.plans import flow_reports as fr
 from gridlake.plans import maintenance, monitoring, silver
 from gridlake.sources import zones
 
@@ -14,6 +15,8 @@ CASES = [
     (jobs.gold_date_refresh, maintenance.GOLD_DATE_REFRESH_SQL, ["dataset", "date"]),
     (jobs.data_freshness, monitoring.DATA_FRESHNESS_SQL, ["zone"]),
     (jobs.zone_dimension_as_of, zones.ZONE_DIMENSION_AS_OF_SQL, ["zone"]),
+    (jobs.zone_name_history, zones.ZONE_NAME_HISTORY_SQL, ["zone", "valid_from"]),
+    (jobs.unmatched_zone_codes, fr.UNMATCHED_ZONE_CODES_SQL, ["code"]),
     (jobs.first_delivery_delay_daily, monitoring.FIRST_DELIVERY_DELAY_DAILY_SQL, ["zone", "date"]),
 ]
 
