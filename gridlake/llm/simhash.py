@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.components import components
-from gridlake.llm.shared import kept
+from gridlake.llm.runs import KEY, text_key
+from gridlake.llm.shared import stored
 from gridlake.llm.text import LOWER, byte_column
 
 
@@ -85,14 +86,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     smallest; a group of null ids only has a null ``component_id``. Repeated
     rows stay and share a group.
     """
-    marked = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), _fingerprints(shingle)(F.col(text).cast("binary")).alias("p"))
-    # Fingerprints are narrow and costly to make: keep them once, without the texts.
-    prints = kept(marked.groupBy("p").agg(F.min("id").alias("first")))
-    groups = components(links(prints.select("p"), distance))
-    member = prints.join(groups.withColumnRenamed("node", "p"), "p", "left").select("p", "first", F.coalesce("component", "p").alias("component"))
+    # Fingerprints are narrow and costly to make: make them once, and find them again by text.
+    prints = docs.select(*text_key(text), F.col(doc_id).alias("id"), _fingerprints(shingle)(F.col(text).cast("binary")).alias("p"))
+    prints = stored(prints.groupBy(*KEY, "p").agg(F.min("id").alias("first")), "fingerprints")
+    nodes = prints.select("p").distinct().repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "p")
+    groups = components(links(nodes, distance))
+    member = prints.join(groups.withColumnRenamed("node", "p"), "p", "left").select(*KEY, "p", "first", F.coalesce("component", "p").alias("component"))
     ids = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = member.select("p", "component").join(ids, "component")
-    return marked.join(labels, "p").select("row", F.col("p").alias("fingerprint"), "component", "component_id")
+    labels = member.join(ids, "component").select(*(F.coalesce(k, F.lit(-1)).alias(k) for k in KEY), F.col("p").alias("fingerprint"), "component", "component_id")
+    rows = docs.select(F.struct("*").alias("row"), *(F.coalesce(c, F.lit(-1)).alias(k) for c, k in zip(text_key(text), KEY, strict=True)))
+    return rows.join(labels, KEY).select("row", "fingerprint", "component", "component_id")
 
 
 def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
