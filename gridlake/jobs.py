@@ -320,7 +320,7 @@ def bronze_landing(spark: SparkSession, data_dir: str, data_root: str | None = N
     """
     root = data_root or run_folder(spark, "bronze-landing")
     stamped = bronze.stamped_documents(responses.triage(tables.api_responses(spark, data_dir)), pipeline.DEFAULT_RUN_TS)
-    bronze.land(stamped, root)
+    bronze.land(stamped, root, pipeline.DEFAULT_RUN_TS)
     return bronze.read_landing_report(spark, root, pipeline.DEFAULT_RUN_TS, stamped)
 
 

@@ -1,40 +1,47 @@
 """Next-day hourly generation forecast per zone and source.
 
-A seasonal-naive profile: for every zone, the forecast for each hour of
-the day after its last reported day is the mean of that source at the same
-UTC hour over the zone's last ``window_days`` calendar days.  It is a
-baseline that planners compare better models against, and it is computed
-with one aggregation over the recent window of Silver mix.
+For every zone, the forecast for each hour of the day after its last reported
+day is the weighted mean of that source at the same UTC hour over the zone's
+whole history.  Recent days weigh most: a day counts half as much as one
+``half_life_days`` later.  It is a baseline that planners compare better
+models against, and it takes one aggregation over Silver mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from gridlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from gridlake.schemas import SOURCES
 
+# Weights are powers of two of the days since then; only their ratios matter.
+_DAY_ZERO = 20_000
 
-def generation_forecast(mix: DataFrame, window_days: int = 7) -> DataFrame:
+
+def generation_forecast(mix: DataFrame, half_life_days: float = 3.0) -> DataFrame:
     """Forecast rows (zone, datetime, source, forecast_mw, basis_hours) for the next day.
 
-    ``basis_hours`` counts the non-null observations averaged; a source
-    never reported at that hour in the window gets no row.
+    ``basis_hours`` counts the non-null observations averaged.  A source never
+    reported at an hour gets no row for it; one that fell silent keeps the
+    forecast of its last values.
     """
-    rows = mix.where(F.col("datetime").isNotNull()).withColumn("date", utc_date("datetime"))
-    last = rows.groupBy("zone").agg(F.max("date").alias("last_date"))
-    recent = rows.join(last, "zone").where(F.col("date") > F.date_sub("last_date", window_days))
-    hour = (F.pmod(F.unix_micros("datetime"), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
-    long = recent.select(
-        "zone",
-        "last_date",
-        hour.alias("hour"),
-        F.inline(F.array(*[F.struct(F.lit(s).alias("source"), F.col(s).alias("mw")) for s in SOURCES])),
-    ).where(F.col("mw").isNotNull())
-    profile = long.groupBy("zone", "last_date", "hour", "source").agg(
-        F.avg("mw").alias("forecast_mw"), F.count("*").alias("basis_hours")
-    )
-    start = F.unix_micros(F.to_utc_timestamp(F.date_add("last_date", 1).cast("timestamp"), F.current_timezone()))
-    when = F.timestamp_micros(start + F.col("hour") * F.lit(MICROS_PER_HOUR))
-    return profile.select("zone", when.alias("datetime"), "source", "forecast_mw", "basis_hours")
+    micros = F.unix_micros("datetime")
+    day = F.floor(micros / F.lit(MICROS_PER_DAY))
+    hour = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR))
+    weight = F.pow(F.lit(2.0), (day - _DAY_ZERO) / F.lit(half_life_days))
+    rows = mix.where(F.col("datetime").isNotNull()).select("zone", day.alias("day"), hour.alias("hour"), weight.alias("weight"), *SOURCES)
+    sums = [
+        F.struct(
+            F.lit(s).alias("source"),
+            F.sum(F.col(s) * F.col("weight")).alias("mw"),
+            F.sum(F.when(F.col(s).isNotNull(), F.col("weight"))).alias("weight"),
+            F.count(s).alias("basis_hours"),
+        )
+        for s in SOURCES
+    ]
+    profile = rows.groupBy("zone", "hour").agg(F.max("day").alias("last"), F.array(*sums).alias("sources"))
+    profile = profile.withColumn("next", F.max("last").over(Window.partitionBy("zone")) + 1)
+    when = F.timestamp_micros((F.col("next") * MICROS_PER_DAY + F.col("hour") * MICROS_PER_HOUR).cast("long"))
+    found = profile.select("zone", when.alias("datetime"), F.inline("sources")).where(F.col("basis_hours") > 0)
+    return found.select("zone", "datetime", "source", (F.col("mw") / F.col("weight")).alias("forecast_mw"), "basis_hours")

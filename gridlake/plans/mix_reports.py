@@ -138,7 +138,7 @@ def source_ramp_daily(mix: DataFrame) -> DataFrame:
         (F.col("datetime") + F.expr("INTERVAL 1 HOUR")).alias("p_next"),
         *[F.col(s).alias(f"p_{s}") for s in SOURCES],
     )
-    paired = cur.join(prev, (cur["zone"] == prev["p_zone"]) & (cur["datetime"] == prev["p_next"]))
+    paired = cur.join(prev, cur["zone"].eqNullSafe(prev["p_zone"]) & (cur["datetime"] == prev["p_next"]))
     ramps = paired.select(
         "zone",
         utc_date("datetime").alias("date"),
@@ -375,7 +375,7 @@ l AS (
   SELECT c.zone, CAST(c.datetime AS DATE) AS date,
          unnest([{", ".join(f"'{s}'" for s in SOURCES)}]) AS source,
          unnest([{", ".join(f'c."{s}" - p."{s}"' for s in SOURCES)}]) AS ramp
-  FROM sm c JOIN sm p ON c.zone = p.zone AND c.datetime = p.datetime + INTERVAL 1 HOUR
+  FROM sm c JOIN sm p ON c.zone IS NOT DISTINCT FROM p.zone AND c.datetime = p.datetime + INTERVAL 1 HOUR
 )
 SELECT zone, date, source, max(ramp) AS max_rise_mw, min(ramp) AS max_fall_mw, count(*) AS ramps
 FROM l WHERE ramp IS NOT NULL GROUP BY 1, 2, 3"""

@@ -8,10 +8,10 @@ it imports from, weighted by the imported power:
 
 where p(z,s) is z's generation from source s, P(z) its total and f(y,z)
 the power z imports from y.  This is one linear system per hour, solved
-exactly.  Hours are independent, so the frames are co-grouped by UTC day and
-each group (one row per zone-hour and one per import edge of one UTC day)
-is solved in one pandas call; a group's size is bounded by 24 times the
-number of zones, not by the length of history or the data volume.
+exactly.  Hours are independent; they are grouped by UTC day only to save
+calls, and solved one after the other.  A group holds one row for each
+zone-hour and import edge of its day, and the solver one zones-by-zones matrix,
+however long the history is.
 """
 
 from __future__ import annotations
@@ -25,70 +25,62 @@ from gridlake.functions.measures import zero_if_null
 from gridlake.functions.time import utc_date
 from gridlake.schemas import SOURCES
 
-OUTPUT = "zone string, datetime timestamp, " + ", ".join(f"{s}_consumed_pct double" for s in SOURCES)
+OUTPUT = "zone string, micros bigint, " + ", ".join(f"{s}_consumed_pct double" for s in SOURCES)
 
 
 def consumption_mix_tracing(mix: DataFrame, flows: DataFrame) -> DataFrame:
     """Hourly consumed source mix per zone, in percent (see module docstring).
 
-    Frames are co-grouped by UTC day; the day's hourly systems share one
-    zone index and are solved together as a stack.  The solver is defined
-    inside this function so that it travels with the plan to the Python
-    workers.
+    Hours travel as whole microseconds, which no session time zone can shift
+    or merge.  The solver is defined inside this function so that it travels
+    with the plan to the Python workers.
     """
     nodes = mix.where(F.col("datetime").isNotNull() & F.col("zone").isNotNull()).select(
-        utc_date("datetime").alias("date"), "datetime", "zone", *[zero_if_null(s).alias(s) for s in SOURCES]
+        utc_date("datetime").alias("date"), F.unix_micros("datetime").alias("micros"), "zone", *[zero_if_null(s).alias(s) for s in SOURCES]
     )
-    members = nodes.select("datetime", "zone")
+    members = nodes.select("micros", "zone")
     imports = flows.where((F.col("direction") == "import") & F.col("datetime").isNotNull()).select(
-        utc_date("datetime").alias("date"), "datetime", "zone", "flow_zone", "power_mw"
+        utc_date("datetime").alias("date"), F.unix_micros("datetime").alias("micros"), "zone", "flow_zone", "power_mw"
     )
     # Only imports between two participating zones of the hour count.
-    edges = imports.join(members, ["datetime", "zone"], "left_semi").join(
-        members.withColumnRenamed("zone", "flow_zone"), ["datetime", "flow_zone"], "left_semi"
+    edges = imports.join(members, ["micros", "zone"], "left_semi").join(
+        members.withColumnRenamed("zone", "flow_zone"), ["micros", "flow_zone"], "left_semi"
     )
     sources = list(SOURCES)
-    columns = ["zone", "datetime", *[f"{s}_consumed_pct" for s in sources]]
+    columns = ["zone", "micros", *[f"{s}_consumed_pct" for s in sources]]
 
     def solve_day(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty:
             return pd.DataFrame(columns=columns)
-        hours = sorted(nodes["datetime"].unique())
-        zones = sorted(nodes["zone"].unique())
-        hi = {h: i for i, h in enumerate(hours)}
-        zi = {z: i for i, z in enumerate(zones)}
-        t, n = len(hours), len(zones)
-        p = np.zeros((t, n, len(sources)))
-        present = np.zeros((t, n), dtype=bool)
-        th = nodes["datetime"].map(hi).to_numpy()
-        tz = nodes["zone"].map(zi).to_numpy()
-        p[th, tz] = nodes[sources].to_numpy(dtype=float)
-        present[th, tz] = True
-        a = np.zeros((t, n, n))
-        inflow = np.zeros((t, n))
-        if not edges.empty:
-            eh = edges["datetime"].map(hi).to_numpy()
-            ez = edges["zone"].map(zi).to_numpy()
-            ey = edges["flow_zone"].map(zi).to_numpy()
-            f = edges["power_mw"].to_numpy(dtype=float)
-            np.add.at(inflow, (eh, ez), f)
-            np.add.at(a, (eh, ez, ey), -f)
-        diag = p.sum(axis=2) + inflow
-        live = present & (diag > 0)
-        # Zones absent or without power in an hour get an identity row and
-        # no right-hand side, so they drop out of that hour's system.
-        idx = np.arange(n)
-        a[:, idx, idx] += np.where(live, diag, 1.0)
-        a = np.where(live[:, :, None], a, np.eye(n)[None, :, :])
-        rhs = np.where(live[:, :, None], p, 0.0)
-        try:
-            c = np.linalg.solve(a, rhs)
-        except np.linalg.LinAlgError:
-            c = np.stack([np.linalg.lstsq(a[k], rhs[k], rcond=None)[0] for k in range(t)])
-        kt, kz = np.nonzero(live)
-        out = pd.DataFrame(c[kt, kz] * 100.0, columns=columns[2:])
-        out.insert(0, "datetime", [hours[k] for k in kt])
-        out.insert(0, "zone", [zones[k] for k in kz])
-        return out
+        imports = dict(list(edges.groupby("micros")))
+        parts = []
+        for hour, group in nodes.groupby("micros"):
+            place = {zone: i for i, zone in enumerate(group["zone"])}
+            produced = group[sources].to_numpy(dtype=float)
+            system = np.zeros((len(place), len(place)))
+            inflow = np.zeros(len(place))
+            if hour in imports:
+                own = imports[hour]
+                to, origin = own["zone"].map(place).to_numpy(), own["flow_zone"].map(place).to_numpy()
+                power = own["power_mw"].to_numpy(dtype=float)
+                np.add.at(inflow, to, power)
+                np.add.at(system, (to, origin), -power)
+            total = produced.sum(axis=1) + inflow
+            # Zones without power get an identity row and nothing produced,
+            # so they drop out of the hour's system.
+            live = total > 0
+            system[~live] = 0.0
+            system[np.diag_indices(len(place))] += np.where(live, total, 1.0)
+            produced[~live] = 0.0
+            try:
+                consumed = np.linalg.solve(system, produced)
+            except np.linalg.LinAlgError:
+                consumed = np.linalg.lstsq(system, produced, rcond=None)[0]
+            part = pd.DataFrame(consumed[live] * 100.0, columns=columns[2:])
+            part.insert(0, "micros", hour)
+            part.insert(0, "zone", group["zone"].to_numpy()[live])
+            parts.append(part)
+        return pd.concat(parts)
 
-    return nodes.groupBy("date").cogroup(edges.groupBy("date")).applyInPandas(solve_day, OUTPUT)
+    solved = nodes.groupBy("date").cogroup(edges.groupBy("date")).applyInPandas(solve_day, OUTPUT)
+    return solved.select("zone", F.timestamp_micros("micros").alias("datetime"), *columns[2:])

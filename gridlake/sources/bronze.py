@@ -5,11 +5,11 @@ Layout under a data root::
     bronze/<signal>/year=YYYY/month=MM/day=DD/...
 
 where the date is the UTC ingestion date.  Landed documents are packed as
-JSON lines, one compact document per line, under
-``ingestion_id=<stamp>/zone=<zone>/`` inside the day folder, so many
-documents share a file and a rerun of the same stamp replaces exactly the
-documents it wrote.  The scan reads any mix of one-document ``.json`` files
-and JSON-lines part files.
+JSON lines, one compact document per line, under ``ingestion_id=<stamp>/``
+inside the day folder.  Each carries its own ``file_path``, built from stamp,
+zone and response id, so documents that share a file still have an order of
+their own and a rerun knows what is stored already.  The scan reads any mix
+of one-document ``.json`` files and JSON-lines part files.
 """
 
 from __future__ import annotations
@@ -48,20 +48,25 @@ def stamped_documents(triaged: Triage, run_ts: dt.datetime) -> DataFrame:
     """Accepted responses as Bronze documents with their ingestion metadata.
 
     Each document keeps every field of the body, values and nulls
-    unchanged, and gains top-level ``ingestion_timestamp`` and
-    ``source_url`` (replacing any it had).  One timestamp serves the whole
-    run.
+    unchanged, and gains top-level ``ingestion_timestamp``, ``source_url`` and
+    ``file_path`` (replacing any it had).  One timestamp serves the whole
+    run; later responses of a zone have later paths.
     """
     stamp = run_stamp(run_ts)
     doc = F.col("doc")
     body = F.try_variant_get(doc, "$", "map<string,variant>")
-    kept = F.map_filter(body, lambda k, v: ~k.isin("ingestion_timestamp", "source_url"))
+    kept = F.map_filter(body, lambda k, v: ~k.isin("ingestion_timestamp", "source_url", "file_path"))
+    zone = F.coalesce(F.try_variant_get(doc, "$.zone", "string"), F.col("zone"))
+    day = f"/year={stamp['year']}/month={stamp['month']}/day={stamp['day']}/ingestion_id={stamp['ingestion_id']}/zone="
+    number = F.lpad(F.col("response_id").cast("string"), 20, "0")
+    file_path = F.concat(F.lit("bronze/"), "signal", F.lit(day), F.coalesce(zone, F.lit("")), F.lit("/"), number)
     added = F.try_variant_get(
         F.parse_json(
             F.to_json(
                 F.struct(
                     F.lit(stamp["ingestion_timestamp"]).alias("ingestion_timestamp"),
                     F.col("source_url").alias("source_url"),
+                    file_path.alias("file_path"),
                 )
             )
         ),
@@ -71,7 +76,7 @@ def stamped_documents(triaged: Triage, run_ts: dt.datetime) -> DataFrame:
     return triaged.accepted.select(
         "response_id",
         "signal",
-        F.coalesce(F.try_variant_get(doc, "$.zone", "string"), F.col("zone")).alias("zone"),
+        zone.alias("zone"),
         "source_url",
         F.lit(stamp["ingestion_timestamp"]).alias("ingestion_timestamp"),
         F.lit(stamp["year"]).alias("year"),
@@ -80,6 +85,7 @@ def stamped_documents(triaged: Triage, run_ts: dt.datetime) -> DataFrame:
         F.lit(stamp["ingestion_id"]).alias("ingestion_id"),
         F.array_size(F.try_variant_get(doc, "$.history", "array<variant>")).cast("int").alias("n_records"),
         F.to_json(F.map_concat(kept, added)).alias("document"),
+        file_path.alias("file_path"),
     )
 
 
@@ -101,24 +107,28 @@ def signal_folder(data_root: str, signal: str) -> str:
     return f"{data_root.rstrip('/')}/bronze/{signal}"
 
 
-def land(stamped: DataFrame, data_root: str, signals=(SIGNAL_MIX, SIGNAL_FLOWS)) -> None:
-    """Write stamped documents under their signal's ingestion-date folders.
+def _landed_paths(spark: SparkSession, data_root: str, signal: str, run_ts: dt.datetime) -> DataFrame:
+    """Paths of the documents that landed on a run's day, whichever file holds them."""
+    stamp = run_stamp(run_ts)
+    folder = f"{signal_folder(data_root, signal)}/year={stamp['year']}/month={stamp['month']}/day={stamp['day']}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "file_path string")
+    stored = spark.read.schema("file_path string").option("recursiveFileLookup", "true").json(folder)
+    return stored.where(F.col("file_path").isNotNull())
+
+
+def land(stamped: DataFrame, data_root: str, run_ts: dt.datetime, signals=(SIGNAL_MIX, SIGNAL_FLOWS)) -> None:
+    """Append stamped documents under their signal's ingestion-date folder.
 
-    Partitions are (year, month, day, ingestion_id, zone) and are replaced
-    dynamically: a rerun of the same stamp rewrites exactly the documents
-    of the zones it lands, and documents of other stamps, or of other zones
-    under the same stamp, are never touched.
+    Nothing stored is replaced. Documents that are stored under the same stamp,
+    zone and response id are skipped, so a rerun adds nothing.  A busy zone's
+    documents are spread over several files.
     """
-    parts = ["year", "month", "day", "ingestion_id", "zone"]
+    parts = ["year", "month", "day", "ingestion_id"]
     for signal in signals:
-        docs = stamped.where(F.col("signal") == signal).select("document", *parts)
-        (
-            docs.repartition(*parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .text(signal_folder(data_root, signal))
-        )
+        stored = _landed_paths(stamped.sparkSession, data_root, signal, run_ts)
+        docs = stamped.where(F.col("signal") == signal).join(stored, "file_path", "left_anti").select("document", *parts)
+        docs.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).text(signal_folder(data_root, signal))
 
 
 def relative_path(path: Column) -> Column:
@@ -155,19 +165,9 @@ def read_bronze(spark: SparkSession, data_root: str, signal: str) -> DataFrame:
 
 
 def read_landing_report(spark: SparkSession, data_root: str, run_ts: dt.datetime, stamped: DataFrame) -> DataFrame:
-    """What a landing wrote: the stamped rows whose documents are now stored.
-
-    The stored documents of this stamp are scanned back and matched to the
-    landed rows, so the report only lists documents that reached storage.
-    """
-    stamp = run_stamp(run_ts)
-    stored = []
-    for signal in (SIGNAL_MIX, SIGNAL_FLOWS):
-        docs = read_bronze(spark, data_root, signal).where(F.col("ingestion_timestamp") == stamp["ingestion_timestamp"])
-        stored.append(docs.select(F.lit(signal).alias("signal"), "zone", "source_url").distinct())
-    landed_keys = stored[0].unionByName(stored[1])
-    report = stamped.select(*LANDING_REPORT)
-    return report.join(landed_keys, ["signal", "zone", "source_url"], "left_semi").select(*LANDING_REPORT)
+    """What a landing wrote: the stamped rows whose documents are found in storage."""
+    stored = _landed_paths(spark, data_root, SIGNAL_MIX, run_ts).unionByName(_landed_paths(spark, data_root, SIGNAL_FLOWS, run_ts))
+    return stamped.join(stored, "file_path", "left_semi").select(*LANDING_REPORT)
 
 
 def compact(spark: SparkSession, data_root: str, target_root: str, signal: str, max_records_per_file: int = 100_000) -> None:
@@ -185,7 +185,7 @@ def compact(spark: SparkSession, data_root: str, target_root: str, signal: str,
         spark.read.option("recursiveFileLookup", "true")
         .text(signal_folder(data_root, signal))
         .select(relative_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text"))
-        .where(~F.col("path").endswith(METADATA_SUFFIX) & (F.trim(F.col("text")) != ""))
+        .where(F.trim(F.col("text")) != "")
     )
     own = F.get_json_object(F.col("text"), "$.file_path")
     path = F.coalesce(own, F.col("path"))
@@ -196,7 +196,7 @@ def compact(spark: SparkSession, data_root: str, target_root: str, signal: str,
     line = F.when(own.isNotNull(), F.col("text")).otherwise(
         F.concat(key, F.when(empty, F.lit("")).otherwise(F.lit(",")), body)
     )
-    dated = lines.withColumn("file_path", path).select(
+    dated = lines.withColumn("file_path", path).where(~F.col("file_path").endswith(METADATA_SUFFIX)).select(
         line.alias("value"),
         F.regexp_extract("file_path", _FOLDER_DATE, 1).alias("year"),
         F.regexp_extract("file_path", _FOLDER_DATE, 2).alias("month"),

@@ -2,37 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.conform import conform
 from gridlake.schemas import ZONE_DIMENSION
-
-# Each snapshot body is a JSON object keyed by zone code.  Values are read
-# as raw JSON text, so that object entries can be told from bare strings.
-_ENTRIES = "map<string,string>"
-
-
-def _entries(body: Column) -> Column:
-    return F.from_json(body, _ENTRIES)
+from gridlake.sources.responses import parsed_body
 
 
 def good_snapshots(payloads: DataFrame) -> DataFrame:
-    """Fetches with status 200 whose body is a JSON object."""
-    parsed = payloads.select("payload_id", "fetched_at", _entries(F.col("body")).alias("entries"))
-    ok = payloads.select("payload_id", "status").where(F.col("status") == 200)
-    return parsed.join(ok.select("payload_id"), "payload_id").where(F.col("entries").isNotNull())
+    """Fetches with status 200 whose body is one complete JSON object."""
+    parsed = payloads.where(F.col("status") == 200).select("payload_id", "fetched_at", "body", parsed_body(F.col("body")).alias("doc"))
+    return parsed.where(F.col("doc").isNotNull())
 
 
 def _zone_rows(snapshots: DataFrame) -> DataFrame:
     """One row per (snapshot, zone) whose entry is an object; name verbatim."""
-    exploded = snapshots.select("payload_id", "fetched_at", F.explode("entries").alias("zone", "entry"))
-    is_object = F.ltrim(F.col("entry")).startswith("{")
-    return exploded.where(is_object).select(
-        "payload_id",
-        "fetched_at",
-        "zone",
-        F.get_json_object("entry", "$.zoneName").alias("zoneName"),
+    entries = F.try_variant_get("doc", "$", "map<string,variant>")
+    exploded = snapshots.select("payload_id", "fetched_at", F.explode(entries).alias("zone", "entry"))
+    return exploded.where(F.schema_of_variant("entry").startswith("OBJECT")).select(
+        "payload_id", "fetched_at", "zone", F.try_variant_get("entry", "$.zoneName", "string").alias("zoneName")
     )
 
 
@@ -40,13 +29,11 @@ def zone_dimension(payloads: DataFrame) -> DataFrame:
     """Zone code to name, from the latest good snapshot.
 
     The snapshot is chosen with one global ``max_by`` (partial aggregation,
-    one small row per task), then only that body is exploded.
+    one row per task), then only that body is taken apart.
     """
-    latest = good_snapshots(payloads).agg(
-        F.max_by("entries", F.struct("fetched_at", "payload_id")).alias("entries")
-    )
-    rows = latest.select(F.explode("entries").alias("zone", "entry")).where(F.ltrim(F.col("entry")).startswith("{"))
-    return conform(rows.select("zone", F.get_json_object("entry", "$.zoneName").alias("zoneName")), ZONE_DIMENSION)
+    latest = good_snapshots(payloads).agg(F.max_by(F.struct("payload_id", "fetched_at", "body"), F.struct("fetched_at", "payload_id")).alias("last"))
+    rows = latest.select("last.*").withColumn("doc", parsed_body(F.col("body")))
+    return conform(_zone_rows(rows).select("zone", "zoneName"), ZONE_DIMENSION)
 
 
 def zone_name_history(payloads: DataFrame) -> DataFrame:

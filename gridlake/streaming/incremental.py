@@ -102,10 +102,10 @@ def daily_imports_refresher(spark: SparkSession, silver_path: str, gold_path: st
     def refresh(batch: DataFrame) -> None:
         docs = silver.documents_only(batch)
         hours = docs.select(F.explode("history").alias("h"))
-        dates = hours.select(utc_date(parse_utc(F.col("h.datetime"))).alias("date")).distinct()
+        date = utc_date(parse_utc(F.col("h.datetime")))
+        days = hours.select(F.year(date).alias("year"), F.month(date).alias("month"), F.day(date).alias("day"))
         flows = stored_silver(spark, silver_path, SIGNAL_FLOWS).where(F.col("direction") == "import")
-        flows = flows.withColumn("__date", utc_date("datetime"))
-        touched = flows.join(dates, flows["__date"].eqNullSafe(dates["date"]), "left_semi").drop("__date")
+        touched = maintenance.on_days(flows, days)
         table = gold.daily_flows(touched, names, "import")
         if not table.isEmpty():
             sinks.write_partitioned(table, gold_path, ["date"])

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from gridlake import jobs
+from gridlake.plans import forecast
 from gridlake.schemas import SOURCES
 
 
@@ -63,14 +65,33 @@ def test_forecast_matches_brute_force(spark, sf0001):
     rows = []
     for zone, g in mix.groupby("zone"):
         last = g["date"].max()
-        recent = g[g["date"] > last - pd.Timedelta(days=7)]
+        weight = 0.5 ** ((last - g["date"]).dt.days / 3)
         for s in SOURCES:
-            vals = recent[["datetime", s]].dropna()
+            vals = g[["datetime", s]].assign(weight=weight).dropna()
             for hour, hv in vals.groupby(vals["datetime"].dt.hour):
-                rows.append((zone, last + pd.Timedelta(days=1, hours=int(hour)), s, hv[s].mean(), len(hv)))
+                rows.append((zone, last + pd.Timedelta(days=1, hours=int(hour)), s, np.average(hv[s], weights=hv["weight"]), len(hv)))
     expect = pd.DataFrame(rows, columns=["zone", "datetime", "source", "forecast_mw", "basis_hours"])
     key = ["zone", "datetime", "source"]
     m = got.merge(expect, on=key, suffixes=("", "_x"), how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
     assert np.allclose(m["forecast_mw"], m["forecast_mw_x"])
     assert (m["basis_hours"] == m["basis_hours_x"]).all()
+
+
+def test_forecast_keeps_silent_sources_and_ignores_the_session_zone(spark):
+    # Made-up generation: coal reports on the first day only.
+    hours = [(f"2026-03-{d:02d}T05:00:00Z", 40.0 if d == 1 else None, float(d)) for d in range(1, 31)]
+    rows = spark.createDataFrame(hours, "t string, coal double, wind double")
+    results = {}
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            others = [F.lit(None).cast("double").alias(s) for s in SOURCES if s not in ("coal", "wind")]
+            mix = rows.select(F.lit("KV").alias("zone"), F.to_timestamp("t").alias("datetime"), "coal", "wind", *others)
+            out = forecast.generation_forecast(mix)
+            results[zone] = {tuple(r) for r in out.select("source", F.unix_seconds("datetime"), F.round("forecast_mw", 6)).collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results["UTC"] == results["Asia/Tokyo"]
+    assert {(s, t) for s, t, _ in results["UTC"]} == {("coal", 1774933200), ("wind", 1774933200)}
+    assert ("coal", 1774933200, 40.0) in results["UTC"]

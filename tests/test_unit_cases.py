@@ -61,17 +61,17 @@ def test_mix_flattening_gives_27_typed_columns(spark):
     hour = mix_hour(
         "2026-09-01T00:00:00.000Z",
         inner_flags=(False, "default", "total"),
-        nuclear=35.0, wind=10.0, solar=7.5, hc=2.0, hd=1.5, bc=0.5, bd=0.25, imports=11.0, exports=4.0,
+        nuclear=61.25, wind=18.5, solar=3.0, hc=4.5, hd=0.75, bc=1.25, bd=2.0, imports=23.0, exports=9.5,
     )
     out = silver.silver_mix(mix_docs(spark, [doc(path("electricity_mix", "a"), "FR", [hour])]))
     assert out.schema == SILVER_MIX
     row = out.first().asDict()
     assert (row["isEstimated"], row["estimationMethod"], row["breakdownType"]) == (False, "default", "total")
-    assert (row["nuclear"], row["wind"], row["solar"]) == (35.0, 10.0, 7.5)
+    assert (row["nuclear"], row["wind"], row["solar"]) == (61.25, 18.5, 3.0)
     assert [row[s] for s in SOURCES if s not in ("nuclear", "wind", "solar")] == [None] * 7
-    assert (row["hydro_storage_charge"], row["hydro_storage_discharge"]) == (2.0, 1.5)
-    assert (row["battery_storage_charge"], row["battery_storage_discharge"]) == (0.5, 0.25)
-    assert (row["flows_imports"], row["flows_exports"]) == (11.0, 4.0)
+    assert (row["hydro_storage_charge"], row["hydro_storage_discharge"]) == (4.5, 0.75)
+    assert (row["battery_storage_charge"], row["battery_storage_discharge"]) == (1.25, 2.0)
+    assert (row["flows_imports"], row["flows_exports"]) == (23.0, 9.5)
     assert row["ingestion_timestamp"] == naive(2026, 9, 1, 1) and row["updatedAt"] == naive(2026, 9, 1, 0, 15)
 
 
@@ -92,21 +92,21 @@ def test_flow_flattening_export_sorts_first(spark):
 
 def _gold_flows(spark):
     hours = [
-        flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 100.0}, exports={"DE": 25.0}),
-        flow_hour("2026-09-01T01:00:00.000Z", imports={"DE": 50.0}),
+        flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 64.0}, exports={"DE": 17.5}),
+        flow_hour("2026-09-01T01:00:00.000Z", imports={"DE": 39.0}),
     ]
     return silver.silver_flows(flow_docs(spark, [doc(path("electricity_flows", "a"), "FR", hours)]))
 
 
 def test_daily_imports_are_gross_with_both_names(spark):
     out = gold.daily_flows(_gold_flows(spark), dimension(spark), "import").collect()
-    assert [tuple(r) for r in out] == [("FR", dt.date(2026, 9, 1), "DE", 150.0, naive(2026, 9, 1, 1), "Germany", "France")]
+    assert [tuple(r) for r in out] == [("FR", dt.date(2026, 9, 1), "DE", 103.0, naive(2026, 9, 1, 1), "Germany", "France")]
 
 
 def test_daily_exports_are_not_netted(spark):
     out = gold.daily_flows(_gold_flows(spark), dimension(spark), "export")
     assert out.columns == ["zone", "date", "destination_zone", "exports_mwh", "ingestion_timestamp", "destination_zone_name", "zone_name"]
-    assert [tuple(r) for r in out.collect()] == [("FR", dt.date(2026, 9, 1), "DE", 25.0, naive(2026, 9, 1, 1), "Germany", "France")]
+    assert [tuple(r) for r in out.collect()] == [("FR", dt.date(2026, 9, 1), "DE", 17.5, naive(2026, 9, 1, 1), "Germany", "France")]
 
 
 def test_bad_direction_raises(spark):
@@ -241,7 +241,7 @@ def test_landing_round_trip_and_rerun(spark, scratch):
     stored_doc = json.loads(report[1].document)
     assert stored_doc["source_url"] == "https://example.test/flows?zone=FR" and "x" in stored_doc
     for _ in range(2):
-        bronze.land(stamped, scratch)
+        bronze.land(stamped, scratch, run_ts)
     docs = bronze.read_bronze(spark, scratch, "electricity_flows")
     assert sorted(r.zone for r in docs.collect()) == ["BE", "FR"]
     assert all("/year=2026/month=09/day=01/" in r.file_path for r in docs.collect())
