@@ -34,7 +34,7 @@ def ngrams(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int,
 
     Anything but a letter counts as a space; n-grams of spaces only are left out.
     """
-    for low, high in row_blocks(offsets):
+    for low, high in row_blocks(offsets, 1 << 18):
         part = values[offsets[low] : offsets[high]]
         texts = [part[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[low:high] - offsets[low], offsets[low + 1 : high + 1] - offsets[low], strict=True)]
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
@@ -80,7 +80,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
     """Learn from every document with a text and a language.
 
     Returns the languages, their log priors and the log-probability matrix
-    (buckets x languages). Counts are summed by Spark; what reaches the
+    (languages x buckets). Counts are summed by Spark; what reaches the
     driver has at most 65,537 numbers a language, whatever the data.
     """
     rows = docs.select(F.col(text).cast("binary").alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
@@ -90,7 +90,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", smoothing: fl
     counts = np.zeros((BUCKETS + 1, len(languages)))
     counts[np.array(counted["bucket"], np.int64), [index[name] for name in counted["lang"]]] = counted["n"]
     priors, counts = counts[-1], counts[:-1] + smoothing
-    return languages, np.log(priors / max(1.0, priors.sum())), np.log(counts / counts.sum(0)).astype(np.float32)
+    return languages, np.log(priors / max(1.0, priors.sum())), np.ascontiguousarray(np.log(counts / counts.sum(0)).T)
 
 
 def _predictor(model):
@@ -104,8 +104,11 @@ def _predictor(model):
                 continue
             total = np.tile(priors, (high - low, 1))
             for b, o in zip(buckets, owners, strict=True):
-                for k in range(len(languages)):
-                    total[:, k] += np.bincount(o, matrix[:, k][b], high - low)
+                if len(o):
+                    # N-grams stand in the order of their texts: one sum for each run of them.
+                    start = np.flatnonzero(np.concatenate(([True], o[1:] != o[:-1])))
+                    for k, weights in enumerate(matrix):
+                        total[o[start], k] += np.add.reduceat(weights[b], start)
             best = total.argmax(1)
             share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
             names[low:high] = np.where(has_letter, np.array(languages, object)[best], "und")
