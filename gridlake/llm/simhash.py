@@ -55,10 +55,10 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
 
     Every fingerprint emits each variant within half the distance (rounded
     up), so two that are close enough meet at some variant. Groups are small
-    whatever the data: a variant has only so many neighbours. Neighbours in a
-    group's order are linked, and pairs are checked against the distance; with
-    an even distance any two in a group are within it, and with an odd one,
-    each is paired with all others of its group.
+    whatever the data: a variant has only so many neighbours. With an even
+    distance any two of a group are close enough, so linking all to its least
+    fingerprint will do; with an odd one, each is paired with all others. Every
+    pair is checked against the distance.
     """
     radius = (distance + 1) // 2
     flips = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(64), r)]
@@ -68,7 +68,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         met = variants.groupBy("variant").agg(F.sort_array(F.collect_set("p")).alias("ps")).where(F.size("ps") > 1)
         pairs = met.select(F.explode("ps").alias("a"), "ps").select("a", F.explode("ps").alias("b")).where("a < b")
     else:
-        # The group's least fingerprint is linked to each other one: a semi-join on groups of two or more keeps the rest small.
+        # Most groups hold one or two fingerprints; only larger ones are joined again.
         groups = variants.groupBy("variant").agg(F.min("p").alias("a"), F.max("p").alias("last"), F.count("*").alias("n")).where("a < last")
         two = groups.where("n = 2").select("a", F.col("last").alias("b"))
         more = groups.where("n > 2").select("variant", "a").join(variants, "variant").select("a", F.col("p").alias("b")).where("a < b")
