@@ -421,7 +421,7 @@ def consumption_mix_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day hourly generation per zone and source, from the last week."""
+    """Next-day hourly generation per zone and source, from the whole history."""
     return forecast.generation_forecast(silver_mix(spark, data_dir))
 
 
