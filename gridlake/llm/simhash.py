@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridlake.llm.components import components
 from gridlake.llm.runs import KEY, text_key
@@ -63,16 +64,14 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     radius = (distance + 1) // 2
     flips = [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(64), r)]
     masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in flips))
-    variants = prints.select("p", F.explode(masks).alias("flip")).select("p", F.col("p").bitwiseXOR(F.col("flip")).alias("variant"))
+    # The flipped bits take less room than the fingerprint, which follows from them after the shuffle.
+    met = prints.select("p", F.explode(masks).alias("flip")).select(F.col("p").bitwiseXOR(F.col("flip")).alias("variant"), "flip").repartition("variant")
+    variants = met.select("variant", F.col("variant").bitwiseXOR(F.col("flip")).alias("p"))
     if distance % 2:
-        met = variants.groupBy("variant").agg(F.sort_array(F.collect_set("p")).alias("ps")).where(F.size("ps") > 1)
-        pairs = met.select(F.explode("ps").alias("a"), "ps").select("a", F.explode("ps").alias("b")).where("a < b")
+        groups = variants.groupBy("variant").agg(F.sort_array(F.collect_set("p")).alias("ps")).where(F.size("ps") > 1)
+        pairs = groups.select(F.explode("ps").alias("a"), "ps").select("a", F.explode("ps").alias("b")).where("a < b")
     else:
-        # Most groups hold one or two fingerprints; only larger ones are joined again.
-        groups = variants.groupBy("variant").agg(F.min("p").alias("a"), F.max("p").alias("last"), F.count("*").alias("n")).where("a < last")
-        two = groups.where("n = 2").select("a", F.col("last").alias("b"))
-        more = groups.where("n > 2").select("variant", "a").join(variants, "variant").select("a", F.col("p").alias("b")).where("a < b")
-        pairs = two.unionByName(more)
+        pairs = variants.select(F.min("p").over(Window.partitionBy("variant")).alias("a"), F.col("p").alias("b")).where("a < b")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
 
@@ -89,7 +88,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Fingerprints are narrow and costly to make: make them once, and find them again by text.
     prints = docs.select(*text_key(text), F.col(doc_id).alias("id"), _fingerprints(shingle)(F.col(text).cast("binary")).alias("p"))
     prints = stored(prints.groupBy(*KEY, "p").agg(F.min("id").alias("first")), "fingerprints")
-    nodes = prints.select("p").distinct().repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "p")
+    # Each fingerprint grows to many variants, so even a few megabytes of them go to all cores.
+    nodes = prints.select("p").distinct().repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("p"))
     groups = components(links(nodes, distance))
     member = prints.join(groups.withColumnRenamed("node", "p"), "p", "left").select(*KEY, "p", "first", F.coalesce("component", "p").alias("component"))
     ids = member.groupBy("component").agg(F.min("first").alias("component_id"))
