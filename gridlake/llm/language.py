@@ -39,7 +39,7 @@ def ngrams(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int,
         texts = [part[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[low:high] - offsets[low], offsets[low + 1 : high + 1] - offsets[low], strict=True)]
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
         letters = _letters()[points]
-        owner = np.repeat(np.arange(high - low), [len(t) for t in texts])
+        owner = np.repeat(np.arange(high - low, dtype=np.int32), [len(t) for t in texts])
         visible = letters != SPACE
         has_letter = np.bincount(owner[visible], minlength=high - low) > 0
         buckets, owners = [], []
@@ -51,7 +51,7 @@ def ngrams(values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int,
                 real |= visible[i : i + n]
             real &= owner[:n] == owner[size - 1 : size - 1 + n]
             code = (code[real] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
-            buckets.append((code >> np.uint64(48)).astype(np.int64))
+            buckets.append((code >> np.uint64(48)).astype(np.uint16))
             owners.append(owner[:n][real])
         yield low, high, buckets, owners, has_letter
 
