@@ -335,11 +335,7 @@ def bronze_document_validation(spark: SparkSession, data_dir: str, quarantine_ro
     ``quarantine_root`` (by default a new folder in the session's
     checkpoint folder), one folder per signal.
     """
-    root = quarantine_root or run_folder(spark, "quarantine")
-    docs = _docs_by_signal(spark, data_dir)
-    for signal, d in docs.items():
-        documents.quarantine(d, f"{root}/{signal}")
-    return documents.validate_documents(docs)
+    return documents.validate_and_quarantine(_docs_by_signal(spark, data_dir), quarantine_root or run_folder(spark, "quarantine"))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,19 +343,24 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.duplicate_payloads(_docs_by_signal(spark, data_dir))
 
 
+def _datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All Silver and Gold tables; Silver is computed once and stored, and Gold reads it from there."""
+    folder = run_folder(spark, "silver")
+    stored = {}
+    for name, table in (("silver_mix", silver_mix(spark, data_dir)), ("silver_flows", silver_flows(spark, data_dir))):
+        table.write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+    zone_names = zone_dimension(spark, data_dir)
+    return stored | {
+        "daily_imports": gold.daily_flows(stored["silver_flows"], zone_names, "import"),
+        "daily_exports": gold.daily_flows(stored["silver_flows"], zone_names, "export"),
+        "daily_relative_mix": gold.daily_relative_mix(stored["silver_mix"], zone_names),
+    }
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of every Silver and Gold dataset and of Bronze."""
-    return documents.load_counts(
-        spark,
-        _docs_by_signal(spark, data_dir),
-        {
-            "silver_mix": silver_mix(spark, data_dir),
-            "silver_flows": silver_flows(spark, data_dir),
-            "daily_imports": daily_imports(spark, data_dir),
-            "daily_exports": daily_exports(spark, data_dir),
-            "daily_relative_mix": daily_relative_mix(spark, data_dir),
-        },
-    )
+    return documents.load_counts(spark, _docs_by_signal(spark, data_dir), _datasets(spark, data_dir))
 
 
 # Point-in-time views, refreshes and table writes --------------------------------
@@ -397,16 +398,17 @@ def dual_format_write(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def table_format_append(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Append this run's Silver and Gold results to catalog tables."""
+    """Append this run's Silver and Gold results to catalog tables.
+
+    The tables lie under ``out_root`` and are named after it, so runs with the
+    same root append to the same tables. The default is a new folder.
+    """
     root = out_root or run_folder(spark, "table-append")
     fmt = "delta" if sinks.delta_available(spark) else "parquet"
-    suffix = uuid.uuid4().hex[:8]
+    suffix = uuid.uuid5(uuid.NAMESPACE_URL, root.rstrip("/")).hex[:8]
     datasets = {
-        f"silver_mix_{suffix}": (silver_mix(spark, data_dir), SILVER_PARTITIONS),
-        f"silver_flows_{suffix}": (silver_flows(spark, data_dir), SILVER_PARTITIONS),
-        f"daily_imports_{suffix}": (daily_imports(spark, data_dir), ["date"]),
-        f"daily_exports_{suffix}": (daily_exports(spark, data_dir), ["date"]),
-        f"daily_relative_mix_{suffix}": (daily_relative_mix(spark, data_dir), ["date"]),
+        f"{name}_{suffix}": (table, SILVER_PARTITIONS if name.startswith("silver") else ["date"])
+        for name, table in _datasets(spark, data_dir).items()
     }
     report = maintenance.append_tables(spark, datasets, root, fmt)
     return report.withColumn("dataset", F.regexp_replace("dataset", f"_{suffix}$", ""))

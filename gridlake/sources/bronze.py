@@ -131,6 +131,19 @@ def land(stamped: DataFrame, data_root: str, run_ts: dt.datetime, signals=(SIGNA
         docs.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).text(signal_folder(data_root, signal))
 
 
+def land_rejected(rejected: DataFrame, data_root: str, run_ts: dt.datetime) -> None:
+    """Append rejected responses, body and reason included, under ``rejected/ingestion_id=<stamp>``.
+
+    Responses that are stored there already are skipped, so a rerun adds nothing.
+    """
+    spark = rejected.sparkSession
+    folder = f"{data_root.rstrip('/')}/rejected/ingestion_id={run_stamp(run_ts)['ingestion_id']}"
+    if path_exists(spark, folder):
+        stored = spark.read.schema("response_id long").json(folder).withColumnRenamed("response_id", "stored_id")
+        rejected = rejected.join(stored, F.col("response_id").eqNullSafe(F.col("stored_id")), "left_anti")
+    rejected.write.mode("append").json(folder)
+
+
 def relative_path(path: Column) -> Column:
     """A scanned file's path from its ``bronze/`` folder on."""
     return F.regexp_extract(path, _RELATIVE, 1)

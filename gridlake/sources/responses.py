@@ -78,8 +78,10 @@ def triage(responses: DataFrame, strict: bool = False) -> Triage:
     or white space), ``not_json`` (not exactly one JSON object after
     dropping a byte-order mark and white space), ``no_history`` (no array
     field ``history``).  Responses logged twice are identical and count
-    once.
+    once.  JSON allows an object to repeat a key; the last value counts, and
+    the session is set to read variants that way.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct = responses.dropDuplicates(["response_id"])
     parsed = parsed_body(F.col("body"))
     classified = distinct.withColumn("doc", parsed).withColumn(

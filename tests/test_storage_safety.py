@@ -100,6 +100,39 @@ def test_documents_without_stamp_or_hours_have_no_ingestion_time(spark):
     assert maintenance.stamped_up_to(docs, RUN).count() == 0
 
 
+def test_repeated_keys_are_json_and_rejections_are_kept_once(spark, scratch):
+    # Made-up response bodies: one repeats a key, one is no JSON.
+    bodies = ['{"a": 1, "a": 2, "history": []}', "<html>"]
+    rows = [(i, 1, SIGNAL_FLOWS, "KV", dt.datetime(2026, 9, 1), "u", 200, None, b) for i, b in enumerate(bodies)]
+    triaged = responses.triage(spark.createDataFrame(rows, RESPONSE))
+    assert [r.response_id for r in triaged.accepted.collect()] == [0]
+    for _ in range(2):
+        bronze.land_rejected(triaged.rejected, scratch, RUN)
+    kept = spark.read.json(f"{scratch}/rejected").collect()
+    assert [(r.response_id, r.body, r.reason) for r in kept] == [(1, "<html>", "not_json")]
+
+
+def test_invalid_documents_are_quarantined_whole(spark, scratch):
+    hour = flow_hour("2026-09-01T00:00:00.000Z", imports={"TS": 1.0})
+    docs = flow_docs(spark, [doc(path(SIGNAL_FLOWS, "a"), "KV", [hour]), doc(path(SIGNAL_FLOWS, "b"), " ", [hour]), doc(path(SIGNAL_FLOWS, "c"), "KV", [hour, hour])])
+    found = documents.validate_and_quarantine({SIGNAL_FLOWS: docs}, scratch)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, documents.validate_documents({SIGNAL_FLOWS: docs}).collect()))
+    kept = {r.reason: r for r in spark.read.json(f"{scratch}/{SIGNAL_FLOWS}").collect()}
+    assert set(kept) == {"zone", "repeated_hour"} and kept["zone"].history[0]["import"].TS == 1.0
+
+
+def test_appends_of_one_location_add_up_across_sessions(spark, scratch):
+    rows = spark.createDataFrame([(1, dt.date(2026, 9, 1)), (2, dt.date(2026, 9, 2))], "x int, date date")
+    name = f"appended_{os.path.basename(scratch).replace('-', '_')}".lower()
+    for _ in range(3):
+        report = maintenance.append_tables(spark, {name: (rows, ["date"]), f"{name}_empty": (rows.limit(0), ["date"])}, scratch, "parquet")
+        assert [r.rows for r in report.collect()] == [2, 0]
+        total = spark.table(name).count()
+        # An external table's files stay when a catalog forgets it, as a new session's does.
+        spark.sql(f"DROP TABLE {name}")
+    assert total == 6
+
+
 def test_broken_zone_metadata_is_left_out(spark):
     # Made-up metadata snapshots, two of them deliberately broken.
     bodies = ['{"A": {"zoneName": "One"}, "B": "{text"}', '{"A": {"zoneName": "Two"}} trailing', '{"A": {"zoneName": "Thr']
