@@ -10,19 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.runs import KEY, by_anchor, distinct_contents, find_runs, pieces, repeated_runs, text_key
+from gridlake.llm.runs import KEY, by_anchor, distinct_contents, distinct_texts, find_runs, pieces, repeated_runs, text_key
 from gridlake.llm.text import AS_WRITTEN, byte_column, merged, rolling, row_blocks, words
 
 GRAM = 8
 PIECES = 2000
 PHRASES = 10_000
 NO_ID = (1 << 63) - 1
-RUN = "text_hash long, n_bytes int, owner long, at int, size int, start int, count int, left int, anchor long, content long"
+RUN = "text_hash long, n_bytes int, owner long, copies int, at int, size int, start int, count int, left int, anchor long, content long"
 
 
 def _word_runs(window: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for whole in batches:
+            batch, copies = distinct_texts(whole)
             values, offsets = byte_column(batch.column(3))
             for low, high in row_blocks(offsets, 4 << 20):
                 part, edges = values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
@@ -31,7 +32,7 @@ def _word_runs(window: int):
                 text = np.searchsorted(seen.first, found.start, "right") - 1
                 at = seen.start[found.start]
                 numbers = [at - edges[text], seen.end[found.start + found.count + window - 2] - at, found.start - seen.first[text], found.count, found.place - found.start]
-                columns = [*(batch.column(i).take(pa.array(text + low)) for i in range(3)), *(pa.array(x.astype(np.int32)) for x in numbers)]
+                columns = [*(batch.column(i).take(pa.array(text + low)) for i in range(3)), *(pa.array(x.astype(np.int32)) for x in [copies[text + low], *numbers])]
                 columns += [pa.array(found.anchor.view(np.int64)), pa.array(found.content.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in RUN.split(", ")])
 
@@ -122,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     number = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
     rows = docs.where(F.octet_length(F.col(text)) >= 2 * window - 1).select(*text_key(text), number.alias("owner"), F.col(text).cast("binary").alias("data"))
-    repeated = repeated_runs(rows.mapInArrow(_word_runs(window), RUN), "owner")
+    repeated = repeated_runs(rows.mapInArrow(_word_runs(window), RUN))
     contents = distinct_contents(repeated)
     compared = pieces(contents, docs, text).repartition("anchor").sortWithinPartitions("anchor")
     partly = compared.mapInArrow(_compare(window), "anchor long, content long, first int, last int").withColumn("whole", F.lit(False))

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,16 +78,31 @@ def text_key(text: str) -> list:
 KEY = ["text_hash", "n_bytes"]
 
 
-def repeated_runs(runs: DataFrame, owner: str) -> DataFrame:
+def distinct_texts(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One row for each distinct text of a batch (text_hash, n_bytes, owner, ...), that of the least owner, and how many had it.
+
+    Runs of copies are found and shuffled once a batch, not once a copy.
+    """
+    name, size, owner = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+    order = np.lexsort((owner, size, name))
+    new = (name[order][1:] != name[order][:-1]) | (size[order][1:] != size[order][:-1])
+    first = np.flatnonzero(np.concatenate(([True], new))) if len(order) else order
+    if len(first) == len(batch):
+        return batch, np.ones(len(batch), np.int64)
+    return batch.take(pa.array(order[first])), np.diff(np.append(first, len(order)))
+
+
+def repeated_runs(runs: DataFrame) -> DataFrame:
     """Runs whose anchor occurs more than once, one row for each place in a distinct text.
 
-    ``copies`` counts the texts that have it, and ``owner`` is their least
-    value of that column. Equal texts are aggregated before any shuffle on
-    anchors needs them together, so a large group of copies stays small.
+    ``copies`` counts the texts that have it, and ``owner``, if the runs have
+    that column, is the least of their owners. Runs come summed up for each batch
+    of texts, so a large group of copies is small before it meets at its anchors.
     """
-    common = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = [c for c in runs.columns if c != owner]
-    return kept(runs.join(common, "anchor", "left_semi").groupBy(*places).agg(F.count("*").alias("copies"), F.min(owner).alias("owner")))
+    common = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    places = [c for c in runs.columns if c not in ("owner", "copies")]
+    owner = [F.min("owner").alias("owner")] if "owner" in runs.columns else []
+    return kept(runs.join(common, "anchor", "left_semi").groupBy(*places).agg(F.sum("copies").alias("copies"), *owner))
 
 
 def distinct_contents(repeated: DataFrame) -> DataFrame:
@@ -107,8 +123,6 @@ def pieces(contents: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 
 def by_anchor(batches: Iterator, limit: int) -> Iterator:
     """Regroup Arrow batches sorted by anchor into tables that never split an anchor, of ``limit`` rows or more."""
-    import pyarrow as pa
-
     waiting, rows = [], 0
     for batch in batches:
         if not len(batch):

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.runs import KEY, by_anchor, distinct_contents, find_runs, pieces, repeated_runs, text_key
+from gridlake.llm.runs import KEY, by_anchor, distinct_contents, distinct_texts, find_runs, pieces, repeated_runs, text_key
 from gridlake.llm.text import byte_column, merged, mixed
 
 GRAM = 32
 IN_MEMORY = 64 << 20
 PIECES = 30_000
-RUN = "text_hash long, n_bytes int, at int, size int, start int, count int, left int, anchor long, content long"
+RUN = "text_hash long, n_bytes int, copies int, at int, count int, left int, anchor long, content long"
 
 
 def _columns(data: np.ndarray, offsets: np.ndarray, left: np.ndarray, before: int, width: int) -> np.ndarray:
@@ -86,8 +86,9 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, left: np.ndarray, co
 def _byte_runs(window: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = mixed(np.arange(1, 257, dtype=np.uint64))
-        for batch in batches:
-            values, offsets = byte_column(batch.column(2))
+        for whole in batches:
+            batch, copies = distinct_texts(whole)
+            values, offsets = byte_column(batch.column(3))
             step = 4 << 20
             row = 0
             while row < len(batch):
@@ -98,7 +99,7 @@ def _byte_runs(window: int):
                     text = np.searchsorted(edges, found.start + low, "right") - 1
                     at = (found.start + low - edges[text]).astype(np.int32)
                     names = [batch.column(i).take(pa.array(text + row)) for i in (0, 1)]
-                    numbers = [at, (found.count + window - 1).astype(np.int32), at, found.count.astype(np.int32), (found.place - found.start).astype(np.int32)]
+                    numbers = [copies[text + row].astype(np.int32), at, found.count.astype(np.int32), (found.place - found.start).astype(np.int32)]
                     hashes = [found.anchor.view(np.int64), found.content.view(np.int64)]
                     yield pa.RecordBatch.from_arrays([*names, *map(pa.array, numbers + hashes)], names=[x.split()[0] for x in RUN.split(", ")])
                 row = high
@@ -125,9 +126,10 @@ def _compare(window: int):
 
 def repeated_spans(docs: DataFrame, text: str, window: int) -> DataFrame:
     """Byte spans covered by repeated windows, for each distinct text that has some."""
-    rows = docs.where(F.octet_length(F.col(text)) >= window).select(*text_key(text), F.col(text).cast("binary").alias("data"))
-    runs = rows.mapInArrow(_byte_runs(window), RUN).withColumn("one", F.lit(0))
-    repeated = repeated_runs(runs, "one")
+    rows = docs.where(F.octet_length(F.col(text)) >= window).select(*text_key(text), F.lit(0).alias("owner"), F.col(text).cast("binary").alias("data"))
+    repeated = repeated_runs(rows.mapInArrow(_byte_runs(window), RUN))
+    # In bytes a run's first window and its size follow from the rest, so they need no room in the shuffle.
+    repeated = repeated.select("*", F.col("at").alias("start"), (F.col("count") + window - 1).alias("size"), F.lit(0).alias("owner"))
     contents = distinct_contents(repeated)
     compared = pieces(contents, docs, text).select("anchor", "content", "count", "left", "piece").repartition("anchor").sortWithinPartitions("anchor")
     partly = compared.mapInArrow(_compare(window), "anchor long, content long, first int, last int")
