@@ -98,11 +98,15 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     ``copies`` counts the texts that have it, and ``owner``, if the runs have
     that column, is the least of their owners. Runs come summed up for each batch
     of texts, so a large group of copies is small before it meets at its anchors.
+    An anchor that very many texts share is dealt over up to 64 lanes by text.
     """
-    common = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    runs = runs.withColumn("lane", F.pmod("text_hash", F.lit(64)).cast("int"))
+    # Anchors are counted over all lanes; a bit for each lane tells where to send the answer.
+    counted = runs.groupBy("anchor").agg(F.sum("copies").alias("n"), F.bit_or(F.expr("shiftleft(1L, lane)")).alias("lanes")).where("n > 1")
+    common = counted.select("anchor", F.explode(F.expr("filter(sequence(0, 63), x -> getbit(lanes, x) = 1)")).alias("lane"))
     places = [c for c in runs.columns if c not in ("owner", "copies")]
     owner = [F.min("owner").alias("owner")] if "owner" in runs.columns else []
-    return kept(runs.join(common, "anchor", "left_semi").groupBy(*places).agg(F.sum("copies").alias("copies"), *owner))
+    return kept(runs.join(common, ["anchor", "lane"], "left_semi").groupBy(*places).agg(F.sum("copies").alias("copies"), *owner).drop("lane"))
 
 
 def distinct_contents(repeated: DataFrame) -> DataFrame:
