@@ -194,6 +194,26 @@ def test_main_text_leaves_the_frame_out(spark):
     assert [got[100 + i] for i in range(12)] == [f"Story {i}" for i in range(12)]
 
 
+def test_names_alone_never_drop_the_text(spark):
+    story = "<h1>Title</h1><p>" + "A long story. " * 9 + '</p><div class="share">Share</div>'
+    kept = "Title\n" + ("A long story. " * 9).strip()
+    pages = [
+        f'<article class="post category-social">{story}</article><div class="related">Others</div>',
+        f'<div class="article-body no-sidebar">{story}</div>',
+        f'<body class="no-sidebar"><nav>Home</nav>{story}</body>',
+        f'<main><article class="post social">{story}</article><section id="comments"><article class="comment">First!</article></section></main>',
+        '<div class="ad">Buy</div><article></article>',
+    ]
+    rows = [(i, f"https://{i}.test/", page) for i, page in enumerate(pages)]
+    # On a larger site, a frame recurs; a section named after its subject doesn't.
+    subjects = ["how-to-share-files", *(f"part-{chr(97 + i)}" for i in range(11))]
+    rows += [(10 + i, f"https://a.test/{i}", f'<article>{story}<section id="{name}">On {name}</section></article>') for i, name in enumerate(subjects)]
+    found = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r[0]: r[1] for r in found.select("row.page_id", "text").collect()}
+    assert [got[i] for i in range(5)] == [kept] * 4 + [""]
+    assert [got[10 + i] for i in range(12)] == [f"{kept}\nOn {name}" for name in subjects]
+
+
 def test_archives_give_every_page_back(spark, scratch):
     long = "<p>é" * 400
     pages = [(i, f"https://a.test/{i}\r\nX: y", f"<p>{i} " + "word " * 300) for i in range(60)]
