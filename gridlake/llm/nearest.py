@@ -24,10 +24,28 @@ def _products(queries: np.ndarray, tile: np.ndarray) -> np.ndarray:
     return queries.astype(kind) @ tile.astype(kind).T
 
 
+def _single(ids: np.ndarray, tile: np.ndarray) -> np.ndarray:
+    """The places of a tile's rows, each (id, vector) once."""
+    if len(np.unique(ids)) == len(ids):
+        return np.arange(len(ids))
+    return np.unique(np.column_stack((ids, tile)), axis=0, return_index=True)[1]
+
+
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``k`` highest scores, ties to the smaller id; -inf never counts."""
+    """Rows and columns of each row's ``k`` highest scores, ties to the smaller id; -inf never counts.
+
+    An id that has the same score several times in a row takes one place.
+    """
     order = np.argsort(ids, kind="stable")
-    scores = scores[:, order]
+    scores, ids = scores[:, order], ids[order]
+    again = np.flatnonzero(np.isin(ids, ids[1:][ids[1:] == ids[:-1]]))
+    if len(again):
+        part = scores[:, again]
+        rank = np.argsort(part, axis=1, kind="stable")
+        rank = np.take_along_axis(rank, np.argsort(ids[again][rank], axis=1, kind="stable"), 1)
+        ranked, names = np.take_along_axis(part, rank, 1), ids[again][rank]
+        row, column = np.nonzero((ranked[:, 1:] == ranked[:, :-1]) & (names[:, 1:] == names[:, :-1]))
+        scores[row, again[rank[row, column + 1]]] = -np.inf
     last = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] > k else np.full(len(scores), -np.inf)
     rows, columns = np.nonzero((scores >= last[:, None]) & (scores > -np.inf))
     found = scores[rows, columns]
@@ -47,14 +65,18 @@ def _search(queries, k: int):
                 for low in range(0, len(at), TILE):
                     part = at[low : low + TILE]
                     tile = _matrix(batch.column(1).take(pa.array(part)), width)
+                    single = _single(ids[part], tile)
+                    part, tile = part[single], tile[single]
                     scores = _products(wanted, tile)
                     scores[names[:, None] == ids[part][None, :]] = -np.inf
                     rows, columns = best(scores, ids[part], k)
-                    # Merge with what this task has kept so far: at most k a query.
+                    # Merge with what this task has kept so far: at most k different ones a query.
                     kept = lists.get(width, (np.empty((0, 2), np.int64), np.empty(0, scores.dtype)))
                     pairs = np.concatenate((kept[0], np.column_stack((rows, ids[part][columns]))))
                     values = np.concatenate((kept[1], scores[rows, columns]))
                     rank = np.lexsort((pairs[:, 1], -values, pairs[:, 0]))
+                    same = (pairs[rank[1:]] == pairs[rank[:-1]]).all(1) & (values[rank[1:]] == values[rank[:-1]])
+                    rank = rank[np.concatenate((np.ones(min(1, len(rank)), bool), ~same))]
                     place = np.arange(len(rank)) - np.searchsorted(pairs[rank, 0], pairs[rank, 0])
                     lists[width] = pairs[rank[place < k]], values[rank[place < k]]
         limits = np.iinfo(np.int64)

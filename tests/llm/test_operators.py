@@ -177,6 +177,29 @@ def test_top_lists_match_brute_force(spark):
     assert {r.query_id for r in got} == {0, 100, 200}
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(3)
+    vectors = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(60)]
+    # Id 70 has two vectors, which some queries can't tell apart.
+    vectors += [(70, [3.0, 3.0, 3.0, 3.0]), (70, [3.0, 3.0, 3.0, -3.0])]
+    vectors[0] = (0, [2.0, 1.0, 1.0, 0.0])
+    once = nearest.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5)
+    want = []
+    for query in (0, 20, 40):
+        own = vectors[query][1]
+        scores = sorted({(-int(1024 * 1024 * np.dot(own, v)), i) for i, v in vectors if i != query})
+        want += [(query, k + 1, i, -s) for k, (s, i) in enumerate(scores[:5])]
+    assert sorted(tuple(r) for r in once.collect()) == want
+    for rows in (vectors * 6, [v for v in vectors for _ in range(6)]):
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+        for batch in (10_000, 16):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+            try:
+                assert sorted(tuple(r) for r in nearest.top_k(frame, F.col("vec_id") % 20 == 0, k=5).collect()) == want
+            finally:
+                spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="<p>no</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">Accept</div>%s
 <form><input name=q><button>Go</button></form><aside>More</aside><footer>&copy; us</footer></body></html>"""
