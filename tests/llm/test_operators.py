@@ -269,6 +269,22 @@ def test_scores_follow_counts_and_beat_them(spark, monkeypatch):
     assert sum(got[i][4] for i in held_out) > sum(got[i][3] for i in held_out)
 
 
+@pytest.mark.parametrize("head", [1 << 20, 100])
+def test_words_outside_the_most_frequent_learn_their_context(spark, monkeypatch, head):
+    """Each of many equally frequent words follows one other word; frequency alone can't tell that."""
+    monkeypatch.setattr(scoring, "HEAD", head)
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(2100)]
+    rows = [(i, " ".join(common * 2)) for i in range(1, 21)]
+    for i in range(100, 200):
+        pairs = [rng.randrange(40) for _ in range(10)]
+        rows.append((i, " ".join(f"c{k} rare{k}x" for k in pairs)))
+    rows += [(5000, " ".join(f"c{k} rare{k}x" for k in range(40))), (5010, " ".join(f"c{k} rare{(k + 7) % 40}x" for k in range(40)))]
+    found = scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 5000)
+    got = {r[0]: r[1] for r in found.where("row.doc_id >= 5000").select("row.doc_id", "score").collect()}
+    assert got[5000] > got[5010] + 10
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
