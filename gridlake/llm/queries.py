@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import decontamination, html, language, mixing, nearest, phrases, scoring, simhash, suffixes, warc
+from gridlake.llm import clustering, decontamination, html, importance, language, mixing, nearest, phrases, scoring, simhash, suffixes, treesearch, warc
 from gridlake.session import run_folder
 from gridlake.sources.tables import table_path
 
@@ -87,3 +87,21 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.plan_records(_read(spark, data_dir, "pages", "page_id", "url", "html"))
     warc.write_archives(records, folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster after ten rounds of k-means with eight centroids, in whole numbers."""
+    found = clustering.clusters(_read(spark, data_dir, "embeddings", "vec_id", "embedding"))
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256")
+    return found.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty vectors with the highest inner product for every twentieth vector, found in a tree."""
+    return treesearch.search(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw one document in twenty, those that read like the benchmark most likely."""
+    docs, benchmark = _read(spark, data_dir, "documents", "doc_id", "text"), _read(spark, data_dir, "benchmark", "text")
+    return importance.resample(docs, benchmark).select("doc_id", "n_features", "weight", "score", "rank")
