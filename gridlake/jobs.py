@@ -20,6 +20,8 @@ from gridlake.plans import (
     flow_reports,
     forecast,
     gold,
+    hourly_series,
+    lineage,
     maintenance,
     mix_reports,
     monitoring,
@@ -264,9 +266,39 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_reports.coverage_gaps(silver_mix(spark, data_dir))
 
 
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Electricity used per zone and hour."""
+    return hourly_series.hourly_demand(silver_mix(spark, data_dir))
+
+
+def gap_filled_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete hourly generation series per zone, gaps filled from neighbouring days."""
+    return hourly_series.gap_filled_mix(silver_mix(spark, data_dir))
+
+
+def unexpected_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly generation beside what the zone reported at that hour on recent days."""
+    return hourly_series.unexpected_generation(silver_mix(spark, data_dir))
+
+
 # Revisions ----------------------------------------------------------------------
 
 
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored files supplied each zone's day in the Gold tables."""
+    return lineage.gold_lineage(mix_hour_records(spark, data_dir), flow_hour_entries(spark, data_dir))
+
+
+def silver_mix_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of Silver mix that each day's new files insert or update."""
+    return lineage.silver_mix_changes(mix_hour_records(spark, data_dir))
+
+
+def estimation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimated generation was from the values that replaced it."""
+    return lineage.estimation_accuracy(mix_hour_records(spark, data_dir))
+
+
 def revision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and changes of every zone-hour of generation."""
     return revisions.revision_counts(mix_hour_records(spark, data_dir))
@@ -422,6 +454,21 @@ def consumption_mix_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracing.consumption_mix_tracing(silver_mix(spark, data_dir), silver_flows(spark, data_dir))
 
 
+def carbon_intensity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly grams of CO2 equivalent per kWh produced and consumed in each zone."""
+    return tracing.carbon_intensity_hourly(silver_mix(spark, data_dir), silver_flows(spark, data_dir), tables.emission_factors(spark, data_dir))
+
+
+def emissions_ledger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tonnes of CO2 equivalent produced, imported, exported and consumed per zone and day."""
+    return tracing.emissions_ledger_daily(silver_mix(spark, data_dir), silver_flows(spark, data_dir), tables.emission_factors(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the forecast would have missed on every past day."""
+    return forecast.forecast_backtest(silver_mix(spark, data_dir))
+
+
 def generation_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day hourly generation per zone and source, from the whole history."""
     return forecast.generation_forecast(silver_mix(spark, data_dir))

@@ -2,7 +2,8 @@
 
 A data folder holds ``mix_docs`` and ``flow_docs`` (one row per stored
 Bronze document, with its ``file_path``), ``api_responses`` (the log of
-fetched responses) and ``zone_payloads`` (zone-metadata fetches), each as
+fetched responses), ``zone_payloads`` (zone-metadata fetches) and
+``emission_factors`` (one row per generation source), each as
 ``<folder>/<name>.parquet``.
 """
 
@@ -38,11 +39,14 @@ ZONE_PAYLOADS = T.StructType(
     ]
 )
 
+EMISSION_FACTORS = T.StructType([T.StructField("source", T.StringType()), T.StructField("gco2eq_per_kwh", T.DoubleType())])
+
 DECLARED = {
     "mix_docs": MIX_DOCUMENT_ROW,
     "flow_docs": FLOW_DOCUMENT_ROW,
     "api_responses": API_RESPONSES,
     "zone_payloads": ZONE_PAYLOADS,
+    "emission_factors": EMISSION_FACTORS,
 }
 
 
@@ -86,3 +90,7 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_payloads")
+
+
+def emission_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "emission_factors")

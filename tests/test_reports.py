@@ -1,9 +1,12 @@
 """Flow, generation and revision reports checked against reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlake import jobs
 from gridlake.plans import flow_reports as fr
+from gridlake.plans import hourly_series as hs
+from gridlake.plans import lineage as ln
 from gridlake.plans import mix_reports as mr
 from gridlake.plans import revisions as rv
 
@@ -40,6 +43,11 @@ CASES = [
     (jobs.revision_impact_daily, rv.REVISION_IMPACT_DAILY_SQL, ["zone", "date"]),
     (jobs.updated_at_regressions, rv.UPDATED_AT_REGRESSIONS_SQL, ["zone", "datetime"]),
     (jobs.mix_flow_reconciliation, rv.MIX_FLOW_RECONCILIATION_SQL, ["zone", "datetime"]),
+    (jobs.hourly_demand, hs.HOURLY_DEMAND_SQL, ["zone", "datetime"]),
+    (jobs.gap_filled_mix, hs.GAP_FILLED_MIX_SQL, ["zone", "datetime"]),
+    (jobs.unexpected_generation, hs.UNEXPECTED_GENERATION_SQL, ["zone", "datetime", "source"]),
+    (jobs.silver_mix_changes, ln.SILVER_MIX_CHANGES_SQL, ["batch_date", "zone", "datetime"]),
+    (jobs.estimation_accuracy, ln.ESTIMATION_ACCURACY_SQL, ["zone", "estimationMethod", "source"]),
 ]
 
 
@@ -54,6 +62,15 @@ def test_report_on_odd_tables(spark, data_root, job, sql, key):
     check_against_sql(job(spark, odd), odd, sql, key, tol=1e-7)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lineage_names_the_files_behind_gold(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    hours = F.transform("reference_datetimes", lambda t: F.unix_seconds(t).cast("string"))
+    got = jobs.gold_lineage(spark, d).withColumn("reference_datetimes", F.array_join(hours, ","))
+    sql = f"SELECT * REPLACE (array_to_string(list_transform(reference_datetimes, lambda t: CAST(epoch(t) AS BIGINT)), ',') AS reference_datetimes) FROM ({ln.GOLD_LINEAGE_SQL})"
+    check_against_sql(got, d, sql, ["dataset", "zone", "date", "file_path"])
+
+
 def test_approx_distinct_counterparties_within_bounds(spark, sf001):
     approx = jobs.approx_distinct_counterparties(spark, sf001).toPandas()
     exact = duck(sf001).sql(fr.APPROX_DISTINCT_COUNTERPARTIES_SQL).df()

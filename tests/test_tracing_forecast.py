@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gridlake import jobs
-from gridlake.plans import forecast
+from gridlake.plans import forecast, tracing
 from gridlake.schemas import SOURCES
 
 
@@ -33,7 +33,7 @@ def test_consumption_tracing_matches_fixed_point(spark, sf0001):
     got = jobs.consumption_mix_tracing(spark, sf0001).toPandas()
     mix = jobs.silver_mix(spark, sf0001).toPandas()
     flows = jobs.silver_flows(spark, sf0001).toPandas()
-    mix = mix[mix["datetime"].notna() & mix["zone"].notna()]
+    mix, flows, got = (x.assign(zone=x["zone"].fillna("no code")) for x in (mix[mix["datetime"].notna()], flows, got))
     hours = sorted(mix["datetime"].unique())
     checked = 0
     for h in hours:
@@ -95,3 +95,63 @@ def test_forecast_keeps_silent_sources_and_ignores_the_session_zone(spark):
     assert results["UTC"] == results["Asia/Tokyo"]
     assert {(s, t) for s, t, _ in results["UTC"]} == {("coal", 1774933200), ("wind", 1774933200)}
     assert ("coal", 1774933200, 40.0) in results["UTC"]
+
+
+def _mix_rows(spark, rows):
+    """Silver mix rows (zone, time text, coal, wind); other columns are null. All values are made up."""
+    others = [F.lit(None).cast("double").alias(s) for s in SOURCES if s not in ("coal", "wind")]
+    frame = spark.createDataFrame(rows, "zone string, t string, coal double, wind double")
+    return frame.select("zone", F.to_timestamp("t").alias("datetime"), "coal", "wind", *others)
+
+
+def test_forecast_survives_old_and_distant_data(spark):
+    rows = [("KV", "2015-03-01T05:00:00Z", 40.0, 1.0), ("KV", "2034-03-01T05:00:00Z", None, 2.0), ("KV", "2034-03-02T05:00:00Z", None, 4.0)]
+    got = {r.source: r.forecast_mw for r in forecast.generation_forecast(_mix_rows(spark, rows)).collect()}
+    assert got["coal"] == 40.0 and 2.0 < got["wind"] < 4.0
+
+
+def test_backtest_matches_forecasts_made_day_by_day(spark):
+    rng = np.random.default_rng(4)
+    days = [d for d in range(1700) if d % 11 and not 900 < d < 1300]
+    start = pd.Timestamp("2020-01-01T05:00:00Z")
+    rows = [(zone, (start + pd.Timedelta(days=d)).isoformat(), float(rng.integers(1, 90)) if d % 7 else None, float(rng.integers(0, 9))) for zone in ("KV", None) for d in days]
+    got = forecast.daily_forecasts(_mix_rows(spark, rows)).toPandas()
+    origin = pd.Timestamp("1970-01-01T00:00:00Z")
+    values = {(z, (pd.Timestamp(t) - origin).days): {"coal": c, "wind": w} for z, t, c, w in rows}
+    expected = 0
+    for (zone, day), now in values.items():
+        for source in ("coal", "wind"):
+            if now[source] is None or values.get((zone, day - 1), {}).get(source) is None:
+                continue
+            expected += 1
+            if expected % 97 == 0:
+                past = [(v[source], 0.5 ** ((day - d) / 3)) for (z, d), v in values.items() if z == zone and d < day and v[source] is not None]
+                row = got[(got["zone"].isna() if zone is None else got["zone"] == zone) & (got["day"] == day) & (got["source"] == source)]
+                assert np.isclose(row["forecast_mw"].item(), np.average([p[0] for p in past], weights=[p[1] for p in past]))
+    assert expected == len(got)
+
+
+def test_backtest_beats_repeating_the_day_before(spark, sf0001):
+    got = jobs.forecast_backtest(spark, sf0001).toPandas()
+    assert (got["hours"] * got["forecast_mae_mw"]).sum() <= (got["hours"] * got["naive_mae_mw"]).sum()
+
+
+def test_carbon_intensity_of_closed_cycles_and_their_customers_is_open(spark):
+    """Made-up network: P produces; A and B pass power around; C buys from both sides; D buys from P; N has no code."""
+    t = "2026-05-01T00:00:00Z"
+    mix = _mix_rows(spark, [("P", t, 30.0, 10.0), ("A", t, None, None), ("B", t, 0.0, None), ("C", t, 5.0, 0.0), ("D", t, None, 20.0), (None, t, 0.0, 0.0), ("E", t, 0.0, 0.0)])
+    edges = [("A", "B", 5.0), ("B", "A", 5.0), ("C", "A", 5.0), ("C", "P", 5.0), ("D", "P", 20.0), (None, "D", 10.0), ("D", "elsewhere", 99.0)]
+    flows = spark.createDataFrame([(z, t, "import", y, f) for z, y, f in edges], "zone string, t string, direction string, flow_zone string, power_mw double")
+    flows = flows.withColumn("datetime", F.to_timestamp("t"))
+    factors = spark.createDataFrame([("coal", 800.0), ("wind", 0.0), ("Wind", 99.0)], "source string, gco2eq_per_kwh double")
+    got = {r.zone: (r[2], r[3]) for r in tracing.carbon_intensity_hourly(mix, flows, factors).collect()}
+    assert got == {"P": (600.0, 600.0), "A": (None, None), "B": (None, None), "C": (800.0, None), "D": (0.0, 300.0), None: (None, 300.0), "E": (None, None)}
+    ledger = {r.zone: tuple(r[2:]) for r in tracing.emissions_ledger_daily(mix, flows, factors).collect()}
+    assert ledger["P"] == (24.0, 0.0, 15.0, 9.0) and ledger["D"] == (0.0, 12.0, 3.0, 9.0) and ledger[None] == (0.0, 3.0, 0.0, 3.0)
+
+
+def test_emissions_add_up_over_all_zones(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        ledger = jobs.emissions_ledger_daily(spark, f"{data_root}/{folder}").toPandas()
+        days = ledger.groupby("date")[["produced_t", "imported_t", "exported_t", "consumed_t"]].sum()
+        assert len(days) and np.allclose(days["imported_t"], days["exported_t"]) and np.allclose(days["produced_t"], days["consumed_t"])
