@@ -74,11 +74,3 @@ def date_partition_columns(ts: Column | str) -> list[Column]:
         F.month(d).cast("tinyint").alias("month"),
         F.dayofmonth(d).cast("tinyint").alias("day"),
     ]
-
-
-def iso_millis_z(ts: Column | str) -> Column:
-    """An instant as UTC text with milliseconds and Z, e.g. 2026-09-01T01:00:00.000Z."""
-    return F.concat(
-        F.date_format(F.to_utc_timestamp(_as_col(ts), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS"),
-        F.lit("Z"),
-    )

@@ -26,9 +26,11 @@ from gridlake.plans import (
     mix_reports,
     monitoring,
     pipeline,
+    recovery,
     revisions,
     silver,
     tracing,
+    typical_days,
 )
 from gridlake.schemas import DECLARED_FIELDS, SIGNAL_FLOWS, SIGNAL_MIX, SILVER_PARTITIONS
 from gridlake.session import run_folder
@@ -276,6 +278,11 @@ def gap_filled_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_series.gap_filled_mix(silver_mix(spark, data_dir))
 
 
+def representative_days(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """A few real days per zone that stand for all its days."""
+    return typical_days.representative_days(gap_filled_mix(spark, data_dir), k)
+
+
 def unexpected_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly generation beside what the zone reported at that hour on recent days."""
     return hourly_series.unexpected_generation(silver_mix(spark, data_dir))
@@ -329,14 +336,12 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily response counts by signal and outcome."""
-    log = tables.api_responses(spark, data_dir)
-    return responses.response_error_summary(log, responses.triage(log).report)
+    return responses.response_error_summary(responses.triage(tables.api_responses(spark, data_dir)))
 
 
 def fetch_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses, outcomes and landed hours per fetch run."""
-    log = tables.api_responses(spark, data_dir)
-    return responses.fetch_run_metrics(log, responses.triage(log))
+    return responses.fetch_run_metrics(responses.triage(tables.api_responses(spark, data_dir)))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,6 +361,28 @@ def bronze_landing(spark: SparkSession, data_dir: str, data_root: str | None = N
     return bronze.read_landing_report(spark, root, pipeline.DEFAULT_RUN_TS, stamped)
 
 
+def ingestion_manifest(spark: SparkSession, data_dir: str, data_root: str | None = None) -> DataFrame:
+    """Size, checksum and API version of every accepted response, stored with the landed documents."""
+    root = data_root or run_folder(spark, "manifest")
+    bronze.land_manifest(responses.triage(tables.api_responses(spark, data_dir)), root)
+    return bronze.read_manifest(spark, root)
+
+
+def rejected_response_archive(spark: SparkSession, data_dir: str, data_root: str | None = None) -> DataFrame:
+    """Every rejected response with its reason and its body as received, archived once."""
+    root = data_root or run_folder(spark, "rejected")
+    bronze.archive_rejected(responses.triage(tables.api_responses(spark, data_dir)), root)
+    return bronze.read_rejected(spark, root)
+
+
+def failed_fetch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every failed fetch, which of its hours are still missing."""
+    triaged = responses.triage(tables.api_responses(spark, data_dir))
+    fetched = bronze.stamped_documents(triaged, pipeline.DEFAULT_RUN_TS)
+    docs = {s: d.unionByName(bronze.parsed_documents(fetched, s)) for s, d in _docs_by_signal(spark, data_dir).items()}
+    return recovery.failed_fetch_recovery(triaged, docs)
+
+
 def _docs_by_signal(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {SIGNAL_MIX: tables.mix_docs(spark, data_dir), SIGNAL_FLOWS: tables.flow_docs(spark, data_dir)}
 
@@ -446,6 +473,22 @@ def table_format_append(spark: SparkSession, data_dir: str, out_root: str | None
     return report.withColumn("dataset", F.regexp_replace("dataset", f"_{suffix}$", ""))
 
 
+RUN_DATES = (dt.date(2026, 3, 1), dt.date(2026, 5, 1), dt.date(2026, 7, 2))
+
+
+def grid_append_runs(spark: SparkSession, data_dir: str, run_dates=RUN_DATES, table_root: str | None = None) -> DataFrame:
+    """Successive runs, each over the files stored before its date, that add their full results to the same tables."""
+    root = table_root or run_folder(spark, "append-runs")
+    names = ZoneNames(zone_dimension(spark, data_dir))
+    rows, stored = [], {}
+    for run_date in sorted(run_dates):
+        docs = {s: maintenance.folder_before(d, run_date) for s, d in _docs_by_signal(spark, data_dir).items()}
+        for dataset, added in pipeline.append_run(spark, docs, names, run_date, root).items():
+            stored[dataset] = stored.get(dataset, 0) + added
+            rows.append((run_date, dataset, added, stored[dataset]))
+    return spark.createDataFrame(rows, "run_date date, dataset string, rows_appended bigint, rows_stored bigint")
+
+
 # Tracing and forecasting --------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.time import MICROS_PER_HOUR, utc_date
 from gridlake.plans.silver import MIX_HOUR_RECORDS_SQL, SILVER_FLOWS_SQL, SILVER_MIX_SQL
+from gridlake.session import checkpoint_root
 
 
 def _hours_between(later, earlier):
@@ -17,8 +18,8 @@ def data_freshness(mix: DataFrame, flows: DataFrame) -> DataFrame:
     """Per zone: its latest final hour of mix and of flows, its latest ingestion,
     and how many hours that ingestion lags the newest ingestion of any zone.
 
-    The newest ingestion is one number, computed by a global aggregate
-    (partial per task) and read back as a literal.
+    Both tables are read once: one short row a zone is kept, and the newest
+    ingestion of all is taken from these.
     """
     m = mix.where(F.col("datetime").isNotNull()).groupBy("zone").agg(
         F.max("datetime").alias("last_mix_datetime"), F.max("ingestion_timestamp").alias("mix_ingestion")
@@ -30,6 +31,8 @@ def data_freshness(mix: DataFrame, flows: DataFrame) -> DataFrame:
     zone = F.coalesce(F.col("m.zone"), F.col("f.zone"))
     last_ingestion = F.greatest("mix_ingestion", "flow_ingestion")
     per_zone = both.select(zone.alias("zone"), "last_mix_datetime", "last_flow_datetime", last_ingestion.alias("last_ingestion"))
+    checkpoint_root(mix.sparkSession)
+    per_zone = per_zone.checkpoint()
     newest = per_zone.agg(F.max("last_ingestion")).first()[0]
     return per_zone.withColumn("lag_hours", _hours_between(F.lit(newest).cast("timestamp"), F.col("last_ingestion")))
 

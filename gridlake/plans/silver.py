@@ -273,12 +273,3 @@ _AS_OF_FILTER = (
 )
 AS_OF_SILVER_MIX_SQL = silver_mix_sql(_AS_OF_FILTER)
 AS_OF_SILVER_FLOWS_SQL = silver_flows_sql(_AS_OF_FILTER)
-
-
-def sorted_by_key(df: DataFrame, key) -> DataFrame:
-    """A Silver table in business-key order (``export`` before ``import``).
-
-    A global sort is a range shuffle, so it is only for callers that need
-    ordered output; writers sort within partitions instead.
-    """
-    return df.orderBy(*key)

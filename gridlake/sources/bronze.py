@@ -10,19 +10,24 @@ inside the day folder.  Each carries its own ``file_path``, built from stamp,
 zone and response id, so documents that share a file still have an order of
 their own and a rerun knows what is stored already.  The scan reads any mix
 of one-document ``.json`` files and JSON-lines part files.
+
+Compaction moves a store to a new root, where what was packed lies under
+``packed/<signal>/`` and new documents land under ``bronze/`` as before.
+:func:`active_root` names the root in use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.plans.silver import METADATA_SUFFIX
 from gridlake.schemas import DOCUMENT_ROW_BY_SIGNAL, MIX_DOCUMENT, FLOW_DOCUMENT, SIGNAL_FLOWS, SIGNAL_MIX
 from gridlake.session import path_exists
+from gridlake.sources import responses, sinks
 from gridlake.sources.responses import Triage
 
 DOCUMENT_BY_SIGNAL = {SIGNAL_MIX: MIX_DOCUMENT, SIGNAL_FLOWS: FLOW_DOCUMENT}
@@ -47,32 +52,21 @@ def run_stamp(run_ts: dt.datetime) -> dict[str, str]:
 def stamped_documents(triaged: Triage, run_ts: dt.datetime) -> DataFrame:
     """Accepted responses as Bronze documents with their ingestion metadata.
 
-    Each document keeps every field of the body, values and nulls
-    unchanged, and gains top-level ``ingestion_timestamp``, ``source_url`` and
-    ``file_path`` (replacing any it had).  One timestamp serves the whole
-    run; later responses of a zone have later paths.
+    Each document keeps the body's text and gains top-level
+    ``ingestion_timestamp``, ``source_url`` and ``file_path`` at its end, where
+    they count even if the body has fields of these names.  One timestamp serves
+    the whole run; later responses of a zone have later paths.
     """
     stamp = run_stamp(run_ts)
-    doc = F.col("doc")
-    body = F.try_variant_get(doc, "$", "map<string,variant>")
-    kept = F.map_filter(body, lambda k, v: ~k.isin("ingestion_timestamp", "source_url", "file_path"))
-    zone = F.coalesce(F.try_variant_get(doc, "$.zone", "string"), F.col("zone"))
+    zone = F.coalesce("body_zone", "zone")
     day = f"/year={stamp['year']}/month={stamp['month']}/day={stamp['day']}/ingestion_id={stamp['ingestion_id']}/zone="
     number = F.lpad(F.col("response_id").cast("string"), 20, "0")
     file_path = F.concat(F.lit("bronze/"), "signal", F.lit(day), F.coalesce(zone, F.lit("")), F.lit("/"), number)
-    added = F.try_variant_get(
-        F.parse_json(
-            F.to_json(
-                F.struct(
-                    F.lit(stamp["ingestion_timestamp"]).alias("ingestion_timestamp"),
-                    F.col("source_url").alias("source_url"),
-                    file_path.alias("file_path"),
-                )
-            )
-        ),
-        "$",
-        "map<string,variant>",
-    )
+    fields = F.struct(F.lit(stamp["ingestion_timestamp"]).alias("ingestion_timestamp"), F.col("source_url").alias("source_url"), file_path.alias("file_path"))
+    # A document takes one line; inside JSON strings there are no line breaks.
+    line = F.regexp_replace("text", r"[\r\n]+", " ")
+    opened = F.substring(line, F.lit(1), F.char_length(line) - 1)
+    added = F.to_json(fields, {"ignoreNullFields": "false"})
     return triaged.accepted.select(
         "response_id",
         "signal",
@@ -83,12 +77,18 @@ def stamped_documents(triaged: Triage, run_ts: dt.datetime) -> DataFrame:
         F.lit(stamp["month"]).alias("month"),
         F.lit(stamp["day"]).alias("day"),
         F.lit(stamp["ingestion_id"]).alias("ingestion_id"),
-        F.array_size(F.try_variant_get(doc, "$.history", "array<variant>")).cast("int").alias("n_records"),
-        F.to_json(F.map_concat(kept, added)).alias("document"),
+        F.size("history").alias("n_records"),
+        F.concat(opened, F.lit(","), F.substring(added, F.lit(2), F.char_length(added))).alias("document"),
         file_path.alias("file_path"),
     )
 
 
+def parsed_documents(stamped: DataFrame, signal: str) -> DataFrame:
+    """Stamped documents of one signal as the scan would read them back."""
+    schema = DOCUMENT_ROW_BY_SIGNAL[signal]
+    return stamped.where(F.col("signal") == signal).select(F.from_json("document", schema).alias("doc")).select("doc.*")
+
+
 LANDING_REPORT = [
     "response_id",
     "signal",
@@ -107,41 +107,61 @@ def signal_folder(data_root: str, signal: str) -> str:
     return f"{data_root.rstrip('/')}/bronze/{signal}"
 
 
+def packed_folder(data_root: str, signal: str) -> str:
+    return f"{data_root.rstrip('/')}/packed/{signal}"
+
+
 def _landed_paths(spark: SparkSession, data_root: str, signal: str, run_ts: dt.datetime) -> DataFrame:
     """Paths of the documents that landed on a run's day, whichever file holds them."""
     stamp = run_stamp(run_ts)
-    folder = f"{signal_folder(data_root, signal)}/year={stamp['year']}/month={stamp['month']}/day={stamp['day']}"
-    if not path_exists(spark, folder):
+    day = f"year={stamp['year']}/month={stamp['month']}/day={stamp['day']}"
+    folders = [f"{f(data_root, signal)}/{day}" for f in (signal_folder, packed_folder)]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], "file_path string")
-    stored = spark.read.schema("file_path string").option("recursiveFileLookup", "true").json(folder)
+    stored = spark.read.schema("file_path string").option("recursiveFileLookup", "true").json(folders)
     return stored.where(F.col("file_path").isNotNull())
 
 
-def land(stamped: DataFrame, data_root: str, run_ts: dt.datetime, signals=(SIGNAL_MIX, SIGNAL_FLOWS)) -> None:
+def land(stamped: DataFrame, data_root: str, run_ts: dt.datetime, signals=(SIGNAL_MIX, SIGNAL_FLOWS)) -> dict[str, int]:
     """Append stamped documents under their signal's ingestion-date folder.
 
     Nothing stored is replaced. Documents that are stored under the same stamp,
     zone and response id are skipped, so a rerun adds nothing.  A busy zone's
-    documents are spread over several files.
+    documents are spread over several files.  Returns the documents added by signal.
     """
     parts = ["year", "month", "day", "ingestion_id"]
+    added = {}
     for signal in signals:
         stored = _landed_paths(stamped.sparkSession, data_root, signal, run_ts)
         docs = stamped.where(F.col("signal") == signal).join(stored, "file_path", "left_anti").select("document", *parts)
-        docs.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).text(signal_folder(data_root, signal))
+        obs = Observation()
+        docs = docs.hint("rebalance", *parts).observe(obs, F.count(F.lit(1)).alias("rows"))
+        docs.write.mode("append").partitionBy(*parts).text(signal_folder(data_root, signal))
+        added[signal] = int(obs.get.get("rows", 0))
+    return added
 
 
-def land_rejected(rejected: DataFrame, data_root: str, run_ts: dt.datetime) -> None:
-    """Append rejected responses, body and reason included, under ``rejected/ingestion_id=<stamp>``.
+def archive_rejected(triaged: Triage, data_root: str) -> int:
+    """Keep rejected responses with their reason and untouched body (``raw``) under ``rejected/``.
 
-    Responses that are stored there already are skipped, so a rerun adds nothing.
+    A response is archived once, whichever runs see it.  Returns the responses added.
     """
-    spark = rejected.sparkSession
-    folder = f"{data_root.rstrip('/')}/rejected/ingestion_id={run_stamp(run_ts)['ingestion_id']}"
-    if path_exists(spark, folder):
-        stored = spark.read.schema("response_id long").json(folder).withColumnRenamed("response_id", "stored_id")
-        rejected = rejected.join(stored, F.col("response_id").eqNullSafe(F.col("stored_id")), "left_anti")
-    rejected.write.mode("append").json(folder)
+    rows = triaged.rejected.select("response_id", "run_id", "signal", "zone", "requested_at", "source_url", "status", "reason", F.col("body").alias("raw"))
+    return sinks.append_new(rows, f"{data_root.rstrip('/')}/rejected", ["response_id"])
+
+
+def read_rejected(spark: SparkSession, data_root: str) -> DataFrame:
+    return spark.read.parquet(f"{data_root.rstrip('/')}/rejected")
+
+
+def land_manifest(triaged: Triage, data_root: str) -> int:
+    """Keep size, checksum and API version of accepted responses under ``manifest/``, each once."""
+    return sinks.append_new(responses.ingestion_manifest(triaged), f"{data_root.rstrip('/')}/manifest", ["response_id"])
+
+
+def read_manifest(spark: SparkSession, data_root: str) -> DataFrame:
+    return spark.read.parquet(f"{data_root.rstrip('/')}/manifest")
 
 
 def relative_path(path: Column) -> Column:
@@ -168,10 +188,10 @@ def read_bronze(spark: SparkSession, data_root: str, signal: str) -> DataFrame:
     row_schema = DOCUMENT_ROW_BY_SIGNAL[signal]
     # Compacted files carry each document's original path in a file_path key.
     read_schema = T.StructType([T.StructField("file_path", T.StringType())] + schema.fields)
-    folder = signal_folder(data_root, signal)
-    if not path_exists(spark, folder):
+    folders = [f for f in (signal_folder(data_root, signal), packed_folder(data_root, signal)) if path_exists(spark, f)]
+    if not folders:
         return spark.createDataFrame([], row_schema)
-    raw = spark.read.schema(read_schema).option("recursiveFileLookup", "true").option("mode", "FAILFAST").json(folder)
+    raw = spark.read.schema(read_schema).option("recursiveFileLookup", "true").option("mode", "FAILFAST").json(folders)
     stored_path = relative_path(F.col("_metadata.file_path"))
     docs = raw.select(F.coalesce(F.col("file_path"), stored_path).alias("file_path"), *schema.fieldNames())
     return docs.where(~F.col("file_path").endswith(METADATA_SUFFIX))
@@ -183,24 +203,18 @@ def read_landing_report(spark: SparkSession, data_root: str, run_ts: dt.datetime
     return stamped.join(stored, "file_path", "left_semi").select(*LANDING_REPORT)
 
 
-def compact(spark: SparkSession, data_root: str, target_root: str, signal: str, max_records_per_file: int = 100_000) -> None:
-    """Pack a signal's Bronze files into few JSON-lines files under ``target_root``.
-
-    Each document's text is kept byte for byte; only a leading
-    ``file_path`` key with its original path is added, so scans of the
-    compacted copy order revisions exactly as before.  Folders keep their
-    ingestion dates; rows are rebalanced by folder, so adaptive execution
-    splits a large day over several tasks and every folder ends up in a
-    bounded number of files.  Nothing under ``data_root`` changes: the copy
-    becomes current with :func:`activate`.
-    """
+def _lines(spark: SparkSession, data_root: str, signal: str) -> DataFrame:
+    """Every document of a store as one line of text that names its path, with its day."""
+    folders = [f for f in (signal_folder(data_root, signal), packed_folder(data_root, signal)) if path_exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], "value string, year string, month string, day string, file_path string")
     lines = (
         spark.read.option("recursiveFileLookup", "true")
-        .text(signal_folder(data_root, signal))
+        .text(folders)
         .select(relative_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text"))
         .where(F.trim(F.col("text")) != "")
     )
-    own = F.get_json_object(F.col("text"), "$.file_path")
+    own = F.from_json("text", "file_path string")["file_path"]
     path = F.coalesce(own, F.col("path"))
     quoted = F.expr("substring(to_json(named_struct('p', file_path)), 6)")
     body = F.regexp_replace(F.col("text"), r"^\s*\{", "")
@@ -209,24 +223,72 @@ def compact(spark: SparkSession, data_root: str, target_root: str, signal: str,
     line = F.when(own.isNotNull(), F.col("text")).otherwise(
         F.concat(key, F.when(empty, F.lit("")).otherwise(F.lit(",")), body)
     )
-    dated = lines.withColumn("file_path", path).where(~F.col("file_path").endswith(METADATA_SUFFIX)).select(
+    return lines.withColumn("file_path", path).where(~F.col("file_path").endswith(METADATA_SUFFIX)).select(
         line.alias("value"),
         F.regexp_extract("file_path", _FOLDER_DATE, 1).alias("year"),
         F.regexp_extract("file_path", _FOLDER_DATE, 2).alias("month"),
         F.regexp_extract("file_path", _FOLDER_DATE, 3).alias("day"),
         "file_path",
     )
+
+
+def compact(spark: SparkSession, data_root: str, target_root: str, signal: str, max_records_per_file: int = 100_000) -> None:
+    """Pack a signal's Bronze files into few JSON-lines files under ``target_root``.
+
+    Each document's text is kept byte for byte; only a leading
+    ``file_path`` key with its original path is added, so scans of the
+    compacted copy order revisions exactly as before.  Folders keep their
+    ingestion dates; rows are rebalanced by folder, so adaptive execution
+    splits a large day over several tasks and every folder ends up in a
+    bounded number of files.  Documents that ``target_root`` has already are
+    skipped, so a second call brings over what landed during the first.
+    Nothing under ``data_root`` changes: the copy becomes current with
+    :func:`switch_over`.
+    """
+    lines = _lines(spark, data_root, signal).join(_lines(spark, target_root, signal).select("file_path"), "file_path", "left_anti")
     (
-        dated.hint("rebalance", "year", "month", "day")
+        lines.hint("rebalance", "year", "month", "day")
         .sortWithinPartitions("year", "month", "day", "file_path")
         .select("value", "year", "month", "day")
-        .write.mode("overwrite")
+        .write.mode("append")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year", "month", "day")
-        .text(signal_folder(target_root, signal))
+        .text(packed_folder(target_root, signal))
     )
 
 
+def switch_over(spark: SparkSession, data_root: str, target_root: str, signals=(SIGNAL_MIX, SIGNAL_FLOWS)) -> int:
+    """Make the compacted copy at ``target_root`` the store that runs, replays and streams of ``data_root`` use.
+
+    What landed since the copy is brought over before the switch, so that no
+    document is ever missing, and again after it, for landings that had begun
+    by then.  Returns the new version.
+    """
+    source = active_root(spark, data_root)
+    for signal in signals:
+        compact(spark, source, target_root, signal)
+    version = activate(spark, _pointer(data_root), target_root)
+    for signal in signals:
+        compact(spark, source, target_root, signal)
+    return version
+
+
+def _pointer(data_root: str) -> str:
+    return f"{data_root.rstrip('/')}/roots"
+
+
+def active_root(spark: SparkSession, data_root: str) -> str:
+    """The root that holds the Bronze store of ``data_root``: itself until a compaction switched over."""
+    return current_root(spark, _pointer(data_root)) or data_root
+
+
+def roots(spark: SparkSession, data_root: str) -> list[str]:
+    """All roots that the store has had, oldest first."""
+    pointer = _pointer(data_root)
+    versions = range(1, current_version(spark, pointer) + 1)
+    return [data_root, *(spark.read.text(f"{pointer}/v-{version:08d}").first()[0] for version in versions)]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.time import utc_date
@@ -12,6 +12,8 @@ from gridlake.schemas import DECLARED_FIELDS
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _WS = "[ \\t\\n\\r]"
+# A URL's first path segment, if it is a version such as v4.
+_VERSION = r"^[^:/?#]+://[^/?#]*/(v[0-9]+)(?:[/?#]|$)"
 
 
 def cleaned_body(body: Column) -> Column:
@@ -20,49 +22,42 @@ def cleaned_body(body: Column) -> Column:
     return F.regexp_replace(no_bom, f"^{_WS}+|{_WS}+$", "")
 
 
-def _as_one_value(text: Column) -> Column:
-    """Parse ``text`` as exactly one JSON value, else null.
+def json_object(body: Column) -> Column:
+    """The cleaned body when it is one complete JSON object, else null.
 
     Spark's parser stops after the first complete value, so the text is
-    parsed inside an array and inside an object: trailing content survives
+    read inside an array and inside an object: trailing content survives
     at most one of the two wrappers, and the array must hold one element.
+    JSON allows an object to repeat a key; readers then take the last value.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    one = F.array_size(F.try_variant_get(in_array, "$", "array<variant>")) == 1
-    return F.when(in_object.isNotNull() & one, F.try_variant_get(in_array, "$[0]", "variant"))
-
-
-def parsed_body(body: Column) -> Column:
-    """The body as a variant when it is one complete JSON object, else null."""
     text = cleaned_body(body)
-    return F.when(text.startswith("{"), _as_one_value(text))
-
-
-def _reason(status: Column, body: Column, parsed: Column) -> Column:
-    blank = body.isNull() | (F.regexp_replace(body, f"{_WS}", "") == "")
-    has_history = F.try_variant_get(parsed, "$.history", "array<variant>").isNotNull()
-    return (
-        F.when(status.isNull() | (status != 200), F.lit("status"))
-        .when(blank, F.lit("empty_body"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~has_history, F.lit("no_history"))
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(text.startswith("{") & alone & closed, text)
 
 
 @dataclass
 class Triage:
     """Triage of a response log.
 
-    ``report`` has one row per distinct response (response_id, signal,
-    zone, accepted, reason); ``accepted`` and ``rejected`` are the
-    responses themselves, split by outcome, with ``reason`` on the
-    rejected side and the parsed body (``doc``) on the accepted side.
+    ``classified`` has one row per distinct response, with ``accepted`` and
+    ``reason``; accepted ones also have their cleaned body (``text``), its
+    ``history`` as one text an hour, and the zone it names (``body_zone``).
     """
 
-    report: DataFrame
-    accepted: DataFrame
-    rejected: DataFrame
+    classified: DataFrame
+
+    @property
+    def report(self) -> DataFrame:
+        return self.classified.select("response_id", "signal", "zone", "accepted", "reason")
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.classified.where("accepted").drop("reason", "accepted")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.classified.where("NOT accepted").drop("text", "history", "body_zone", "accepted")
 
     def raise_on_rejections(self) -> None:
         """Strict mode: fail the run when any response was rejected."""
@@ -77,58 +72,72 @@ def triage(responses: DataFrame, strict: bool = False) -> Triage:
     Checks, first failure wins: ``status`` (not 200), ``empty_body`` (null
     or white space), ``not_json`` (not exactly one JSON object after
     dropping a byte-order mark and white space), ``no_history`` (no array
-    field ``history``).  Responses logged twice are identical and count
-    once.  JSON allows an object to repeat a key; the last value counts, and
-    the session is set to read variants that way.
+    field ``history``).  Responses logged twice are identical and count once.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    distinct = responses.dropDuplicates(["response_id"])
-    parsed = parsed_body(F.col("body"))
-    classified = distinct.withColumn("doc", parsed).withColumn(
-        "reason", _reason(F.col("status"), F.col("body"), F.col("doc"))
-    )
-    classified = classified.withColumn("accepted", F.col("reason").isNull())
-    report = classified.select("response_id", "signal", "zone", "accepted", "reason")
-    result = Triage(
-        report=report,
-        accepted=classified.where(F.col("accepted")).drop("reason", "accepted"),
-        rejected=classified.where(~F.col("accepted")).drop("doc", "accepted"),
+    body, status = F.col("body"), F.col("status")
+    parsed = responses.dropDuplicates(["response_id"]).withColumn("text", json_object(body))
+    parsed = parsed.withColumn("fields", F.from_json("text", "history array<string>, zone string"))
+    blank = body.isNull() | (F.regexp_replace(body, f"{_WS}", "") == "")
+    reason = (
+        F.when(status.isNull() | (status != 200), F.lit("status"))
+        .when(blank, F.lit("empty_body"))
+        .when(F.col("text").isNull(), F.lit("not_json"))
+        .when(F.col("fields.history").isNull(), F.lit("no_history"))
     )
+    columns = [F.col("fields.history").alias("history"), F.col("fields.zone").alias("body_zone"), reason.alias("reason")]
+    classified = parsed.select(*responses.columns, "text", *columns).withColumn("accepted", F.col("reason").isNull())
+    result = Triage(classified)
     if strict:
         result.raise_on_rejections()
     return result
 
 
-def response_error_summary(responses: DataFrame, report: DataFrame) -> DataFrame:
+def response_error_summary(triaged: Triage) -> DataFrame:
     """Daily counts of responses by signal and outcome ('accepted' or the reason)."""
-    once = responses.dropDuplicates(["response_id"]).select("response_id", "requested_at")
-    joined = report.join(once, "response_id")
-    outcome = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.col("reason"))
-    return (
-        joined.select(utc_date("requested_at").alias("date"), "signal", outcome.alias("outcome"))
-        .groupBy("date", "signal", "outcome")
-        .agg(F.count("*").alias("responses"))
-    )
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    rows = triaged.classified.select(utc_date("requested_at").alias("date"), "signal", outcome)
+    return rows.groupBy("date", "signal", "outcome").agg(F.count("*").alias("responses"))
 
 
-def fetch_run_metrics(responses: DataFrame, triaged: Triage) -> DataFrame:
+def fetch_run_metrics(triaged: Triage) -> DataFrame:
     """Per fetch run: responses, acceptances, rejections and hours landed."""
-    hours = triaged.accepted.select(
-        "response_id", F.array_size(F.try_variant_get(F.col("doc"), "$.history", "array<variant>")).alias("n")
-    )
-    once = responses.dropDuplicates(["response_id"]).select("response_id", "run_id", "zone", "requested_at")
-    rows = once.join(triaged.report.select("response_id", "accepted"), "response_id").join(hours, "response_id", "left")
-    return rows.groupBy("run_id").agg(
+    return triaged.classified.groupBy("run_id").agg(
         F.min("zone").alias("zone"),
         F.count("*").alias("responses"),
         F.count_if(F.col("accepted")).alias("accepted"),
         F.count_if(~F.col("accepted")).alias("rejected"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("hours_landed"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.size("history"))), F.lit(0)).cast("bigint").alias("hours_landed"),
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
 
 
+def ingestion_manifest(triaged: Triage) -> DataFrame:
+    """Size, checksum and API version of every accepted response, from its body exactly as received."""
+    body = F.col("body").cast("binary")
+    version = F.regexp_extract("source_url", _VERSION, 1)
+    return triaged.accepted.select(
+        "response_id",
+        "run_id",
+        "signal",
+        "requested_at",
+        "source_url",
+        F.when(version != "", version).alias("api_version"),
+        F.octet_length(body).cast("bigint").alias("body_bytes"),
+        F.sha2(body, 256).alias("sha256"),
+        F.size("history").alias("n_records"),
+    )
+
+
+def next_successes(triaged: Triage) -> DataFrame:
+    """Rejected responses with the time of the next accepted one for the same signal and zone."""
+    # Latest first, so that the frame grows row by row.
+    later = Window.partitionBy("signal", "zone").orderBy(-F.unix_micros("requested_at")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = triaged.classified.select("response_id", "signal", "zone", "requested_at", "reason", "accepted")
+    success = F.min(F.when(F.col("accepted"), F.col("requested_at"))).over(later)
+    return rows.withColumn("next_success_at", success).where(~F.col("accepted")).drop("accepted")
+
+
 def schema_drift_report(triaged: Triage, declared: dict[str, dict[str, tuple[str, ...]]]) -> DataFrame:
     """Keys of accepted bodies that the declared document schemas do not know.
 
@@ -137,19 +146,13 @@ def schema_drift_report(triaged: Triage, declared: dict[str, dict[str, tuple[str
     level, deduplicated there, and counted per (signal, level, field).
     Map keys of ``import`` and ``export`` are data and never inspected.
     """
-    doc = F.col("doc")
-    hours = F.coalesce(F.try_variant_get(doc, "$.history", "array<variant>"), F.array())
 
-    def keys_of(v: Column) -> Column:
-        return F.coalesce(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), F.array())
+    def keys_of(texts: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(texts, lambda t: F.coalesce(F.json_object_keys(t), F.array()))))
 
+    mixes = F.transform("history", lambda h: F.get_json_object(h, "$.mix"))
     levels = F.array(
-        F.struct(F.lit("document").alias("level"), keys_of(doc).alias("keys")),
-        F.struct(F.lit("hour").alias("level"), F.array_distinct(F.flatten(F.transform(hours, keys_of))).alias("keys")),
-        F.struct(
-            F.lit("mix").alias("level"),
-            F.array_distinct(F.flatten(F.transform(hours, lambda h: keys_of(F.try_variant_get(h, "$.mix", "variant"))))).alias("keys"),
-        ),
+        *(F.struct(F.lit(level).alias("level"), keys_of(texts).alias("keys")) for level, texts in (("document", F.array("text")), ("hour", F.col("history")), ("mix", mixes)))
     )
     per_level = triaged.accepted.select("response_id", "signal", F.inline(levels))
     fields = per_level.select("response_id", "signal", "level", F.explode("keys").alias("field"))
@@ -253,3 +256,19 @@ SELECT response_id, signal, coalesce(j ->> '$.zone', zone) AS zone, source_url,
        '2026-07-01T06:00:00.000Z' AS ingestion_timestamp, '2026' AS year, '07' AS month, '01' AS day,
        '20260701T060000000000Z' AS ingestion_id, CAST(json_array_length(j, '$.history') AS INTEGER) AS n_records
 FROM a"""
+
+
+INGESTION_MANIFEST_SQL = f"""
+WITH tr AS ({RESPONSE_TRIAGE_SQL}),
+r AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1)
+SELECT response_id, run_id, r.signal, requested_at AT TIME ZONE 'UTC' AS requested_at, source_url,
+       nullif(regexp_extract(source_url, '{_VERSION}', 1), '') AS api_version,
+       octet_length(encode(body)) AS body_bytes, sha256(body) AS sha256,
+       CAST(json_array_length(regexp_replace(regexp_replace(body, '^\\x{{FEFF}}', ''), '^{_WS_RE}+|{_WS_RE}+$', '', 'g'), '$.history') AS INTEGER) AS n_records
+FROM r JOIN tr USING (response_id) WHERE tr.accepted"""
+
+REJECTED_RESPONSE_ARCHIVE_SQL = f"""
+WITH tr AS ({RESPONSE_TRIAGE_SQL}),
+r AS (SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY response_id) = 1)
+SELECT response_id, run_id, r.signal, r.zone, requested_at AT TIME ZONE 'UTC' AS requested_at, source_url, status, tr.reason, body AS raw
+FROM r JOIN tr USING (response_id) WHERE NOT tr.accepted"""

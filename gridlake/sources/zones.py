@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.operators.conform import conform
+from gridlake.operators.dedup import keep_latest
 from gridlake.schemas import ZONE_DIMENSION
-from gridlake.sources.responses import parsed_body
+from gridlake.sources.responses import json_object
 
 
 def good_snapshots(payloads: DataFrame) -> DataFrame:
     """Fetches with status 200 whose body is one complete JSON object."""
-    parsed = payloads.where(F.col("status") == 200).select("payload_id", "fetched_at", "body", parsed_body(F.col("body")).alias("doc"))
-    return parsed.where(F.col("doc").isNotNull())
+    parsed = payloads.where(F.col("status") == 200).select("payload_id", "fetched_at", json_object(F.col("body")).alias("text"))
+    return parsed.where(F.col("text").isNotNull())
 
 
 def _zone_rows(snapshots: DataFrame) -> DataFrame:
-    """One row per (snapshot, zone) whose entry is an object; name verbatim."""
-    entries = F.try_variant_get("doc", "$", "map<string,variant>")
-    exploded = snapshots.select("payload_id", "fetched_at", F.explode(entries).alias("zone", "entry"))
-    return exploded.where(F.schema_of_variant("entry").startswith("OBJECT")).select(
-        "payload_id", "fetched_at", "zone", F.try_variant_get("entry", "$.zoneName", "string").alias("zoneName")
-    )
+    """One row per (snapshot, zone) whose entry is an object; name verbatim. The last entry of a repeated code counts."""
+    entries = snapshots.select("payload_id", "fetched_at", F.posexplode(F.from_json("text", "map<string,string>")).alias("position", "zone", "entry"))
+    last = keep_latest(entries, ["payload_id", "zone"], [F.col("position")])
+    objects = last.where(F.col("entry").startswith("{") & F.json_object_keys("entry").isNotNull())
+    return objects.select("payload_id", "fetched_at", "zone", F.from_json("entry", "zoneName string")["zoneName"].alias("zoneName"))
 
 
 def zone_dimension(payloads: DataFrame) -> DataFrame:
@@ -31,9 +31,8 @@ def zone_dimension(payloads: DataFrame) -> DataFrame:
     The snapshot is chosen with one global ``max_by`` (partial aggregation,
     one row per task), then only that body is taken apart.
     """
-    latest = good_snapshots(payloads).agg(F.max_by(F.struct("payload_id", "fetched_at", "body"), F.struct("fetched_at", "payload_id")).alias("last"))
-    rows = latest.select("last.*").withColumn("doc", parsed_body(F.col("body")))
-    return conform(_zone_rows(rows).select("zone", "zoneName"), ZONE_DIMENSION)
+    latest = good_snapshots(payloads).agg(F.max_by(F.struct("payload_id", "fetched_at", "text"), F.struct("fetched_at", "payload_id")).alias("last"))
+    return conform(_zone_rows(latest.where(F.col("last").isNotNull()).select("last.*")).select("zone", "zoneName"), ZONE_DIMENSION)
 
 
 def zone_name_history(payloads: DataFrame) -> DataFrame:

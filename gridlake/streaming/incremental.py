@@ -26,8 +26,9 @@ from gridlake.functions.time import parse_utc, utc_date
 from gridlake.operators.lookup import ZoneNames
 from gridlake.plans import gold, maintenance, silver
 from gridlake.schemas import FLOW_KEY, MIX_KEY, SIGNAL_FLOWS, SIGNAL_MIX, SILVER_FLOWS, SILVER_MIX
+from gridlake.session import path_exists
 from gridlake.sources import sinks
-from gridlake.sources.bronze import DOCUMENT_BY_SIGNAL, relative_path, signal_folder
+from gridlake.sources.bronze import DOCUMENT_BY_SIGNAL, relative_path, roots, signal_folder
 
 _SPEC = {
     SIGNAL_MIX: (silver.mix_hour_records, MIX_KEY, SILVER_MIX),
@@ -78,14 +79,32 @@ def start_silver_stream(
 
     With ``available_now`` the query consumes every file present at start,
     in batches of at most ``max_files_per_trigger`` files, and stops.
+
+    A compaction moves documents, but only files that landed are streamed, from
+    the root where they did.  Each root has a checkpoint of its own, and one that
+    was replaced is read to its end before the next is started.
     """
-    writer = (
-        bronze_stream(spark, data_root, signal, max_files_per_trigger)
-        .writeStream.foreachBatch(silver_merger(signal, table_path, after))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    *replaced, current = roots(spark, data_root)
+
+    def start(root: str, number: int, now: bool) -> StreamingQuery:
+        writer = (
+            bronze_stream(spark, root, signal, max_files_per_trigger)
+            .writeStream.foreachBatch(silver_merger(signal, table_path, after))
+            .option("checkpointLocation", f"{checkpoint}/{number}" if number else checkpoint)
+        )
+        return (writer.trigger(availableNow=True) if now else writer.trigger(processingTime="1 minute")).start()
+
+    for number, root in enumerate(replaced):
+        if path_exists(spark, signal_folder(root, signal)):
+            start(root, number, True).awaitTermination()
+    _mkdirs(spark, signal_folder(current, signal))
+    return start(current, len(replaced), available_now)
+
+
+def _mkdirs(spark: SparkSession, path: str) -> None:
+    """A stream needs its folder to be there, even before the first landing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def stored_silver(spark: SparkSession, table_path: str, signal: str) -> DataFrame:

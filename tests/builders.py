@@ -36,7 +36,7 @@ def path(signal, stamp_id, day="2026/09/01"):
     return f"bronze/{signal}/year={y}/month={m}/day={d}/{stamp_id}.json"
 
 
-def doc(file_path, zone, history, stamp=STAMP, granularity="hourly", unit="MW", url="https://example.test/api?zone=FR"):
+def doc(file_path, zone, history, stamp=STAMP, granularity="hourly", unit="MW", url="https://example.test/api?zone=KV"):
     return {
         "file_path": file_path,
         "zone": zone,
@@ -56,5 +56,5 @@ def flow_docs(spark, docs):
     return spark.createDataFrame(docs, FLOW_DOCUMENT_ROW)
 
 
-def dimension(spark, rows=(("FR", "France"), ("DE", "Germany"))):
+def dimension(spark, rows=(("KV", "Kavel"), ("TS", "Tessen"))):
     return spark.createDataFrame(list(rows), "zone string, zoneName string")

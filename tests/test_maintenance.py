@@ -1,11 +1,13 @@
-"""Point-in-time Silver and Gold date refresh against reference SQL."""
+"""Point-in-time Silver, Gold date refresh and appended runs against reference SQL."""
+
+import datetime as dt
 
 import pytest
 
 from gridlake import jobs
 from gridlake.plans import flow_reports as fr
 from gridlake.plans import maintenance, monitoring, silver
-from gridlake.sources import zones
+from gridlake.sources import tables, zones
 
 from oracle import check_against_sql
 
@@ -47,3 +49,15 @@ def test_table_append_appends_each_run(spark, sf0001, scratch):
     report = jobs.table_format_append(spark, sf0001, out_root=f"{scratch}/all").toPandas()
     assert set(report["dataset"]) == {"silver_mix", "silver_flows", "daily_imports", "daily_exports", "daily_relative_mix"}
     assert (report["rows"] > 0).all()
+
+
+def test_runs_append_their_full_results(spark, sf0001):
+    rows = jobs.grid_append_runs(spark, sf0001).collect()
+    by_run = {(str(r.run_date), r.dataset): r for r in rows}
+    assert len(by_run) == len(rows) == 15
+    early = maintenance.folder_before(tables.flow_docs(spark, sf0001), dt.date(2026, 5, 1))
+    assert by_run["2026-05-01", "silver_flows"].rows_appended == silver.silver_flows(early).count()
+    assert by_run["2026-07-02", "gold_relative_mix"].rows_appended == jobs.daily_relative_mix(spark, sf0001).count()
+    for dataset in {r.dataset for r in rows}:
+        own = [by_run[day, dataset] for day in ("2026-03-01", "2026-05-01", "2026-07-02")]
+        assert [r.rows_stored for r in own] == [sum(r.rows_appended for r in own[:i]) for i in (1, 2, 3)]

@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import os
 
-from builders import doc, flow_docs, flow_hour, path
+from builders import dimension, doc, flow_docs, flow_hour, mix_docs, path
 
-from gridlake.plans import documents, maintenance, silver
-from gridlake.schemas import FLOW_KEY, SILVER_FLOWS, SIGNAL_FLOWS
+from gridlake.operators.lookup import ZoneNames
+from gridlake.plans import documents, maintenance, pipeline, silver
+from gridlake.schemas import FLOW_KEY, SIGNAL_FLOWS, SIGNAL_MIX, SILVER_FLOWS
 from gridlake.sources import bronze, responses, zones
+from gridlake.streaming import incremental
 
 RUN = dt.datetime(2026, 9, 1, 1, tzinfo=dt.timezone.utc)
 RESPONSE = "response_id bigint, run_id bigint, signal string, zone string, requested_at timestamp, source_url string, status int, content_type string, body string"
@@ -43,6 +45,48 @@ def test_landed_files_compact_unchanged(spark, scratch):
     assert [r.same_content for r in documents.compaction_check(before, after).collect()] == [True, True]
 
 
+def test_a_compaction_among_landings_loses_and_doubles_nothing(spark, scratch):
+    """Documents land before, during and after; runs read all of them, and the stream takes each once."""
+    seen = []
+
+    def stream():
+        take = lambda batch: seen.extend(r.file_path for r in batch.select("file_path").collect())
+        incremental.start_silver_stream(spark, scratch, SIGNAL_FLOWS, f"{scratch}/silver", f"{scratch}/stream", after=take).awaitTermination()
+
+    for number in range(5):
+        if number == 3:
+            packed = f"{scratch}/packed-store"
+            bronze.compact(spark, scratch, packed, SIGNAL_FLOWS)
+        if number == 4:
+            bronze.switch_over(spark, scratch, packed, [SIGNAL_FLOWS])
+            assert bronze.active_root(spark, scratch) == packed
+        bronze.land(_stamped(spark, {number: _body(float(number), zone=f"Z{number}")}), bronze.active_root(spark, scratch), RUN)
+        if number in (1, 4):
+            stream()
+    # Landing something again after the compaction adds nothing.
+    assert bronze.land(_stamped(spark, {2: _body(2.0, zone="Z2")}), packed, RUN) == {"electricity_mix": 0, SIGNAL_FLOWS: 0}
+    docs = bronze.read_bronze(spark, packed, SIGNAL_FLOWS)
+    paths = sorted(r.file_path for r in docs.collect())
+    assert len(set(paths)) == 5 and sorted(seen) == paths
+    assert {tuple(r) for r in incremental.stored_silver(spark, f"{scratch}/silver", SIGNAL_FLOWS).collect()} == {tuple(r) for r in silver.silver_flows(docs).collect()}
+
+
+def test_appended_runs_stay_readable_and_repeats_replace_themselves(spark, scratch):
+    docs = [doc(path(SIGNAL_FLOWS, str(d), f"2026/09/0{d}"), "KV", [flow_hour("2026-09-01T00:00:00.000Z", imports={"TS": float(d)})]) for d in (1, 2)]
+    names = ZoneNames(dimension(spark))
+
+    def run(day):
+        some = flow_docs(spark, docs[: day - 1])
+        return pipeline.append_run(spark, {SIGNAL_FLOWS: some, SIGNAL_MIX: mix_docs(spark, [])}, names, dt.date(2026, 9, day), scratch)
+
+    rows = [run(day) for day in (2, 3, 3, 2)]
+    assert rows[0] == rows[1] == {"silver_mix": 0, "silver_flows": 1, "gold_imports": 1, "gold_exports": 0, "gold_relative_mix": 0}
+    stored = pipeline.read_run(spark, scratch, "silver_flows", SILVER_FLOWS)
+    assert sorted((str(r.run_date), r.power_mw) for r in stored.collect()) == [("2026-09-02", 1.0), ("2026-09-03", 2.0)]
+    assert [r.power_mw for r in pipeline.read_run(spark, scratch, "silver_flows", SILVER_FLOWS, dt.date(2026, 9, 2)).collect()] == [1.0]
+    assert not os.path.exists(f"{scratch}/silver_mix")
+
+
 def _batch(spark, name, hours):
     docs = flow_docs(spark, [doc(path(SIGNAL_FLOWS, name), "KV", [flow_hour(h, imports={"TS": p}) for h, p in hours.items()])])
     return maintenance.latest_with_recency(silver.flow_hour_entries(docs), FLOW_KEY)
@@ -107,9 +151,8 @@ def test_repeated_keys_are_json_and_rejections_are_kept_once(spark, scratch):
     triaged = responses.triage(spark.createDataFrame(rows, RESPONSE))
     assert [r.response_id for r in triaged.accepted.collect()] == [0]
     for _ in range(2):
-        bronze.land_rejected(triaged.rejected, scratch, RUN)
-    kept = spark.read.json(f"{scratch}/rejected").collect()
-    assert [(r.response_id, r.body, r.reason) for r in kept] == [(1, "<html>", "not_json")]
+        bronze.archive_rejected(triaged, scratch)
+    assert [(r.response_id, r.raw, r.reason) for r in bronze.read_rejected(spark, scratch).collect()] == [(1, "<html>", "not_json")]
 
 
 def test_invalid_documents_are_quarantined_whole(spark, scratch):

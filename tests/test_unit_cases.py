@@ -1,286 +1,198 @@
-"""Unit cases on small hand-built inputs: the classic cases and edge cases."""
+"""Edge cases of flattening, deduplication, Gold tables, triage and landing on small invented inputs."""
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridlake.functions.time import date_partition_columns, parse_utc, utc_date
 from gridlake.plans import gold, silver
-from gridlake.schemas import SILVER_FLOWS, SILVER_MIX, SOURCES
+from gridlake.schemas import SIGNAL_FLOWS, SIGNAL_MIX, SILVER_FLOWS, SILVER_MIX, SOURCES
 from gridlake.sources import bronze, responses, zones
 
-from builders import STAMP, dimension, doc, flow_docs, flow_hour, mix_docs, mix_hour, path
+from builders import dimension, doc, flow_docs, flow_hour, mix_docs, mix_hour, path
 
-UTC = dt.timezone.utc
+MORNING, NOON, EVENING = "2027-02-28T05:00:00Z", "2027-02-28T11:00:00.000Z", "2027-02-28T23:00:00.250Z"
+RESPONSE = "response_id bigint, run_id bigint, signal string, zone string, requested_at timestamp, source_url string, status int, content_type string, body string"
+PAYLOAD = "payload_id bigint, fetched_at timestamp, source_url string, status int, body string"
 
 
-def naive(*a):
-    return dt.datetime(*a)
+def at(hour, minute=0, day=28):
+    return dt.datetime(2027, 2, day, hour, minute)
 
 
-def test_timestamps_and_date_parts(spark):
-    df = spark.createDataFrame(
-        [("2026-09-01T00:00:00.000Z",), ("2026-09-01T00:15:00.000Z",), ("2026-09-01T01:00:00.000Z",)], "s string"
-    )
-    out = df.select(parse_utc("s").alias("t")).select("t", *date_partition_columns(F.col("t")))
-    assert dict(out.dtypes) == {"t": "timestamp", "year": "int", "month": "tinyint", "day": "tinyint"}
-    rows = out.collect()
-    assert [r.t for r in rows] == [naive(2026, 9, 1, 0, 0), naive(2026, 9, 1, 0, 15), naive(2026, 9, 1, 1, 0)]
-    assert {(r.year, r.month, r.day) for r in rows} == {(2026, 9, 1)}
+def mix(spark, *docs):
+    """Silver mix of documents given as (file name, zone, hours) in order of arrival."""
+    return silver.silver_mix(mix_docs(spark, [doc(path(SIGNAL_MIX, name, "2027/03/01"), zone, hours) for name, zone, hours in docs]))
 
 
-def test_offsets_fractions_and_missing_offset_are_utc(spark):
-    df = spark.createDataFrame(
-        [("2026-09-01T02:00:00Z",), ("2026-09-01T04:00:00.000+02:00",), ("2026-09-01T02:00:00",), ("2026-09-01T02:00:00.5Z",)],
-        "s string",
-    )
-    got = [r.u for r in df.select(F.unix_micros(parse_utc("s")).alias("u")).collect()]
-    base = int(dt.datetime(2026, 9, 1, 2, tzinfo=UTC).timestamp() * 1_000_000)
-    assert got == [base, base, base, base + 500_000]
+def flows(spark, *docs):
+    return silver.silver_flows(flow_docs(spark, [doc(path(SIGNAL_FLOWS, name, "2027/03/01"), zone, hours) for name, zone, hours in docs]))
 
 
-def test_utc_day_in_a_tokyo_session(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+@pytest.mark.parametrize("text, micros", [("2028-02-29T00:30:00+05:30", 0), ("2028-02-28T19:00:00", 0), ("2028-02-28T19:00:00.25Z", 250_000), ("2028-02-28T14:00:00.000-05:00", 0)])
+@pytest.mark.parametrize("session", ["UTC", "Pacific/Auckland"])
+def test_times_are_instants_whatever_the_session_zone(spark, text, micros, session):
+    spark.conf.set("spark.sql.session.timeZone", session)
     try:
-        df = spark.createDataFrame([("2026-09-01T23:00:00.000Z",)], "s string")
-        row = df.select(utc_date(parse_utc("s")).alias("d"), *date_partition_columns(parse_utc("s"))).first()
-        assert row.d == dt.date(2026, 9, 1) and row.day == 1
+        row = spark.range(1).select(parse_utc(F.lit(text)).alias("t")).select(F.unix_micros("t").alias("u"), utc_date("t").alias("d"), *date_partition_columns("t")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.u == int(dt.datetime(2028, 2, 28, 19, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + micros
+    assert (row.d, row.year, row.month, row.day) == (dt.date(2028, 2, 28), 2028, 2, 28)
 
 
-def test_junk_timestamp_raises(spark):
-    df = spark.createDataFrame([("yesterday",)], "s string")
+def test_text_that_is_no_time_fails(spark):
     with pytest.raises(Exception):
-        df.select(parse_utc("s")).collect()
-
-
-def test_mix_flattening_gives_27_typed_columns(spark):
-    hour = mix_hour(
-        "2026-09-01T00:00:00.000Z",
-        inner_flags=(False, "default", "total"),
-        nuclear=61.25, wind=18.5, solar=3.0, hc=4.5, hd=0.75, bc=1.25, bd=2.0, imports=23.0, exports=9.5,
-    )
-    out = silver.silver_mix(mix_docs(spark, [doc(path("electricity_mix", "a"), "FR", [hour])]))
-    assert out.schema == SILVER_MIX
-    row = out.first().asDict()
-    assert (row["isEstimated"], row["estimationMethod"], row["breakdownType"]) == (False, "default", "total")
-    assert (row["nuclear"], row["wind"], row["solar"]) == (61.25, 18.5, 3.0)
-    assert [row[s] for s in SOURCES if s not in ("nuclear", "wind", "solar")] == [None] * 7
-    assert (row["hydro_storage_charge"], row["hydro_storage_discharge"]) == (4.5, 0.75)
-    assert (row["battery_storage_charge"], row["battery_storage_discharge"]) == (1.25, 2.0)
-    assert (row["flows_imports"], row["flows_exports"]) == (23.0, 9.5)
-    assert row["ingestion_timestamp"] == naive(2026, 9, 1, 1) and row["updatedAt"] == naive(2026, 9, 1, 0, 15)
-
-
-def test_hour_level_flags_win_and_absent_structs_give_nulls(spark):
-    hour = mix_hour("2026-09-01T00:00:00.000Z", flags=(True, "ESTIMATED", None), inner_flags=(False, "x", "total"), storage=False, nuclear=1.0)
-    row = silver.silver_mix(mix_docs(spark, [doc(path("electricity_mix", "a"), "FR", [hour])])).first()
-    assert (row.isEstimated, row.estimationMethod, row.breakdownType) == (True, "ESTIMATED", "total")
-    assert row.hydro_storage_charge is None and row.flows_exports is None
-
-
-def test_flow_flattening_export_sorts_first(spark):
-    h = flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 10.0}, exports={"DE": 3.0})
-    out = silver.silver_flows(flow_docs(spark, [doc(path("electricity_flows", "a"), "FR", [h])]))
-    assert out.schema == SILVER_FLOWS
-    rows = [(r.direction, r.flow_zone, r.power_mw) for r in out.orderBy("zone", "datetime", "direction", "flow_zone").collect()]
-    assert rows == [("export", "DE", 3.0), ("import", "DE", 10.0)]
-
-
-def _gold_flows(spark):
-    hours = [
-        flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 64.0}, exports={"DE": 17.5}),
-        flow_hour("2026-09-01T01:00:00.000Z", imports={"DE": 39.0}),
-    ]
-    return silver.silver_flows(flow_docs(spark, [doc(path("electricity_flows", "a"), "FR", hours)]))
-
-
-def test_daily_imports_are_gross_with_both_names(spark):
-    out = gold.daily_flows(_gold_flows(spark), dimension(spark), "import").collect()
-    assert [tuple(r) for r in out] == [("FR", dt.date(2026, 9, 1), "DE", 103.0, naive(2026, 9, 1, 1), "Germany", "France")]
-
-
-def test_daily_exports_are_not_netted(spark):
-    out = gold.daily_flows(_gold_flows(spark), dimension(spark), "export")
-    assert out.columns == ["zone", "date", "destination_zone", "exports_mwh", "ingestion_timestamp", "destination_zone_name", "zone_name"]
-    assert [tuple(r) for r in out.collect()] == [("FR", dt.date(2026, 9, 1), "DE", 17.5, naive(2026, 9, 1, 1), "Germany", "France")]
-
-
-def test_bad_direction_raises(spark):
-    with pytest.raises(ValueError):
-        gold.daily_flows(_gold_flows(spark), dimension(spark), "both")
-
-
-def test_later_file_wins_even_with_older_update_stamp(spark):
-    early = doc(path("electricity_mix", "20260901T010000000000Z"), "FR",
-                [mix_hour("2026-09-01T00:00:00.000Z", updated="2026-09-01T00:50:00.000Z", nuclear=1.0)])
-    late = doc(path("electricity_mix", "20260901T020000000000Z"), "FR",
-               [mix_hour("2026-09-01T00:00:00.000Z", updated="2026-09-01T00:10:00.000Z", nuclear=2.0)],
-               stamp="2026-09-01T02:00:00.000Z")
-    rows = silver.silver_mix(mix_docs(spark, [late, early])).collect()
-    assert len(rows) == 1 and rows[0].nuclear == 2.0
-
-
-def test_later_element_of_one_history_wins(spark):
-    d = doc(path("electricity_mix", "a"), "FR",
-            [mix_hour("2026-09-01T00:00:00.000Z", nuclear=1.0), mix_hour("2026-09-01T00:00:00.000Z", nuclear=3.0)])
-    assert [r.nuclear for r in silver.silver_mix(mix_docs(spark, [d])).collect()] == [3.0]
+        spark.range(1).select(parse_utc(F.lit("noon-ish"))).collect()
 
 
-def test_revisions_keep_old_flows_but_replace_mix_rows(spark):
-    f_old = doc(path("electricity_flows", "1"), "FR", [flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 1.0, "BE": 2.0})])
-    f_new = doc(path("electricity_flows", "2"), "FR", [flow_hour("2026-09-01T00:00:00.000Z", imports={"DE": 5.0, "BE": None})])
-    got = {r.flow_zone: r.power_mw for r in silver.silver_flows(flow_docs(spark, [f_old, f_new])).collect()}
-    assert got == {"DE": 5.0, "BE": 2.0}
-    m_old = doc(path("electricity_mix", "1"), "FR", [mix_hour("2026-09-01T00:00:00.000Z", nuclear=1.0, wind=2.0)])
-    m_new = doc(path("electricity_mix", "2"), "FR", [mix_hour("2026-09-01T00:00:00.000Z", nuclear=4.0)])
-    row = silver.silver_mix(mix_docs(spark, [m_old, m_new])).first()
-    assert (row.nuclear, row.wind) == (4.0, None)
+def test_mix_columns_keep_their_types_and_places(spark):
+    given = {s: float(i) for i, s in enumerate(SOURCES) if s not in ("gas", "unknown")}
+    hour = mix_hour(EVENING, flags=(None, "MODEL_B", None), inner_flags=(True, "ignored", "partial"), **given, hd=7.0, bc=6.0, exports=5.0)
+    table = mix(spark, ("m1", "OD-N", [hour]))
+    assert table.schema == SILVER_MIX
+    row = table.first()
+    assert {s: row[s] for s in SOURCES} == {**given, "gas": None, "unknown": None}
+    assert (row.hydro_storage_charge, row.hydro_storage_discharge, row.battery_storage_charge, row.battery_storage_discharge) == (None, 7.0, 6.0, None)
+    assert (row.flows_imports, row.flows_exports, row.isEstimated, row.estimationMethod, row.breakdownType) == (None, 5.0, True, "MODEL_B", "partial")
 
 
-def test_empty_history(spark):
-    m = silver.silver_mix(mix_docs(spark, [doc(path("electricity_mix", "a"), "FR", [])])).collect()
-    assert len(m) == 1 and m[0].datetime is None and m[0].nuclear is None and m[0].zone == "FR"
-    f = silver.silver_flows(flow_docs(spark, [doc(path("electricity_flows", "a"), "FR", [])]))
-    assert f.count() == 0
+def test_hours_without_storage_structs_have_nulls(spark):
+    row = mix(spark, ("m1", "TS", [mix_hour(NOON, storage=False, oil=2.0)])).first()
+    assert row.oil == 2.0 and all(row[c] is None for c in SILVER_MIX.fieldNames() if "storage" in c or c.startswith("flows_"))
 
 
-def test_null_export_map_keeps_imports_and_codes_stay_whole(spark):
-    h = flow_hour("2026-09-01T00:00:00.000Z", imports={"A_B": 4.0, "IT-NO": 1.0}, exports=None)
-    flows = silver.silver_flows(flow_docs(spark, [doc(path("electricity_flows", "a"), "FR", [h])]))
-    out = gold.daily_flows(flows, dimension(spark), "import").collect()
-    assert {(r.source_zone, r.source_zone_name) for r in out} == {("A_B", None), ("IT-NO", None)}
+def test_arrival_decides_between_revisions(spark):
+    first = ("m1", "KV", [mix_hour(MORNING, updated="2027-03-05T00:00:00Z", hydro=11.0, gas=4.0), mix_hour(NOON, hydro=12.0), mix_hour(NOON, hydro=13.0)])
+    second = ("m2", "KV", [mix_hour(MORNING, updated="2027-02-28T06:00:00Z", hydro=21.0)])
+    other = ("m3", "TS", [mix_hour(MORNING, hydro=99.0)])
+    got = {(r.zone, r.datetime.hour): (r.hydro, r.gas) for r in mix(spark, second, other, first).collect()}
+    assert got == {("KV", 5): (21.0, None), ("KV", 11): (13.0, None), ("TS", 5): (99.0, None)}
 
 
-def test_metadata_files_are_skipped(spark):
-    d = doc(path("electricity_mix", "a").replace(".json", ".metadata.json"), None, None)
-    assert silver.silver_mix(mix_docs(spark, [d])).count() == 0
-
-
-def _mix_day(spark, hours):
-    return silver.silver_mix(mix_docs(spark, [doc(path("electricity_mix", "a"), "FR", hours)]))
-
-
-def test_shares_null_sources_zero_totals_and_ties(spark):
-    out = gold.daily_relative_mix(
-        _mix_day(spark, [mix_hour("2026-09-01T00:00:00.000Z", nuclear=1.0, wind=3.0)]), dimension(spark)
-    ).first()
-    assert (out.nuclear_pct, out.wind_pct, out.geothermal_pct) == (25.0, 75.0, 0.0)
-    zero = gold.daily_relative_mix(_mix_day(spark, [mix_hour("2026-09-01T00:00:00.000Z", nuclear=0.0)]), dimension(spark)).first()
-    assert all(zero[f"{s}_pct"] is None for s in SOURCES)
-    tie = gold.daily_relative_mix(
-        _mix_day(spark, [mix_hour("2026-09-01T00:00:00.000Z", nuclear=0.125, wind=99.875)]), dimension(spark)
-    ).first()
-    assert tie.nuclear_pct == 0.12
-
-
-def test_two_ingestions_of_one_day(spark):
-    d1 = doc(path("electricity_mix", "1"), "FR", [mix_hour("2026-09-01T00:00:00.000Z", nuclear=1.0)])
-    d2 = doc(path("electricity_mix", "2"), "FR", [mix_hour("2026-09-01T01:00:00.000Z", nuclear=1.0)], stamp="2026-09-01T02:00:00.000Z")
-    mix = silver.silver_mix(mix_docs(spark, [d1, d2]))
-    assert gold.daily_relative_mix(mix, dimension(spark)).count() == 2
-    by_day = gold.daily_relative_mix(mix, dimension(spark), by_ingestion=False).collect()
-    assert len(by_day) == 1 and by_day[0].ingestion_timestamp == naive(2026, 9, 1, 2)
+def test_flows_keep_what_newer_documents_leave_out(spark):
+    table = flows(
+        spark,
+        ("f1", "KV", [flow_hour(NOON, imports={"MR-SE": 8.0, "OPF_E": 6.0}, exports={"MR-SE": 0.0})]),
+        ("f2", "KV", [flow_hour(NOON, imports={"MR-SE": 9.0, "OPF_E": None}), flow_hour(EVENING, imports=None, exports={})]),
+    )
+    assert table.schema == SILVER_FLOWS
+    assert sorted((r.direction, r.flow_zone, r.power_mw) for r in table.collect()) == [("export", "MR-SE", 0.0), ("import", "MR-SE", 9.0), ("import", "OPF_E", 6.0)]
 
 
-def test_empty_inputs_give_typed_frames(spark):
-    mix = silver.silver_mix(mix_docs(spark, []))
-    assert mix.schema == SILVER_MIX and mix.count() == 0
-    flows = silver.silver_flows(flow_docs(spark, []))
-    assert gold.daily_flows(flows, dimension(spark), "import").count() == 0
+def test_empty_histories_side_files_and_no_documents(spark):
+    rows = mix(spark, ("m1", "KV", []), ("m2.metadata", None, None)).collect()
+    assert [(r.zone, r.datetime, r.hydro) for r in rows] == [("KV", None, None)]
+    assert flows(spark, ("f1", "KV", [])).count() == 0
+    assert mix(spark).schema == SILVER_MIX and mix(spark).count() == 0
+    assert gold.daily_flows(flows(spark), dimension(spark), "export").count() == 0
 
 
-def _responses(spark, rows):
-    return spark.createDataFrame(
-        rows,
-        "response_id bigint, run_id bigint, signal string, zone string, requested_at timestamp, source_url string, status int, content_type string, body string",
+def test_daily_flows_are_gross_and_named_where_known(spark):
+    table = flows(
+        spark,
+        ("f1", "KV", [flow_hour(MORNING, imports={"TS": 1.5, "A_B": 4.0}, exports={"TS": 20.0}), flow_hour(NOON, imports={"TS": 2.5})]),
+        ("f2", "TS", [flow_hour(EVENING, imports={"KV": 30.0})]),
     )
-
-
-def test_response_triage_reasons(spark):
-    t = naive(2026, 9, 1, 1)
-    good = json.dumps({"zone": "FR", "history": [{"datetime": "2026-09-01T00:00:00.000Z", "import": {"DE": 10}}]})
-    # Made-up response bodies, including deliberately broken ones.
-    rows = [
-        (1, 1, "electricity_flows", "FR", t, "u", 500, "text/html", "<html>oops</html>"),
-        (2, 1, "electricity_flows", "FR", t, "u", 200, None, None),
-        (3, 1, "electricity_flows", "FR", t, "u", 200, None, "  \n "),
-        (4, 1, "electricity_flows", "FR", t, "u", 200, "text/html", "<html></html>"),
-        (5, 1, "electricity_flows", "FR", t, "u", 200, None, '{"zone": "FR"} trailing'),
-        (6, 1, "electricity_flows", "FR", t, "u", 200, None, '{"zone": "FR", "error": "no data"}'),
-        (7, 1, "electricity_flows", "FR", t, "u", 200, None, "﻿ " + good + "\n"),
-        (8, 1, "electricity_flows", "FR", t, "u", 200, None, '{"zone": "FR", "history": []}'),
-        (8, 1, "electricity_flows", "FR", t, "u", 200, None, '{"zone": "FR", "history": []}'),
-        (9, 1, "electricity_flows", "FR", t, "u", 200, None, '[{"history": []}]'),
-    ]
-    got = {r.response_id: (r.accepted, r.reason) for r in responses.triage(_responses(spark, rows)).report.collect()}
-    assert got == {
-        1: (False, "status"), 2: (False, "empty_body"), 3: (False, "empty_body"), 4: (False, "not_json"),
-        5: (False, "not_json"), 6: (False, "no_history"), 7: (True, None), 8: (True, None), 9: (False, "not_json"),
-    }
+    names = dimension(spark, [("KV", "Kavel"), ("TS", "Tessen")])
+    day = dt.date(2027, 2, 28)
+    imports = {tuple(r)[:4] + tuple(r)[5:] for r in gold.daily_flows(table, names, "import").collect()}
+    assert imports == {("KV", day, "TS", 4.0, "Tessen", "Kavel"), ("KV", day, "A_B", 4.0, None, "Kavel"), ("TS", day, "KV", 30.0, "Kavel", "Tessen")}
+    exports = gold.daily_flows(table, names, "export")
+    assert exports.columns[2:4] == ["destination_zone", "exports_mwh"] and exports.first().exports_mwh == 20.0
     with pytest.raises(ValueError):
-        responses.triage(_responses(spark, rows), strict=True)
-
-
-def test_landing_round_trip_and_rerun(spark, scratch):
-    t = naive(2026, 9, 1, 1)
-    body = json.dumps({"zone": "FR", "unit": "MW", "x": None, "history": [{"datetime": "2026-09-01T00:00:00.000Z", "import": {"DE": 10}}]})
-    other = body.replace('"FR"', '"BE"')
-    rows = [
-        (1, 1, "electricity_flows", "FR", t, "https://example.test/flows?zone=FR", 200, None, body),
-        (2, 2, "electricity_flows", "BE", t, "https://example.test/flows?zone=BE", 200, None, other),
-    ]
-    run_ts = dt.datetime(2026, 9, 1, 1, tzinfo=UTC)
-    stamped = bronze.stamped_documents(responses.triage(_responses(spark, rows)), run_ts)
-    report = {r.response_id: r for r in stamped.collect()}
-    assert report[1].ingestion_timestamp == STAMP and report[1].ingestion_id == "20260901T010000000000Z"
-    assert (report[1].year, report[1].month, report[1].day, report[1].n_records) == ("2026", "09", "01", 1)
-    stored_doc = json.loads(report[1].document)
-    assert stored_doc["source_url"] == "https://example.test/flows?zone=FR" and "x" in stored_doc
-    for _ in range(2):
-        bronze.land(stamped, scratch, run_ts)
-    docs = bronze.read_bronze(spark, scratch, "electricity_flows")
-    assert sorted(r.zone for r in docs.collect()) == ["BE", "FR"]
-    assert all("/year=2026/month=09/day=01/" in r.file_path for r in docs.collect())
-    flows = silver.silver_flows(docs).collect()
-    assert sorted((r.zone, r.flow_zone, r.power_mw) for r in flows) == [("BE", "DE", 10.0), ("FR", "DE", 10.0)]
-
-
-def test_scan_of_missing_folder_is_empty_and_malformed_file_fails(spark, scratch):
-    assert bronze.read_bronze(spark, scratch, "electricity_mix").count() == 0
-    folder = f"{scratch}/bronze/electricity_mix/year=2026/month=09/day=01"
-    import os
-
+        gold.daily_flows(table, names, "sideways")
+
+
+@pytest.mark.parametrize(
+    "hours, expected",
+    [
+        ([{"solar": 6.0, "coal": 2.0}, {"solar": 0.0, "coal": None}], {"solar": 75.0, "coal": 25.0, "oil": 0.0}),
+        ([{"gas": 0.0}, {}], {"gas": None, "solar": None}),
+        ([{"biomass": 0.375, "hydro": 99.625}], {"biomass": 0.38, "hydro": 99.62}),
+    ],
+)
+def test_daily_shares(spark, hours, expected):
+    rows = [mix_hour(t, **sources) for t, sources in zip((MORNING, NOON), hours, strict=False)]
+    shares = gold.daily_relative_mix(mix(spark, ("m1", "KV", rows)), dimension(spark)).first()
+    assert {s: shares[f"{s}_pct"] for s in expected} == expected
+
+
+def test_a_day_from_two_ingestions(spark):
+    docs = [doc(path(SIGNAL_MIX, f"m{i}", "2027/03/01"), "KV", [mix_hour(t, wind=1.0)], stamp=f"2027-03-0{i}T04:00:00Z") for i, t in ((1, MORNING), (2, NOON))]
+    table = silver.silver_mix(mix_docs(spark, docs))
+    assert gold.daily_relative_mix(table, dimension(spark)).count() == 2
+    assert [r.ingestion_timestamp for r in gold.daily_relative_mix(table, dimension(spark), by_ingestion=False).collect()] == [dt.datetime(2027, 3, 2, 4)]
+
+
+# Made-up response bodies, most of them deliberately broken.
+BODIES = {
+    "status": [(404, '{"history": []}'), (None, "{}")],
+    "empty_body": [(200, None), (200, "\t\r\n")],
+    "not_json": [(200, "busy"), (200, '{"history": []} {}'), (200, '{"history": []}]'), (200, '["history"]'), (200, '{"history": [1,')],
+    "no_history": [(200, "{}"), (200, '{"history": {"a": 1}}'), (200, '{"history": "[]"}'), (200, '{"history": [], "history": null}')],
+    None: [(200, '﻿\n{"history": []}\n'), (200, '{"history": null, "history": [{}]}')],
+}
+
+
+def responses_of(spark, bodies, signal=SIGNAL_FLOWS):
+    rows = [(i, 1, signal, "KV", at(12), f"https://grid.test/v7/flows?n={i}", status, None, body) for i, (status, body) in enumerate(bodies)]
+    return spark.createDataFrame(rows, RESPONSE)
+
+
+def test_triage_gives_the_first_reason(spark):
+    cases = [(reason, case) for reason, cases in BODIES.items() for case in cases]
+    log = responses_of(spark, [case for _, case in cases])
+    report = responses.triage(log.unionByName(log)).report.collect()
+    assert {r.response_id: r.reason for r in report} == {i: reason for i, (reason, _) in enumerate(cases)} and len(report) == len(cases)
+    with pytest.raises(ValueError):
+        responses.triage(log, strict=True)
+
+
+def test_landed_documents_keep_their_text(spark, scratch):
+    body = '{\n "zone": "OD-N", "file_path": "mine", "extra": 1.50,\n "history": [{"datetime": "2027-02-28T11:00:00Z", "export": {"TS": 3}}]\n}'
+    run = dt.datetime(2027, 3, 1, 4, 30, tzinfo=dt.timezone.utc)
+    stamped = bronze.stamped_documents(responses.triage(responses_of(spark, [(200, body)])), run)
+    row = stamped.first()
+    assert (row.zone, row.n_records, row.ingestion_id, row.ingestion_timestamp) == ("OD-N", 1, "20270301T043000000000Z", "2027-03-01T04:30:00.000Z")
+    stored = json.loads(row.document)
+    assert '"extra": 1.50' in row.document and stored["source_url"].startswith("https://grid.test") and stored["file_path"] == row.file_path
+    assert [bronze.land(stamped, scratch, run)[SIGNAL_FLOWS] for _ in range(2)] == [1, 0]
+    read = bronze.read_bronze(spark, scratch, SIGNAL_FLOWS)
+    assert read.collect() == bronze.parsed_documents(stamped, SIGNAL_FLOWS).select(read.columns).collect()
+    assert [(r.zone, r.direction, r.power_mw) for r in silver.silver_flows(read).collect()] == [("OD-N", "export", 3.0)]
+
+
+def test_scans_skip_side_files_and_stop_at_broken_ones(spark, scratch):
+    assert bronze.read_bronze(spark, scratch, SIGNAL_MIX).count() == 0
+    folder = f"{bronze.signal_folder(scratch, SIGNAL_MIX)}/year=2027/month=03/day=01"
     os.makedirs(folder)
-    with open(f"{folder}/a.metadata.json", "w") as fh:
-        fh.write('{"kind": "metadata"}')
-    with open(f"{folder}/b.json", "w") as fh:
-        fh.write('{"zone": "FR", "history": []}')
-    assert [r.zone for r in bronze.read_bronze(spark, scratch, "electricity_mix").collect()] == ["FR"]
-    with open(f"{folder}/c.json", "w") as fh:
-        # A deliberately truncated document, made up for the test.
-        fh.write('{"zone": "FR", "history": [')
+    # Made-up files; the last one is deliberately cut short.
+    for name, text in (("x.metadata.json", '{"rows": 3}'), ("y.json", '{"zone": "TS", "history": []}'), ("z.json", '{"zone": "TS"')):
+        if name == "z.json":
+            assert [r.zone for r in bronze.read_bronze(spark, scratch, SIGNAL_MIX).collect()] == ["TS"]
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
     with pytest.raises(Exception):
-        bronze.read_bronze(spark, scratch, "electricity_mix").collect()
+        bronze.read_bronze(spark, scratch, SIGNAL_MIX).collect()
 
 
-def test_zone_dimension_latest_good_snapshot(spark):
-    # Made-up metadata snapshots.
-    rows = [
-        (1, naive(2026, 1, 1), "u", 200, json.dumps({"FR": {"zoneName": "France"}, "DE": {"zoneName": "Germany"}})),
-        (2, naive(2026, 2, 1), "u", 200, json.dumps({"FR": {"zoneName": " France "}, "XX": "bare", "BE": {"other": 1}})),
-        (3, naive(2026, 3, 1), "u", 503, "<html>down</html>"),
+def test_zone_names_over_snapshots(spark):
+    # Made-up metadata: names change, a zone vanishes, one code is repeated, one fetch fails.
+    bodies = [
+        '{"KV": {"zoneName": "Kavel"}, "TS": {"zoneName": "Tessen"}}',
+        '{"KV": {"zoneName": "first"}, "KV": {"zoneName": " Kavel "}, "OD-N": {"tier": 2}, "MR-SE": "bare"}',
+        "<h1>502</h1>",
     ]
-    payloads = spark.createDataFrame(rows, "payload_id bigint, fetched_at timestamp, source_url string, status int, body string")
-    got = {r.zone: r.zoneName for r in zones.zone_dimension(payloads).collect()}
-    assert got == {"FR": " France ", "BE": None}
-    hist = {(r.zone, r.zoneName, r.valid_from, r.valid_to) for r in zones.zone_name_history(payloads).collect()}
-    assert hist == {
-        ("FR", "France", naive(2026, 1, 1), naive(2026, 2, 1)),
-        ("FR", " France ", naive(2026, 2, 1), None),
-        ("DE", "Germany", naive(2026, 1, 1), naive(2026, 2, 1)),
-        ("BE", None, naive(2026, 2, 1), None),
+    payloads = spark.createDataFrame([(i, at(i), "u", 200, body) for i, body in enumerate(bodies)], PAYLOAD)
+    before = {tuple(r) for r in zones.zone_dimension(payloads).collect()}
+    settings = spark.conf.getAll
+    responses.triage(responses_of(spark, BODIES[None])).report.collect()
+    assert before == {tuple(r) for r in zones.zone_dimension(payloads).collect()} == {("KV", " Kavel "), ("OD-N", None)}
+    assert spark.conf.getAll == settings
+    assert {tuple(r) for r in zones.zone_name_history(payloads).collect()} == {
+        ("KV", "Kavel", at(0), at(1)), ("TS", "Tessen", at(0), at(1)), ("KV", " Kavel ", at(1), None), ("OD-N", None, at(1), None),
     }
