@@ -5,11 +5,13 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gridlake.llm.shared import stored
+
 WEIGHTS = (1.0, 2.0, 3.0)
 
 
@@ -74,34 +76,51 @@ def mix(
     Returns each input row as struct ``row``, with ``size`` (words),
     ``source_size``, ``target`` (words wanted from its source) and ``taken``.
     Null and empty texts have size 0 and nothing taken. Repeated rows count
-    as documents of their own.
+    as documents of their own; where a round ends at copies, each gives an equal part.
     """
-    name = F.col("row")[source]
-    sized = docs.select(F.struct("*").alias("row"), F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
-    totals = sized.groupBy(name.cast("string").alias("name")).agg(F.sum("size").alias("source_size"))
-
-    def plan(rows: pd.DataFrame) -> pd.DataFrame:
-        order = sorted(range(len(rows)), key=lambda i: (rows["name"][i] is None, rows["name"][i] or ""))
-        rows = rows.iloc[order].reset_index(drop=True)
-        sizes = rows["source_size"].to_numpy(float)
-        rows["target"] = targets(sizes, np.resize(np.array(WEIGHTS), len(rows)), most)
-        rows["blocks"] = apportion(rows["target"].to_numpy(), round(sizes.sum() / block_words))
-        return rows
+    words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    place = F.struct(F.xxhash64(F.lit(seed), F.col(doc_id)).alias("hash"), F.col(doc_id).alias("id"), words.alias("size"))
+    sized = stored(docs.select(F.col(source).cast("string").alias("name"), place.alias("place")), "document-sizes")
+    totals = sized.groupBy("name").agg(F.sum("place.size").alias("source_size"))
+
+    def plan(rows: pa.Table) -> pa.Table:
+        names, sizes = rows["name"].to_pylist(), rows["source_size"].to_numpy()
+        order = sorted(range(len(names)), key=lambda i: (names[i] is None, names[i] or ""))
+        wanted = targets(sizes[order].astype(float), np.resize(np.array(WEIGHTS), len(order)), most)
+        blocks = apportion(wanted, round(float(sizes.sum()) / block_words))
+        return pa.table({"name": pa.array([names[i] for i in order], pa.string()), "source_size": sizes[order], "target": wanted, "blocks": blocks})
 
     # One row a source; the hot part, the documents, never meets in one task.
-    sources = totals.groupBy().applyInPandas(plan, "name string, source_size long, target double, blocks long")
-    shard = F.pmod(F.xxhash64(F.col("row")[doc_id], F.lit(seed)), 1 + F.floor(F.col("source_size") / shard_words))
-    placed = sized.join(sources, name.cast("string").eqNullSafe(F.col("name"))).withColumn("shard", shard)
-
-    def deal(rows: pd.DataFrame) -> pd.DataFrame:
-        blocks = apportion(rows["shard_size"].to_numpy(float), int(rows["blocks"].iloc[0]))
-        rows["quota"] = np.minimum(blocks * block_words, most * rows["shard_size"])
-        return rows[["name", "shard", "shard_size", "quota"]]
-
-    shards = placed.groupBy("name", "shard", "blocks").agg(F.sum("size").alias("shard_size")).groupBy("name").applyInPandas(deal, "name string, shard long, shard_size long, quota long")
-    order = Window.partitionBy("name", "shard").orderBy(F.xxhash64(F.lit(seed), F.col("row")[doc_id]), F.col("row")[doc_id], "size").rowsBetween(Window.unboundedPreceding, -1)
-    quotas = shards.select(F.col("name").alias("of"), F.col("shard").alias("part"), "shard_size", "quota")
-    dealt = placed.withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0))).join(quotas, F.col("name").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part")))
+    sources = stored(totals.groupBy().applyInArrow(plan, "name string, source_size long, target double, blocks long"), "source-targets")
+
+    def in_shards(frame: DataFrame) -> DataFrame:
+        """Add each document's source and shard; ``place`` says where it stands in the shard."""
+        shard = F.pmod(F.xxhash64("place.id", F.lit(seed)), 1 + F.floor(F.col("source_size") / shard_words))
+        named = sources.withColumnRenamed("name", "of")
+        return frame.join(named, F.col("name").eqNullSafe(F.col("of"))).drop("of").withColumn("shard", shard)
+
+    def deal(rows: pa.Table) -> pa.Table:
+        sizes = rows["shard_size"].to_numpy()
+        quota = np.minimum(apportion(sizes.astype(float), rows["blocks"][0].as_py()) * block_words, most * sizes)
+        return rows.select(["name", "shard", "shard_size"]).append_column("quota", pa.array(quota, pa.int64()))
+
+    placed = in_shards(sized)
+    by_size = placed.groupBy("name", "shard", "blocks").agg(F.sum("place.size").alias("shard_size"))
+    quotas = by_size.groupBy("name").applyInArrow(deal, "name string, shard long, shard_size long, quota long")
     rounds = F.when(F.col("shard_size") > 0, F.floor(F.col("quota") / F.col("shard_size"))).otherwise(0)
-    rest = F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - rounds * F.col("shard_size") - F.col("before")))
-    return dealt.select("row", "size", "source_size", "target", (rounds * F.col("size") + rest).cast("long").alias("taken"))
+    quotas = quotas.select(F.col("name").alias("of"), F.col("shard").alias("part"), rounds.alias("rounds"), (F.col("quota") - rounds * F.col("shard_size")).alias("rest"))
+    dealt = F.col("name").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("part"))
+
+    # Where each shard's last, incomplete round ends: at one document, or at the copies of one row.
+    order = Window.partitionBy("name", "shard").orderBy("place")
+    laid = placed.groupBy("name", "shard", "place").agg(F.count("*").alias("copies")).withColumn("own", F.col("copies") * F.col("place.size"))
+    laid = laid.withColumn("before", F.sum("own").over(order) - F.col("own")).join(quotas, dealt)
+    last = laid.where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("own")))
+    last = last.select("of", "part", F.col("place").alias("last"), F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("left"))
+    ends = stored(quotas.join(last.withColumnsRenamed({"of": "of2", "part": "part2"}), F.col("of").eqNullSafe(F.col("of2")) & (F.col("part") == F.col("part2")), "left"), "shard-ends")
+
+    # One narrow row a shard goes to the documents, whose texts stay where they are.
+    whole = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("name"), place.alias("place"))
+    size = F.col("place.size")
+    rest = F.when(F.col("place") < F.col("last"), size).when(F.col("place") == F.col("last"), F.col("left")).otherwise(0)
+    return in_shards(whole).join(ends, dealt).select("row", size.alias("size"), "source_size", "target", (F.col("rounds") * size + rest).cast("long").alias("taken"))
