@@ -15,25 +15,21 @@ from gridlake.llm.shared import stored
 from gridlake.llm.text import LOWER, byte_column, row_blocks, words
 
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
-#: The most frequent words, which span the space of vectors; number 0 is any other word.
+#: The most frequent words each stand for themselves; all others are members of classes.
 VOCABULARY = 2048
-#: Every other word seen so often learns vectors of its own.
-LEAST = 5
-#: Rarer words tell what follows them by their last two bytes, in so many classes.
-ENDINGS = 1021
-CONTEXTS = VOCABULARY + ENDINGS + 1
-#: Word counts that each task holds at most.
+#: Words seen so often join one of 2**BITS classes by what stands around them.
+LEAST, BITS = 5, 8
+#: Rarer words, and those outside ``HEAD``, join a class by their last two bytes.
+ENDINGS = 509
+LEARNED, RARE = VOCABULARY, VOCABULARY + (1 << BITS)
+OUTPUTS = RARE + ENDINGS
+#: What can stand before a word: any of these, or the start of the text.
+CONTEXTS = OUTPUTS + 1
+#: Words that each task holds at most, the most frequent ones.
 HEAD = 1 << 20
 SMOOTH = 0.1
 SIZE = 24
 NOISE = 16
-#: Noise drawn to fit a word's vectors, and words drawn to norm the chances of all.
-DRAWN, NORMED = 512, 2048
-#: Learned numbers of a word: context vector, its norms over frequent and other words, word vector, bias.
-NORM, OTHER_NORM, WORD = SIZE, SIZE + 1, SIZE + 2
-WIDTH = 2 * SIZE + 3
-#: Entries of (word, neighbour) that are fitted at a time.
-ENTRIES = 1 << 18
 
 
 class Tokens(NamedTuple):
@@ -57,72 +53,128 @@ def tokens(values: np.ndarray, offsets: np.ndarray) -> Tokens:
     return Tokens(hashes, ending, first)
 
 
+def _blocks(column: pa.Array, size: int = 1 << 21) -> Iterator[Tokens]:
+    values, offsets = byte_column(column)
+    for low, high in row_blocks(offsets, size):
+        yield tokens(values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, offsets = byte_column(batch.column(0))
-        for low, high in row_blocks(offsets, 8 << 20):
-            found = tokens(values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
-            word, n = np.unique(found.hash, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+        for found in _blocks(batch.column(0), 8 << 20):
+            word, first, n = np.unique(found.hash, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(found.ending[first].astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
 
 
 class Head(NamedTuple):
-    """Counts of frequent words by sorted hash, with their numbers in the vocabulary, and corpus totals."""
+    """The most frequent words by sorted hash: count, ending, and output; -1 where the ending decides."""
 
     word: np.ndarray
     count: np.ndarray
-    number: np.ndarray
-    tokens: int
-    distinct: int
+    ending: np.ndarray
+    output: np.ndarray
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count (0 if it isn't held here) and number in the vocabulary."""
+    def find(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count (0 if it isn't held here) and output."""
         if not len(self.word):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.word, hashes), len(self.word) - 1)
-        held = self.word[at] == hashes
-        return np.where(held, self.count[at], 0), np.where(held, self.number[at], 0)
+            return np.zeros(len(found.hash), np.int64), RARE + found.ending
+        at = np.minimum(np.searchsorted(self.word, found.hash), len(self.word) - 1)
+        held = self.word[at] == found.hash
+        output = np.where(held, self.output[at], -1)
+        return np.where(held, self.count[at], 0), np.where(output < 0, RARE + found.ending, output)
 
 
 def _head(counts: DataFrame) -> tuple[Head, int]:
     """The most frequent words, at most ``HEAD``, and the least count among them."""
-    sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()
+    sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
     held, least = 0, 1 << 62
-    for row in sorted(sizes, key=lambda r: -r["power"]):
-        held += row["words"]
+    for power, words_ in sorted(sizes, reverse=True):
+        held += words_
         if held > HEAD:
             break
-        least = 1 << row["power"]
+        least = 1 << power
     table = counts.where(F.col("n") >= least).toArrow()
-    word, count = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    word, ending, count = table["word"].to_numpy().view(np.uint64), table["ending"].to_numpy(), table["n"].to_numpy()
     order = np.argsort(word)
-    word, count = word[order], count[order]
-    number = np.zeros(len(word), np.int64)
-    top = np.argsort(-count, kind="stable")[: VOCABULARY - 1]
-    number[top] = np.arange(1, len(top) + 1)
-    return Head(word, count, number, sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes)), least
+    word, ending, count = word[order], ending[order], count[order]
+    output = np.full(len(word), -1, np.int64)
+    top = np.argsort(-count, kind="stable")[:VOCABULARY]
+    output[top] = np.arange(len(top))
+    return Head(word, count, ending, output), least
+
+
+def before(found: Tokens, output: np.ndarray) -> np.ndarray:
+    """What stands before each token."""
+    context = np.concatenate(([OUTPUTS], output[:-1]))
+    context[found.first[:-1]] = OUTPUTS
+    return context
 
 
-def contexts(found: Tokens, number: np.ndarray) -> np.ndarray:
-    """What stands before each token: a word of the vocabulary, another word's ending, or the start."""
-    own = np.where(number > 0, number, VOCABULARY + found.ending)
-    before = np.concatenate(([CONTEXTS - 1], own[:-1]))
-    before[found.first[:-1]] = CONTEXTS - 1
-    return before
+def _surroundings(head, sides: np.ndarray):
+    """For each word that can learn its class: occurrences, and sums of random numbers that stand for its neighbours."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _blocks(batch.column(0), 4 << 20):
+                count, output = head.value.find(found)
+                # The last token of a text is its end, so every word has a next one.
+                own = np.flatnonzero((output >= VOCABULARY) & (count >= LEAST))
+                left, right = before(found, output)[own], output[np.minimum(own + 1, len(output) - 1)]
+                word, which, n = np.unique(found.hash[own], return_inverse=True, return_counts=True)
+                # One direction at a time, so that a block takes little memory.
+                sums = [pa.array(np.bincount(which, a[left] + b[right], len(word)).astype(np.int64)) for a, b in zip(*sides.transpose(0, 2, 1), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), *sums], names=["word", "n", *(f"s{i}" for i in range(BITS))])
+
+    return add
+
+
+def _classed(corpus: DataFrame, head: Head, by_ending: np.ndarray) -> Head:
+    """Put words with similar neighbours into one class.
+
+    Each bit of a class says on which side of the average a word's neighbours
+    lie, in a random direction.
+    """
+    sides = np.random.default_rng(3).choice(np.array([-8, 8]), (2, CONTEXTS, BITS))
+    share = np.zeros(CONTEXTS)
+    share[RARE:OUTPUTS] = by_ending
+    own = head.output >= 0
+    np.subtract.at(share, RARE + head.ending[own], head.count[own])
+    share[head.output[own]] = head.count[own]
+    mean = (share / max(1.0, share.sum())) @ sides.sum(0)
+    sums = ", ".join(f"s{i} long" for i in range(BITS))
+    rows = corpus.mapInArrow(_surroundings(corpus.sparkSession.sparkContext.broadcast(head), sides), f"word long, n long, {sums}")
+    rows = rows.groupBy("word").agg(F.sum("n").alias("n"), *(F.sum(f"s{i}").alias(f"s{i}") for i in range(BITS)))
+    bits = [F.when(F.col(f"s{i}") > F.col("n") * float(mean[i]), 1 << i).otherwise(0) for i in range(BITS)]
+    found = rows.select("word", sum(bits[1:], bits[0]).alias("class")).toArrow()
+    output = head.output.copy()
+    output[np.searchsorted(head.word, found["word"].to_numpy().view(np.uint64))] = LEARNED + found["class"].to_numpy()
+    return head._replace(output=output)
+
+
+def members(head: Head, words_by_ending: np.ndarray, tokens_by_ending: np.ndarray) -> np.ndarray:
+    """Log10 of each output's smoothed word count, by which its members share its chance.
+
+    A frequent word has its output to itself. Classes by ending also hold one word never seen.
+    """
+    size = np.zeros(OUTPUTS)
+    size[RARE:] = tokens_by_ending + SMOOTH * (words_by_ending + 1)
+    own = head.output >= 0
+    weight = head.count[own] + SMOOTH
+    np.subtract.at(size, RARE + head.ending[own], weight)
+    np.add.at(size, head.output[own], weight)
+    return np.log10(np.maximum(size, SMOOTH))
 
 
 def _pair_counts(head):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * VOCABULARY, np.int64)
+        total = np.zeros(CONTEXTS * OUTPUTS, np.int32)
         for batch in batches:
-            values, offsets = byte_column(batch.column(0))
-            for low, high in row_blocks(offsets):
-                found = tokens(values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
-                number = head.value.find(found.hash)[1]
-                pair, n = np.unique(contexts(found, number) * VOCABULARY + number, return_counts=True)
-                total[pair] += n
+            for found in _blocks(batch.column(0)):
+                output = head.value.find(found)[1]
+                pair, n = np.unique(before(found, output) * OUTPUTS + output, return_counts=True)
+                total[pair] += n.astype(np.int32)
         pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(total[pair])], names=["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(total[pair].astype(np.int64))], names=["pair", "n"])
 
     return count
 
@@ -142,11 +194,13 @@ def train(pairs: np.ndarray, size: int = SIZE, noise: int = NOISE, rounds: int =
     Noise-contrastive estimation tells each real pair from ``noise`` words
     drawn by frequency. The noise is taken in expectation over the whole
     vocabulary, as a matrix product, instead of drawing samples. The model
-    starts from word frequencies; Adam does the steps.
+    starts from word frequencies; Adam does the steps. Words and classes that
+    nothing belongs to have no chance; classes by ending always stand for unseen words.
     """
     rng = np.random.default_rng(seed)
     seen = pairs.sum(1)
-    share = pairs.sum(0) + np.float32(SMOOTH)
+    share = pairs.sum(0)
+    share[(share > 0) | (np.arange(len(share)) >= RARE)] += SMOOTH
     share = (share / share.sum()).astype(np.float32)
     context = rng.normal(0, 0.1, (len(pairs), size)).astype(np.float32)
     word = rng.normal(0, 0.1, (pairs.shape[1], size)).astype(np.float32)
@@ -176,289 +230,100 @@ def train(pairs: np.ndarray, size: int = SIZE, noise: int = NOISE, rounds: int =
             steps[0](rows, slope @ word / (n + 1) - np.float32(1e-3) * own)
             steps[1](slice(None), by_word)
             steps[2](slice(None), by_bias)
-    bias = bias + np.log(share)
+    bias = np.where(share > 0, bias + np.log(np.maximum(share, 1e-30)), np.float32(-1e9)).astype(np.float32)
     norm = np.concatenate([np.log(np.exp(context[i : i + 256] @ word.T + bias).sum(1)) for i in range(0, len(context), 256)])
     return Model(context, word, bias, norm)
 
 
-def _neighbours(head, least: int):
-    """Count what stands before and after each word outside the most frequent ones."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, offsets = byte_column(batch.column(0))
-            for low, high in row_blocks(offsets, 8 << 20):
-                found = tokens(values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
-                seen, number = head.value.find(found.hash)
-                # A word that isn't held here may still be frequent enough if the held ones are more so.
-                own = np.flatnonzero((number == 0) & ((seen >= LEAST) | (seen == 0) & (least > LEAST)) & (found.hash != END))
-                word, first, which = np.unique(found.hash[own], return_index=True, return_inverse=True)
-                width = CONTEXTS + VOCABULARY + ENDINGS
-                slots = [contexts(found, number)[own], CONTEXTS + number[own + 1]]
-                pair, n = np.unique(np.concatenate([which * width + x for x in slots] + [np.arange(len(word)) * width + CONTEXTS + VOCABULARY + found.ending[own[first]]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word[pair // width].view(np.int64)), pa.array((pair % width).astype(np.int32)), pa.array(n)], names=["word", "slot", "n"])
-
-    return count
-
-
-def fit(which: np.ndarray, slot: np.ndarray, n: np.ndarray, features: np.ndarray, offset: np.ndarray, drawn: np.ndarray, start: np.ndarray, rounds: int = 12) -> np.ndarray:
-    """Fit one vector a word to its counted neighbours by noise-contrastive estimation.
-
-    Entry i says that word ``which[i]`` (ascending) has neighbour ``slot[i]``
-    ``n[i]`` times; ``drawn`` are noise neighbours. The neighbours' vectors
-    stay as they are, so each word is a small convex problem of its own.
-    Vectors of words with few counts stay near ``start``.
-    """
-    far, base, log_noise = features[drawn], offset[drawn] - np.log(NOISE), np.float32(np.log(NOISE))
-    spread, axes = np.linalg.eigh(far.T @ far / len(drawn))
-    total = np.bincount(which, n, len(start)).astype(np.float32)[:, None]
-    edges = np.flatnonzero(np.diff(which, prepend=-1))
-    own, base_own, at = features[slot], offset[slot] - log_noise, start.copy()
-    # No direction is steeper than this, so the steps can't overshoot.
-    steep = total * np.maximum(spread, 0) * np.float32(NOISE / 4) + 1
-    for _ in range(rounds):
-        miss = n / (1 + np.exp(np.clip(np.einsum("ij,ij->i", own, at[which]) + base_own, -30, 30)))
-        slope = start - at
-        slope[which[edges]] += np.add.reduceat(miss[:, None].astype(np.float32) * own, edges)
-        slope -= total * np.float32(NOISE / len(drawn)) * ((1 / (1 + np.exp(-np.clip(at @ far.T + base, -30, 30)))) @ far)
-        at += ((slope @ axes) / steep) @ axes.T
-    return at
-
-
-def _learn(shared):
-    """Vectors of each word that is frequent enough, from its neighbours in order of words."""
-
-    def vectors(word: np.ndarray, slot: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        model, offset, before, after = shared.value
-        names, which = np.unique(word, return_inverse=True)
-        left = slot < CONTEXTS
-        total = np.bincount(which[left], n[left], len(names)).astype(np.int64)
-        held = total >= LEAST
-        keep = held[which]
-        names, total, which, slot, n, left = names[held], total[held], (np.cumsum(held) - 1)[which[keep]], slot[keep], n[keep], left[keep]
-        ending = slot >= CONTEXTS + VOCABULARY
-        right = ~left & ~ending
-        start = np.zeros((len(names), SIZE), np.float32)
-        start[which[ending]] = model.context[slot[ending] - CONTEXTS]
-        found = np.zeros((len(names), WIDTH), np.float32)
-        if len(names):
-            found[:, :SIZE] = fit(which[right], slot[right] - CONTEXTS, n[right], model.word, offset, after, start)
-            for low in range(0, len(names), 1024):
-                found[low : low + 1024, NORM] = np.log(np.exp(found[low : low + 1024, :SIZE] @ model.word.T + model.bias).sum(1))
-            features = np.column_stack((model.context, np.ones(CONTEXTS, np.float32)))
-            found[:, WORD:] = fit(which[left], slot[left], n[left], features, np.zeros(CONTEXTS, np.float32), before, np.zeros((len(names), SIZE + 1), np.float32))
-        data = [x.tobytes() for x in found.astype(np.float16)]
-        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(total), pa.array(data, pa.binary())], names=["word", "n", "vectors"])
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            parts.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            size += len(batch)
-            if size >= ENTRIES:
-                word, slot, n = (np.concatenate(x) for x in zip(*parts, strict=True))
-                # The last word may go on in the next batch.
-                end = int(np.flatnonzero(word == word[-1])[0])
-                if end:
-                    yield vectors(word[:end], slot[:end], n[:end])
-                parts, size = [[word[end:], slot[end:], n[end:]]], len(word) - end
-        if parts:
-            yield vectors(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-
-    return learn
-
-
-def _unpacked(data: pa.Array) -> np.ndarray:
-    """Learned vectors by row; zeros for nulls."""
-    none = bytes(2 * WIDTH)
-    return np.frombuffer(b"".join(x or none for x in data.to_pylist()), np.float16).reshape(-1, WIDTH)
+def chances(model: Model, share: np.ndarray, context: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """Log10 chance of each output after its context, less the log of what its members share."""
+    out = np.empty(len(output))
+    for low in range(0, len(output), 1 << 16):
+        was, now = context[low : low + (1 << 16)], output[low : low + (1 << 16)]
+        fit = np.einsum("ij,ij->i", model.context[was], model.word[now])
+        out[low : low + (1 << 16)] = (model.bias[now] + fit - model.norm[was]) / np.log(10) - share[now]
+    return out
 
 
-class Others(NamedTuple):
-    """Words drawn from those outside the most frequent ones, by what each stands for, and the share without vectors."""
-
-    word: np.ndarray
-    share: np.ndarray
-    rest: float
-
-    def norm(self, context: np.ndarray) -> np.ndarray:
-        """Log of the sum over all such words of share * exp(context . word + bias)."""
-        parts = [np.log(np.exp(context[i : i + 1024] @ self.word[:, :-1].T + self.word[:, -1]) @ self.share + self.rest) for i in range(0, len(context), 1024)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.float32)
-
-
-def _others(learned: DataFrame, rare_tokens: float) -> Others:
-    """Priority sampling: each word's expected weight is its count, and a small vocabulary is taken whole."""
-    chance = (F.pmod(F.xxhash64("word"), F.lit(1 << 40)) + 1) / float(1 << 40)
-    top = learned.select("n", "vectors", (F.col("n") / chance).alias("priority")).orderBy(F.desc("priority")).limit(NORMED + 1).toArrow().combine_chunks()
-    n, priority = top["n"].to_numpy().astype(float), top["priority"].to_numpy()
-    weight = np.maximum(n, priority[NORMED])[:NORMED] if len(n) > NORMED else n
-    word = _unpacked(top["vectors"].combine_chunks())[: len(weight), WORD:].astype(np.float32)
-    total = learned.agg(F.sum("n")).first()[0] or 0
-    weight = weight * (total / weight.sum()) if total else weight
-    return Others(word, (weight / rare_tokens).astype(np.float32), max(0.0, 1 - total / rare_tokens))
-
-
-def _scorer(shared, apart: bool):
-    """``apart``: leave pairs with a word that isn't held here to a join with all learned vectors."""
-    pair_type = pa.struct([("before", pa.int64()), ("context", pa.int32()), ("word", pa.int64()), ("number", pa.int32())])
-
-    @F.arrow_udf("struct<n_tokens: long, n_known: long, base: double, score: double, tail: array<long>, pairs: array<struct<before: long, context: int, word: long, number: int>>>")
+def _scorer(shared):
+    @F.arrow_udf("struct<n_tokens: long, n_known: long, base: double, score: double, tail: array<long>>")
     def score(texts: pa.Array) -> pa.Array:
-        head, model, norm, row, table = shared.value
-        values, offsets = byte_column(texts)
-        common = head.number > 0
-        rare_tokens, rare_words = head.tokens - int(head.count[common].sum()), head.distinct - int(common.sum())
-        all_log = np.log10(head.tokens + SMOOTH * (head.distinct + 1))
-        rare_log = np.log10(rare_tokens + SMOOTH * (rare_words + 1))
-        columns, tails, pairs = [[], [], [], []], [], []
-        for low, high in row_blocks(offsets):
-            found = tokens(values[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
-            count, number = head.find(found.hash)
-            before = contexts(found, number)
+        head, model, share, all_log = shared.value
+        columns, tails = [[], [], [], []], []
+        for found in _blocks(texts):
+            count, output = head.find(found)
             held = count > 0
+            # The counts of words that aren't held here are joined and added later.
             weight = np.where(held, np.log10(count + SMOOTH), 0.0)
-            own = np.zeros(len(held), np.int64)
-            own[held] = row[np.searchsorted(head.word, found.hash[held])]
-            last = np.concatenate(([0], own[:-1]))
-            last[found.first[:-1]] = 0
-            chance = np.empty(len(held))
-            for i in range(0, len(held), 1 << 16):
-                part = slice(i, i + (1 << 16))
-                chance[part] = _chance(model, norm, before[part], number[part], table[last[part]], table[own[part]])
-            at = found.first[:-1]
-            if apart:
-                left = np.concatenate(([True], held[:-1]))
-                left[at] = True
-                away = ~(held & left)
-                chance[away] = 0.0
-                # Words before that have no vectors of their own get a key that spreads and finds none.
-                previous = np.where(before < VOCABULARY, ~found.hash, np.concatenate(([END], found.hash[:-1])))
-                previous[at] = ~found.hash[at]
-                fields = [previous[away].view(np.int64), before[away].astype(np.int32), found.hash[away].view(np.int64), number[away].astype(np.int32)]
-                entries = pa.StructArray.from_arrays([pa.array(x) for x in fields], fields=list(pair_type))
-                pairs.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(away)))[found.first].astype(np.int32)), entries))
-            chance = chance / np.log(10) + np.where(number > 0, 0.0, weight - rare_log)
+            chance = weight + chances(model, share, before(found, output), output)
             for column, x in zip(columns, (np.ones(len(held), np.int64), held.astype(np.int64), weight - all_log, chance), strict=True):
-                column.append(np.add.reduceat(x, at))
+                column.append(np.add.reduceat(x, found.first[:-1]))
             edges = np.concatenate(([0], np.cumsum(~held)))[found.first]
             tails.append(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(found.hash[~held].view(np.int64))))
         kinds = [np.int64, np.int64, np.float64, np.float64]
         arrays = [pa.array(np.concatenate(c) if c else np.empty(0, k)) for c, k in zip(columns, kinds, strict=True)]
         arrays.append(pa.concat_arrays(tails) if tails else pa.array([], pa.list_(pa.int64())))
-        arrays.append(pa.concat_arrays(pairs) if pairs else pa.nulls(len(texts), pa.list_(pair_type)))
-        return pa.StructArray.from_arrays(arrays, ["n_tokens", "n_known", "base", "score", "tail", "pairs"])
+        return pa.StructArray.from_arrays(arrays, ["n_tokens", "n_known", "base", "score", "tail"])
 
     return score
 
 
-def _normed(others):
-    """Add each context's norm over the words outside the most frequent ones."""
-
-    def norm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _unpacked(batch["vectors"]).copy()
-            found[:, OTHER_NORM] = others.value.norm(found[:, :SIZE].astype(np.float32))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array([x.tobytes() for x in found], pa.binary())], names=["word", "n", "vectors"])
-
-    return norm
-
-
-def _chance(model: Model, norm: np.ndarray, before: np.ndarray, number: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Log chance of each word after the one before, but for an uncommon word's frequency.
+class Scorer(NamedTuple):
+    """A trained model: frequent words, output chances, members' shares, and all word counts in Spark."""
 
-    ``left`` and ``right`` hold what both words have learned; all zeros if nothing.
-    """
-    own = left[:, NORM] != 0
-    context = np.where(own[:, None], left[:, :SIZE], model.context[before])
-    chance = model.bias[number] + np.einsum("ij,ij->i", context, model.word[number]) - np.where(own, left[:, NORM], model.norm[before])
-    fit_to = np.einsum("ij,ij->i", context, right[:, WORD:-1].astype(np.float32)) + right[:, -1]
-    return chance + np.where(number > 0, 0, fit_to - np.where(own, left[:, OTHER_NORM], norm[before]))
-
-
-def _pair_scorer(shared):
-    @F.arrow_udf("double")
-    def score(before: pa.Array, number: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
-        model, norm = shared.value
-        chance = _chance(model, norm, before.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False), _unpacked(left), _unpacked(right))
-        return pa.array(chance.astype(float) / np.log(10))
-
-    return score
+    head: Head
+    model: Model
+    share: np.ndarray
+    counts: DataFrame
+    least: int
+    tokens: int
+    distinct: int
 
 
-def _held(head: Head, learned: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """What the words in ``head`` have learned: each word's row, and the rows; row 0 is all zeros."""
-    found = learned.where(F.col("n") >= least).select("word", "vectors").toArrow()
-    row = np.zeros(len(head.word), np.int32)
-    row[np.searchsorted(head.word, found["word"].to_numpy().view(np.uint64))] = np.arange(1, len(found) + 1)
-    table = np.zeros((len(found) + 1, WIDTH), np.float16)
-    low = 1
-    for part in found["vectors"].chunks:
-        table[low : low + len(part)] = _unpacked(part)
-        low += len(part)
-    return row, table
+def learn_model(texts: DataFrame) -> Scorer:
+    """Count and train over a frame with one column of texts as bytes."""
+    context = texts.sparkSession.sparkContext
+    counts = stored(texts.mapInArrow(_word_counts, "word long, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
+    head, least = _head(counts)
+    by_ending = np.zeros((2, ENDINGS))
+    for ending, words_, n in counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect():
+        by_ending[:, ending] = words_, n
+    head = _classed(texts, head, by_ending[1])
+    table = texts.mapInArrow(_pair_counts(context.broadcast(head)), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(CONTEXTS * OUTPUTS, np.float32)
+    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
+    del table
+    return Scorer(head, train(pairs.reshape(CONTEXTS, OUTPUTS)), members(head, *by_ending), counts, least, int(by_ending[1].sum()), int(by_ending[0].sum()))
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a model learned where ``learn`` holds.
 
     Tokens are lower-cased words and one end a text. The model predicts a
-    frequent word, or "another word", from the word before; which other word it
-    is follows from its smoothed frequency and, again, the word before. Every
-    word seen ``LEAST`` times has vectors of its own, as context and as word,
-    so the model grows with the training texts, all of which are counted.
-    Workers hold up to a million frequent words; the rest of the vocabulary,
-    however large, is joined.
+    frequent word, or a class of other words, from the word or class before it;
+    the members of a class share its chance by their smoothed counts. The chances
+    of all words, with one unseen word for each class by ending, add up to 1 after
+    every context. Words join classes by their neighbours in the training texts, so
+    what the model knows grows with these. Workers hold up to a million words; the
+    counts of the rest, however many, are joined.
 
     Returns each input row as struct ``row``, with ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens``, ``base_score`` (by word
     frequency alone) and ``score``. Null and empty texts are one end token.
-    Repeated rows get equal scores. Without training texts both scores are 0
-    where nothing can be told apart.
+    Repeated rows get equal scores. Without training texts all words are unseen.
     """
-    context = docs.sparkSession.sparkContext
     corpus = docs.where(learn).select(F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"))
-    counts = stored(corpus.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    head, least = _head(counts)
-    shared = context.broadcast(head)
-    table = corpus.mapInArrow(_pair_counts(shared), "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(CONTEXTS * VOCABULARY, np.float32)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    pairs = pairs.reshape(CONTEXTS, VOCABULARY)
-    model = train(pairs)
-
-    # Noise neighbours: what stands before uncommon words, and frequent words as often as they come.
-    rng = np.random.default_rng(2)
-    before, after = (rng.choice(len(x), DRAWN, p=x / x.sum()) for x in (pairs[:, 0] + 1e-9, pairs.sum(0, dtype=float) + SMOOTH))
-    share = pairs.sum(0) + np.float32(SMOOTH)
-    space = context.broadcast((model, model.bias - np.log(share / share.sum()), before, after))
-    near = corpus.mapInArrow(_neighbours(shared, least), "word long, slot int, n long").repartition("word")
-    near = near.groupBy("word", "slot").agg(F.sum("n").alias("n")).sortWithinPartitions("word")
-    learned = stored(near.mapInArrow(_learn(space), "word long, n long, vectors binary"), "word-vectors")
-    others = _others(learned, max(1.0, float(pairs[:, 0].sum())))
-    norm = others.norm(model.context)
-    learned = stored(learned.mapInArrow(_normed(context.broadcast(others)), "word long, n long, vectors binary"), "normed-vectors")
-    row, table = _held(head, learned, least)
-
-    known_text = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select(F.struct("*").alias("row"), known_text.alias("_text"))
-    scored = keyed.select(*text_key("_text"), _scorer(context.broadcast((head, model, norm, row, table)), least > LEAST)(F.col("_text").cast("binary")).alias("found"))
-    scored = stored(scored.select(*KEY, "found.*").dropDuplicates(KEY), "text-scores")
+    head, model, share, counts, least, n_all, distinct = learn_model(corpus)
+    all_log = float(np.log10(n_all + SMOOTH * (distinct + 1)))
+    score = _scorer(docs.sparkSession.sparkContext.broadcast((head, model, share, all_log)))
+
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    scored = stored(keyed.select(*text_key("_text"), score(F.col("_text").cast("binary")).alias("found")).select(*KEY, "found.*").dropDuplicates(KEY), "text-scores")
     tail = scored.select(*KEY, F.explode("tail").alias("word")).groupBy(*KEY, "word").agg(F.count("*").alias("times"))
     rare = tail.join(counts.where(F.col("n") < least), "word", "left").select(*KEY, "times", F.coalesce("n", F.lit(0)).alias("n"))
     rare = rare.groupBy(*KEY).agg(F.sum(F.col("times") * F.log10(F.col("n") + SMOOTH)).alias("weight"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("seen"))
     weight, seen = F.coalesce("weight", F.lit(0.0)), F.coalesce("seen", F.lit(0))
-    totals, chance = scored.drop("tail", "pairs").join(rare, KEY, "left"), F.lit(0.0)
-    if least > LEAST:
-        apart = scored.select(*KEY, F.explode("pairs").alias("pair")).select(*KEY, "pair.*")
-        for side, name in (("before", "left"), ("word", "right")):
-            apart = apart.join(learned.select(F.col("word").alias(side), F.col("vectors").alias(name)), side, "left")
-        score = _pair_scorer(context.broadcast((model, norm)))("context", "number", "left", "right")
-        totals = totals.join(apart.select(*KEY, score.alias("chance")).groupBy(*KEY).agg(F.sum("chance").alias("chance")), KEY, "left")
-        chance = F.coalesce("chance", F.lit(0.0))
-    totals = totals.select(
-        *KEY, "n_tokens", (F.col("n_known") + seen).alias("n_known"), (F.col("base") + weight).alias("base_score"), (F.col("score") + weight + chance).alias("score")
+    totals = scored.drop("tail").join(rare, KEY, "left").select(
+        *KEY, "n_tokens", (F.col("n_known") + seen).alias("n_known"), (F.col("base") + weight).alias("base_score"), (F.col("score") + weight).alias("score")
     )
-    return keyed.select("row", *text_key("_text")).join(totals, KEY).select("row", "n_tokens", "n_known", F.lit(head.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return keyed.select("row", *text_key("_text")).join(totals, KEY).select("row", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score")

@@ -285,6 +285,29 @@ def test_words_outside_the_most_frequent_learn_their_context(spark, monkeypatch,
     assert got[5000] > got[5010] + 10
 
 
+@pytest.mark.parametrize("head", [1 << 20, 300])
+def test_chances_of_all_words_add_up(spark, monkeypatch, head):
+    """After any context, all words seen and one unseen word for each ending share a chance of one."""
+    monkeypatch.setattr(scoring, "HEAD", head)
+    monkeypatch.setattr(scoring, "VOCABULARY", 100)
+    rng = random.Random(6)
+    seen = [_words(rng, rng.choice(list(SYLLABLES)), 200) for _ in range(60)]
+    texts = spark.createDataFrame([(" ".join(own).encode(),) for own in seen], "data binary")
+    found = scoring.learn_model(texts)
+    counts = Counter(w for own in seen for w in own)
+    data = "\n".join(counts).encode()
+    tokens = scoring.tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    held, output = found.head.find(tokens)
+    weight = np.array([*counts.values(), len(seen)]) + 0.1
+    assert (held[held > 0] == weight.round()[held > 0]).all()
+    learned = (output >= scoring.LEARNED) & (output < scoring.RARE)
+    assert len(set(output[learned].tolist())) > 5
+    unseen = np.arange(scoring.RARE, scoring.OUTPUTS)
+    for context in (scoring.OUTPUTS, 0, 7, int(output[learned][0]), scoring.RARE + 5):
+        chance = lambda to: 10 ** scoring.chances(found.model, found.share, np.full(len(to), context), to)
+        assert (chance(output) * weight).sum() + (chance(unseen) * 0.1).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
