@@ -16,8 +16,8 @@ from pyspark.sql.types import StringType
 from gridlake.llm.shared import kept
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|iframe|svg)\b(?:.*?</\1\s*>|.*\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<svg(?![\w:-])[^<>]*/>|<(script|style|textarea|noscript|template|iframe|svg)(?![\w:-])(?:.*?</\1\s*>|.*\Z)"
+    r"|<(/?)([a-z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -27,7 +27,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: An opening tag of these closes an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd option tr td th".split())
 #: What pages put around their text, by element and by words of class, id and role.
-FRAME = frozenset("head nav footer aside form button select dialog menu".split())
+FRAME = frozenset("head nav footer aside button select dialog menu".split())
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer"
     " menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply share sharing sidebar social sponsor"
@@ -39,6 +39,8 @@ MARKED = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 WRAPS = 4
 #: Marks a whole branch named like a frame in the style tree; other paths are those of text blocks.
 NAMED = "?"
+#: Marks a form among such branches. It counts as a frame wherever it is, unless it wraps a whole page without an article.
+FORM = "form:"
 
 
 class Place(NamedTuple):
@@ -62,9 +64,11 @@ def _place(tag: str, attributes: str, stack: list[Place]) -> Place:
     if tag in FRAME or tag == "header" and not any(x.main for x in stack):
         return Place(tag, path, False, ())
     hinted = bool(parts & FRAME_WORDS)
+    if tag == "form":
+        return Place(tag, path, around.main, (*around.named, FORM + path))
     if tag in ARTICLE:
         if not hinted:
-            return Place(tag, path, True, ())
+            return Place(tag, path, True, tuple(x for x in around.named if not x.startswith(FORM)))
         # Comments are often articles inside the article or inside a branch of their own.
         inner = any(x.tag == "article" for x in stack)
         return Place(tag, path, around.main is not False, (*around.named, path) if inner else around.named)
@@ -162,20 +166,21 @@ def site_noise(pages: DataFrame, host: Column, html: str, least_importance: floa
 
 def _chosen(html: str, noise: frozenset[str]) -> list[str]:
     """The blocks of a page's main text, given what :func:`site_noise` found on its site."""
-    found = list(blocks(html))
+    found, marked = list(blocks(html)), bool(MARKED.search(html))
     if any(place.main for place, _ in found):
         open_, wraps = [(place, text) for place, text in found if place.main], True
     else:
         open_ = [(place, text) for place, text in found if place.main is None and place.path not in noise]
         # Beside an empty article, an advert isn't the text.
-        wraps = not MARKED.search(html)
+        wraps = not marked
     total, inside = sum(len(text) for _, text in open_), defaultdict(int)
     for place, text in open_:
         for path in set(place.named):
             inside[path] += len(text)
     frames = {
         path for path, size in inside.items()
-        if (NAMED not in noise or NAMED + path in noise) and not (wraps and size >= WRAPS * (total - size))
+        if (path.startswith(FORM) or NAMED not in noise or NAMED + path in noise)
+        and not (wraps and size >= WRAPS * (total - size) and not (marked and path.startswith(FORM)))
     }
     return [text for place, text in open_ if frames.isdisjoint(place.named)]
 

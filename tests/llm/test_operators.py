@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -285,6 +286,26 @@ def test_words_outside_the_most_frequent_learn_their_context(spark, monkeypatch,
     assert got[5000] > got[5010] + 10
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article>One <svg/>two <svg-icon></svg-icon>three<svg><title>no</title></svg></article>", "One two\nthree"),
+        ("<body><form action=x><div><p>A page inside a form.</p><p>All of it.</p></div></form></body>", "A page inside a form.\nAll of it."),
+        ("<article><p>Text.</p><form>Your name</form></article>", "Text."),
+        ("<article><p>A story that is long enough.</p></article><div class='comments'><article>Nice!</article></div>", "A story that is long enough."),
+        ("<div class='has-sidebar'><article>Whole story</article></div>", "Whole story"),
+    ],
+)
+def test_pages_lose_no_text_to_their_markup(page, text):
+    assert "\n".join(html._chosen(page, frozenset())) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.monotonic()
+    list(html.blocks("<a " * 350_000))
+    assert time.monotonic() - started < 10
+
+
 @pytest.mark.parametrize("head", [1 << 20, 300])
 def test_chances_of_all_words_add_up(spark, monkeypatch, head):
     """After any context, all words seen and one unseen word for each ending share a chance of one."""
