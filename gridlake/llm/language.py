@@ -132,7 +132,11 @@ def identify(docs: DataFrame, learn: Column, text: str = "text", lang: str = "la
 
 
 def keep_identified(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", least_score: float = 0.5) -> DataFrame:
-    """Drop documents in no language that the model knows; a missing language label is filled in."""
+    """Drop documents in no language that the model knows; a missing language label is filled in.
+
+    That is text without a letter, and text whose best language has a posterior
+    probability below ``least_score``.
+    """
     found = identify(docs, learn, text, lang).where((F.col("language") != "und") & (F.col("score") >= least_score))
     columns = [F.coalesce(F.col("row")[c], "language").alias(c) if c == lang else F.col("row")[c].alias(c) for c in docs.columns]
     return found.select(*columns)
