@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-TILE = 2048
+from gridlake.llm.vectors import finite
+
+#: Scores that a task holds at once.
+SCORES = 1 << 22
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -24,13 +28,6 @@ def _products(queries: np.ndarray, tile: np.ndarray) -> np.ndarray:
     return queries.astype(kind) @ tile.astype(kind).T
 
 
-def _single(ids: np.ndarray, tile: np.ndarray) -> np.ndarray:
-    """The places of a tile's rows, each (id, vector) once."""
-    if len(np.unique(ids)) == len(ids):
-        return np.arange(len(ids))
-    return np.unique(np.column_stack((ids, tile)), axis=0, return_index=True)[1]
-
-
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of each row's ``k`` highest scores, ties to the smaller id; -inf never counts.
 
@@ -55,71 +52,74 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return rows[place < k], order[columns[place < k]]
 
 
-def _search(queries, k: int):
+def _search(k: int):
+    """Rows come tile by tile, vectors before queries: a task holds one tile and lets the queries pass."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        at, parts, held = None, [], None
         for batch in batches:
-            ids, lengths = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-            for width, (names, wanted) in queries.value.items():
-                at = np.flatnonzero(lengths == width)
-                for low in range(0, len(at), TILE):
-                    part = at[low : low + TILE]
-                    tile = _matrix(batch.column(1).take(pa.array(part)), width)
-                    single = _single(ids[part], tile)
-                    part, tile = part[single], tile[single]
-                    scores = _products(wanted, tile)
-                    scores[names[:, None] == ids[part][None, :]] = -np.inf
-                    rows, columns = best(scores, ids[part], k)
-                    # Merge with what this task has kept so far: at most k different ones a query.
-                    kept = lists.get(width, (np.empty((0, 2), np.int64), np.empty(0, scores.dtype)))
-                    pairs = np.concatenate((kept[0], np.column_stack((rows, ids[part][columns]))))
-                    values = np.concatenate((kept[1], scores[rows, columns]))
-                    rank = np.lexsort((pairs[:, 1], -values, pairs[:, 0]))
-                    same = (pairs[rank[1:]] == pairs[rank[:-1]]).all(1) & (values[rank[1:]] == values[rank[:-1]])
-                    rank = rank[np.concatenate((np.ones(min(1, len(rank)), bool), ~same))]
-                    place = np.arange(len(rank)) - np.searchsorted(pairs[rank, 0], pairs[rank, 0])
-                    lists[width] = pairs[rank[place < k]], values[rank[place < k]]
-        limits = np.iinfo(np.int64)
-        for width, (pairs, values) in lists.items():
-            scores = [min(max(int(v), limits.min), limits.max) for v in values]
-            yield pa.RecordBatch.from_arrays([pa.array(queries.value[width][0][pairs[:, 0]]), pa.array(pairs[:, 1]), pa.array(scores, pa.int64())], names=["query_id", "id", "score"])
+            keys = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in ("width", "tile", "lane", "asks")])
+            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for low, high in pairwise([0, *edges.tolist(), len(keys)]):
+                if low == high:
+                    continue
+                *key, asks = keys[low].tolist()
+                if key != at:
+                    at, parts, held = key, [], None
+                ids, rows = batch["id"].to_numpy()[low:high], _matrix(batch["v"].slice(low, high - low), key[0])
+                if not asks:
+                    parts.append((ids, rows))
+                elif parts:
+                    held = held or tuple(map(np.concatenate, zip(*parts, strict=True)))
+                    yield from _meet(ids, rows, *held, k)
 
     return search
 
 
-def top_k(vectors: DataFrame, queries: Column, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", scale: float = 1024, block: int = 4096) -> DataFrame:
+def _meet(names: np.ndarray, wanted: np.ndarray, ids: np.ndarray, tile: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` rows of a tile for each query, with a bounded matrix of scores at a time."""
+    limits = np.iinfo(np.int64)
+    step = max(1, SCORES // len(ids))
+    for low in range(0, len(names), step):
+        some = names[low : low + step]
+        scores = _products(wanted[low : low + step], tile)
+        scores[some[:, None] == ids] = -np.inf
+        rows, columns = best(scores, ids, k)
+        found = [min(max(int(v), limits.min), limits.max) for v in scores[rows, columns]]
+        yield pa.RecordBatch.from_arrays([pa.array(some[rows]), pa.array(ids[columns]), pa.array(found, pa.int64())], names=["query_id", "id", "score"])
+
+
+def top_k(vectors: DataFrame, queries: Column, k: int = 10, vec_id: str = "vec_id", vector: str = "embedding", scale: float = 1024, tile: int = 1 << 16, lane: int = 1 << 18) -> DataFrame:
     """Each query's ``k`` best other vectors by inner product of floor(scale * x).
 
-    ``queries`` says which rows are queries; they are broadcast in blocks of
-    about ``block`` rows, and each block reads the vectors once. Every task
-    keeps at most ``k`` rows a query, and these lists are merged in two steps.
+    ``queries`` says which rows are queries. The vectors are dealt into tiles of
+    about ``tile`` rows, and the queries into lanes of about ``lane``. Each lane
+    passes by each tile in one task, which keeps at most ``k`` rows a query.
+    These lists are merged in two steps.
 
     Returns ``query_id``, ``rank`` (from 1), the partner's id under the name of
-    ``vec_id``, and ``score``; ties go to the smaller id. Rows without an id,
-    null vectors and vectors with null or non-finite components take no part.
-    Vectors only meet others of their length. Scores beyond a long are held at
-    its limits. Repeated rows count once.
+    ``vec_id``, and ``score``; ties go to the smaller id. Ids are whole numbers.
+    Rows without one, null or empty vectors and vectors with null or non-finite
+    components take no part. Vectors only meet others of their length. Scores
+    beyond a long are held at its limits. Repeated rows count once.
     """
-    finite = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    usable = F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & finite & (F.size(vector) > 0)
-    rows = vectors.where(usable).select(F.col(vec_id).cast("long").alias("id"), whole.alias("v"))
-    asked = vectors.where(usable & queries).select(F.col(vec_id).cast("long").alias("id"), whole.alias("v")).distinct()
-    blocks = max(1, -(-asked.count() // block))
-    found = None
-    for number in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow().combine_chunks()
-        by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        if len(part):
-            ids, column = part.column(0).chunk(0).to_numpy(), part.column(1).chunk(0)
-            lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-            for width in np.unique(lengths).tolist():
-                at = np.flatnonzero(lengths == width)
-                by_width[width] = ids[at], _matrix(column.take(pa.array(at)), width)
-        lists = rows.mapInArrow(_search(vectors.sparkSession.sparkContext.broadcast(by_width), k), "query_id long, id long, score long")
-        found = lists if found is None else found.unionByName(lists)
+    usable = vectors.where(F.col(vec_id).isNotNull() & finite(vector) & (F.size(vector) > 0))
+    rows = usable.select(F.col(vec_id).cast("long").alias("id"), whole.alias("v"), F.coalesce(queries, F.lit(False)).alias("asks"))
+    number, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
+    tiles, lanes = max(1, -(-number // tile)), max(1, -(-asking // lane))
+
+    def dealt(frame: DataFrame, tile: Column, lane: Column, asks: bool) -> DataFrame:
+        return frame.select("id", "v").distinct().select(F.size("v").alias("width"), tile.alias("tile"), lane.alias("lane"), F.lit(asks).alias("asks"), "id", "v")
+
+    part = lambda parts: F.pmod(F.xxhash64("id", "v"), F.lit(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    both = dealt(rows, part(tiles), every(lanes), False).unionByName(dealt(rows.where("asks"), every(tiles), part(lanes), True))
+    keys = ["width", "tile", "lane"]
+    met = both.repartition(*keys).sortWithinPartitions(*keys, "asks").mapInArrow(_search(k), "query_id long, id long, score long")
+
     order = [F.desc("score"), F.asc("id")]
-    some = found.distinct().withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(16)))
-    some = some.withColumn("place", F.row_number().over(Window.partitionBy("query_id", "lane").orderBy(*order))).where(F.col("place") <= k)
+    some = met.distinct().withColumn("part", F.pmod(F.xxhash64("id"), F.lit(16)))
+    some = some.withColumn("place", F.row_number().over(Window.partitionBy("query_id", "part").orderBy(*order))).where(F.col("place") <= k)
     ranked = some.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(vec_id), "score")
