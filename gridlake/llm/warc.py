@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: The leading skippable frame that holds the dictionary, by its magic number.
 DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 #: An empty skippable frame. It is plain ASCII, so Spark's text writer can put
-#: it after every record, and readers of Zstandard streams pass over it.
+#: it after an archive, and readers of Zstandard streams pass over it.
 SEPARATOR = (0x184D2A50).to_bytes(4, "little").decode() + "\0" * 4
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
@@ -41,33 +41,32 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
         return None
 
 
-def _archive(date: str, level: int):
+def _sample(records: Iterator[bytes], size: int) -> list[bytes]:
+    """The next records, up to about ``size`` bytes."""
+    taken, held = [], 0
+    while held < size and (record := next(records, None)):
+        taken.append(record)
+        held += len(record)
+    return taken
+
+
+def _archives(date: str, level: int, archive_bytes: int):
+    """Whole archives, one a row: a dictionary from the first records, then these and more up to the size wanted."""
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(r["page_id"], r["url"], date, r["html"], r["digest"], r["refers_to"]) for b in batches for part in range(0, len(b), 256) for r in b.slice(part, 256).to_pylist())
-        first, size = [], 0
-        for record in records:
-            first.append(record)
-            size += len(record)
-            if size >= SAMPLE_BYTES:
-                break
-        if not first:
-            return
-        shared = _dictionary(first)
-        compress = zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True).compress
-        frames = []
-        if shared:
-            data = shared.as_bytes()
-            frames.append(DICTIONARY_FRAME + len(data).to_bytes(4, "little") + data)
-        size = 0
-        for source in (first, records):
-            for record in source:
-                frames.append(compress(record))
-                size += len(frames[-1])
-                if size >= SAMPLE_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-                    frames, size = [], 0
-        if frames:
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
+        while first := _sample(records, min(SAMPLE_BYTES, archive_bytes)):
+            shared = _dictionary(first)
+            compress = zstandard.ZstdCompressor(level=level, dict_data=shared, write_checksum=True).compress
+            archive = bytearray()
+            if shared:
+                data = shared.as_bytes()
+                archive += DICTIONARY_FRAME + len(data).to_bytes(4, "little") + data
+            for record in first:
+                archive += compress(record)
+            while len(archive) < archive_bytes and (record := next(records, None)):
+                archive += compress(record)
+            yield pa.RecordBatch.from_arrays([pa.array([bytes(archive)], pa.binary())], names=["archive"])
 
     return write
 
@@ -86,14 +85,17 @@ def plan_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     return rows.join(stored, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
 
 
-def write_archives(records: DataFrame, folder: str, date: str, level: int = 3) -> None:
-    """Write planned records to ``folder``, one ``.warc.zst`` archive a partition.
+def write_archives(records: DataFrame, folder: str, date: str, level: int = 3, archive_bytes: int = 64 << 20) -> None:
+    """Write planned records to ``folder`` as ``.warc.zst`` archives, each with a dictionary of its own.
 
+    An archive is closed once it holds ``archive_bytes``, so that a reader can take
+    it whole; its last record may take it beyond that.
     Spark's own writer puts the bytes in place, so failed tasks leave nothing
     behind and any file system that Spark knows will do.
     """
-    frames = records.mapInArrow(_archive(date, level), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("compression", "none").text(folder)
+    archives = records.mapInArrow(_archives(date, level, archive_bytes), "archive binary")
+    writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.option("lineSep", SEPARATOR).option("compression", "none").text(folder)
     jvm, hadoop = records.sparkSession._jvm, records.sparkSession._jsc.hadoopConfiguration()
     files = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(hadoop)
     for status in files.listStatus(jvm.org.apache.hadoop.fs.Path(folder)):
