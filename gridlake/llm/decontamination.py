@@ -6,59 +6,67 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.shared import kept
-from gridlake.llm.text import LOWER_ALNUM, byte_column, merged, rolling, row_blocks, words
+from gridlake.llm.text import LOWER_ALNUM, Words, byte_column, merged, rolling, row_blocks, words
 
 FOUND = "struct<n_words: long, n_hit: long, spans: array<struct<start: long, stop: long>>, items: array<string>>"
 
 
 class Windows:
-    """Normalised word windows of a set of items, by window length and hash."""
-
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.owners: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for item, text in items:
-            values = np.frombuffer(text, np.uint8)
-            found = words(values, np.array([0, len(values)]), LOWER_ALNUM)
-            width = min(window, len(found.start))
-            if width:
-                parts = LOWER_ALNUM[values].tobytes().split()
-                for i, h in enumerate(rolling(found.hash, width).tolist()):
-                    self.owners[width][h][b" ".join(parts[i : i + width])].add(item)
-        self.owners = {width: {h: dict(v) for h, v in by_hash.items()} for width, by_hash in self.owners.items()}
-        self.hashes = {width: np.sort(np.fromiter(by_hash, np.uint64, len(by_hash))) for width, by_hash in self.owners.items()}
-
-    def hits(self, values: np.ndarray, found) -> list[tuple[int, int, set[str]]]:
+    """Normalised word windows of a set of items: for each window length, sorted hashes and where the windows start."""
+
+    def __init__(self, ids: list[str | None], texts: pa.Array, window: int):
+        values, offsets = byte_column(texts)
+        self.ids, self.text, self.words = ids, LOWER_ALNUM[values], words(values, offsets, LOWER_ALNUM)
+        count = np.diff(self.words.first)
+        width = np.repeat(np.minimum(window, count), count)
+        left = np.repeat(self.words.first[1:], count) - np.arange(len(width))
+        self.lists: dict[int, tuple[np.ndarray, np.ndarray, int, np.ndarray]] = {}
+        for size in np.unique(width).tolist():
+            at = np.flatnonzero((width == size) & (left >= size))
+            hashes = rolling(self.words.hash, size)[at]
+            order = np.argsort(hashes, kind="stable")
+            # A table of the leading bits rules out almost every other window before the exact lookup.
+            bits = min(25, len(at).bit_length() + 3)
+            table = np.zeros(1 << bits, bool)
+            table[hashes >> np.uint64(64 - bits)] = True
+            self.lists[size] = hashes[order], at[order], bits, table
+
+    def _owners(self, text: list[bytes], at: np.ndarray) -> set[str | None]:
+        """The items that have these words, among windows of the same hash."""
+        size, start, end = len(text), self.words.start, self.words.end
+        same = [i for i in at.tolist() if self.text[start[i] : end[i + size - 1]].tobytes().split() == text]
+        return {self.ids[i] for i in (np.searchsorted(self.words.first, same, "right") - 1).tolist()}
+
+    def hits(self, values: np.ndarray, found: Words) -> list[tuple[int, int, set[str | None]]]:
         """Every occurrence: its first word, the word after its last, and the items that have it."""
         hits = []
         text_end = np.repeat(found.first[1:], np.diff(found.first))
-        for width, hashes in self.hashes.items():
+        for width, (hashes, starts, bits, table) in self.lists.items():
             seen = rolling(found.hash, width)
-            # A bit table of the top 20 bits rules out almost every window before the exact lookup.
-            table = np.zeros(1 << 20, bool)
-            table[hashes >> np.uint64(44)] = True
-            at = np.flatnonzero(table[seen >> np.uint64(44)])
-            at = at[hashes[np.minimum(np.searchsorted(hashes, seen[at]), len(hashes) - 1)] == seen[at]]
+            at = np.flatnonzero(table[seen >> np.uint64(64 - bits)])
             at = at[at + width <= text_end[at]]
-            for i, h in zip(at.tolist(), seen[at].tolist(), strict=True):
-                text = LOWER_ALNUM[values[found.start[i] : found.end[i + width - 1]]].tobytes()
-                owners = self.owners[width][h].get(b" ".join(text.split()))
-                if owners:
-                    hits.append((i, i + width, owners))
+            low, high = np.searchsorted(hashes, seen[at]), np.searchsorted(hashes, seen[at], "right")
+            known: dict[bytes, set[str | None]] = {}
+            for i, a, b in zip(*(x[low < high].tolist() for x in (at, low, high)), strict=True):
+                text = LOWER_ALNUM[values[found.start[i] : found.end[i + width - 1]]].tobytes().split()
+                name = b" ".join(text)
+                if name not in known:
+                    known[name] = self._owners(text, starts[a:b])
+                if known[name]:
+                    hits.append((i, i + width, known[name]))
         return hits
 
 
-def _scan(items):
-    """``items``: a broadcast list of (id, text) and the window length."""
-    made: list[Windows] = []
+def _scan(windows: Broadcast[Windows]):
+    """Hit words and items of each text, added to those of earlier blocks of windows."""
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
-        if not made:
-            made.append(Windows(*items.value))
         values, offsets = byte_column(texts)
         rows = []
         earlier = before.to_pylist() if before.null_count < len(before) else [None] * len(before)
@@ -66,7 +74,7 @@ def _scan(items):
             part = values[offsets[low] : offsets[high]]
             found = words(part, offsets[low : high + 1] - offsets[low], LOWER_ALNUM)
             spans, owners = defaultdict(list), defaultdict(set)
-            hits = made[0].hits(part, found)
+            hits = windows.value.hits(part, found)
             text_of = np.searchsorted(found.first, [i for i, _, _ in hits], "right") - 1
             for (start, stop, who), k in zip(hits, text_of.tolist(), strict=True):
                 spans[k].append((start - int(found.first[k]), stop - int(found.first[k])))
@@ -77,7 +85,7 @@ def _scan(items):
                     spans[k] += [(s["start"], s["stop"]) for s in old["spans"]]
                     owners[k] |= set(old["items"])
                 hit = merged(spans[k]) if k in spans else []
-                rows.append((n, sum(b - a for a, b in hit), [{"start": a, "stop": b} for a, b in hit], sorted(owners[k]) if hit else []))
+                rows.append((n, sum(b - a for a, b in hit), [{"start": a, "stop": b} for a, b in hit], sorted(owners[k] - {None}) if hit else []))
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         types = {"n_words": pa.int64(), "n_hit": pa.int64(), "spans": pa.list_(span), "items": pa.list_(pa.string())}
         columns = zip(*rows, strict=True) if rows else [[]] * 4
@@ -105,18 +113,20 @@ def contamination(
     Returns each input row as struct ``row``, with ``n_words``, ``n_hit``,
     ``spans`` (hit word ranges), ``items`` (ids found, sorted as strings) and
     ``contaminated``. Null and empty texts have no words and no hits; items
-    with null or empty text match nothing; items sharing an id count once.
+    with null or empty text match nothing; items sharing an id count once. Words of
+    an item without an id are hit like any other, but ``items`` can't list it.
 
     The windows are broadcast in blocks of about ``block_bytes`` of item text.
     A benchmark beyond one block takes one pass over the documents for each.
     """
     size = benchmark.agg(F.sum(F.octet_length(F.col(item_text)))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
-    items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")).dropna()
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("binary").alias("text")).where(F.col("text").isNotNull())
     frame = docs.select(F.struct("*").alias("row"), F.lit(None).cast(FOUND).alias("found"))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).collect()
-        scan = _scan(docs.sparkSession.sparkContext.broadcast(([(i, bytes(t)) for i, t in rows], window)))
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        windows = Windows(part["id"].to_pylist(), part["text"].combine_chunks(), window)
+        scan = _scan(docs.sparkSession.sparkContext.broadcast(windows))
         frame = frame.select("row", scan(F.col("row")[text].cast("binary"), "found").alias("found"))
         if block + 1 < blocks:
             frame = kept(frame)

@@ -5,6 +5,7 @@ import itertools
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -116,7 +117,7 @@ def test_links_find_every_close_pair(spark):
 def test_contamination_matches_brute_force(spark, docs, texts):
     clean = lambda t: "".join(c.lower() if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in t or "").split()
     quote = " ".join((texts[0][1] or "").split()[:20])
-    items = [(1, quote), (2, "one"), (3, None), (4, ""), (5, "nothing of this stands anywhere"), (2, "one")]
+    items = [(1, quote), (2, "one"), (3, None), (4, ""), (5, "nothing of this stands anywhere"), (2, "one"), (None, " ".join((texts[1][1] or "").split()[-15:]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for size in (16 << 20, 60):
         got = _rows(decontamination.contamination(docs, benchmark, block_bytes=size), "n_words", "n_hit", "items", "contaminated")
@@ -129,7 +130,7 @@ def test_contamination_matches_brute_force(spark, docs, texts):
                 for k in range(len(own) - width + 1) if parts else ():
                     if tuple(own[k : k + width]) in windows:
                         hit |= set(range(k, k + width))
-                        found.add(str(item))
+                        found |= {str(item)} - {"None"}
             assert got[doc_id] == (len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)), doc_id
 
 
@@ -171,7 +172,7 @@ def test_top_lists_match_brute_force(spark):
     vectors = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(300)]
     odd = [(400, None), (500, [1.0, None, 0.0, 0.0]), (600, [float("nan"), 0.0, 0.0, 0.0]), (700, [float("inf")] * 4), (None, [1.0] * 4), (800, [1.0, 2.0])]
     frame = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").repartition(4)
-    got = nearest.top_k(frame, F.col("vec_id") % 100 == 0, k=5, block=2).collect()
+    got = nearest.top_k(frame, F.col("vec_id") % 100 == 0, k=5, tile=90, lane=2).collect()
     for query in (0, 100, 200):
         scores = sorted((-int(sum(np.floor(1024 * a) * np.floor(1024 * b) for a, b in zip(vectors[query][1], v, strict=True))), i) for i, v in vectors if i != query)
         assert sorted(tuple(r) for r in got if r.query_id == query) == [(query, k + 1, i, -s) for k, (s, i) in enumerate(scores[:5])]
@@ -253,6 +254,17 @@ def test_archives_give_every_page_back(spark, scratch):
         assert row.record_type == ("revisit" if refers_to else "response") and row.payload == (None if refers_to else data)
 
 
+def test_archives_are_closed_at_their_size(spark, scratch):
+    rng = random.Random(8)
+    pages = [(i, "u", " ".join(_words(rng, "de", 400))) for i in range(200)] + [(200, "u", " ".join(_words(rng, "fr", 20_000)))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(warc.plan_records(frame), f"{scratch}/archives", "2026-01-01T00:00:00Z", archive_bytes=30_000)
+    sizes = sorted(f.stat().st_size for f in Path(f"{scratch}/archives").glob("*.warc.zst"))
+    assert len(sizes) > 5 and sizes[-2] < 40_000
+    got = warc.read_archives(spark, f"{scratch}/archives").select("page_id", "payload").collect()
+    assert {r.page_id: r.payload.decode() for r in got} == {i: text for i, _, text in pages} and len(got) == len(pages)
+
+
 def test_scores_follow_counts_and_beat_them(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(i, " ".join(_words(rng, rng.choice(list(SYLLABLES)), 60)).title()) for i in range(300)] + [(300, None), (310, "")]
