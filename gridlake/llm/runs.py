@@ -21,6 +21,8 @@ from gridlake.llm.shared import kept
 from gridlake.llm.text import mixed, span_hashes
 
 STEP = 1 << 19
+#: How many of the most frequent anchors are dealt over how many lanes each.
+HOT, LANES = 1000, 64
 _PLACE = np.uint64((1 << 20) - 1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -99,10 +101,16 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     that column, is the least of their owners. Runs come summed up for each batch
     of texts, so a large group of copies is small before it meets at its anchors.
     """
-    common = runs.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    common = kept(runs.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("rows")).where("n > 1").select("anchor", "rows"))
+    # The runs of the most frequent anchors are dealt over lanes, by text; any other anchor has few of all runs.
+    hot = F.broadcast(common.orderBy(F.desc("rows"), "anchor").limit(HOT).select("anchor", F.lit(LANES).alias("lanes")))
+    spot = lambda lane: F.when(F.col("lanes").isNull(), F.col("anchor")).otherwise(F.xxhash64("anchor", lane)).alias("spot")
+    lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane")
+    wanted = common.join(hot, "anchor", "left").select("anchor", "lanes", lanes).select("anchor", spot(F.col("lane")))
+    dealt = runs.join(hot, "anchor", "left").select(spot(F.pmod("text_hash", "lanes").cast("int")), *(c for c in runs.columns if c != "anchor"))
     places = [c for c in runs.columns if c not in ("owner", "copies")]
     owner = [F.min("owner").alias("owner")] if "owner" in runs.columns else []
-    return kept(runs.join(common, "anchor", "left_semi").groupBy(*places).agg(F.sum("copies").alias("copies"), *owner))
+    return kept(dealt.join(wanted, "spot").groupBy("spot", *places).agg(F.sum("copies").alias("copies"), *owner).drop("spot"))
 
 
 def distinct_contents(repeated: DataFrame) -> DataFrame:
