@@ -1,10 +1,13 @@
 """Split texts into runs so that equal windows always meet: the groundwork of repeat search.
 
-A window is a fixed number of consecutive units (bytes or words). Its anchor
-is the short gram in it with the smallest hash. Equal windows have equal
-anchors at the same place, so windows only need comparing with those of the
-same anchor, lined up there. A run is a row of neighbouring windows that share
-an anchor; a text has about one run for every half window.
+A window is a fixed number of consecutive units (bytes or words). The short
+gram in it with the smallest hash and the units beside it, on the side where
+the window reaches further, are its anchor. Equal windows have equal anchors at
+the same place, so windows only need comparing with those of the same anchor,
+lined up there. An anchor is longer than half a window, so a common line or
+phrase shorter than that doesn't bring all texts that have it together. A run
+is a row of neighbouring windows that share an anchor; a text has about three
+runs for every two windows' length.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 class Runs(NamedTuple):
-    """Runs by first window, number of windows and place of the anchor, with hashes of anchor and content."""
+    """Runs by first window, number of windows and place of the anchor's gram, with hashes of anchor and content."""
 
     start: np.ndarray
     count: np.ndarray
@@ -40,7 +43,7 @@ def find_runs(units: np.ndarray, edges: np.ndarray, window: int, gram: int) -> R
 
     Long inputs are taken in steps, which may split a run but loses no window.
     """
-    parts = []
+    parts, half = [], (window - gram) // 2
     for low in range(0, max(0, len(units) - window + 1), STEP):
         block = units[low : low + STEP + window - 1]
         h, span = block, 1
@@ -57,13 +60,16 @@ def find_runs(units: np.ndarray, edges: np.ndarray, window: int, gram: int) -> R
         first = np.arange(low, low + len(place))
         end = edges[np.searchsorted(edges, first, "right").clip(max=len(edges) - 1)]
         place[first + window > end] = -1
-        start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        before = place - np.arange(len(place)) >= half
+        start = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (before[1:] != before[:-1]))))
         count = np.diff(np.append(start, len(place)))
         real = place[start] >= 0
         start, count = start[real], count[real]
-        at = place[start]
+        at, before = place[start], before[start]
+        beside = at - half * before
+        anchor = span_hashes(block, beside, beside + half + gram) ^ mixed(before.astype(np.uint64))
         content = span_hashes(block, start, start + count + window - 1) ^ mixed((at - start).astype(np.uint64))
-        parts.append(Runs(start + low, count, at + low, h[at], content))
+        parts.append(Runs(start + low, count, at + low, anchor, content))
     if not parts:
         none = np.empty(0, np.int64)
         return Runs(none, none, none, none.astype(np.uint64), none.astype(np.uint64))
