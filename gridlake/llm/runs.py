@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.shared import kept
@@ -104,18 +104,13 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
     common = kept(runs.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("rows")).where("n > 1").select("anchor", "rows"))
     # Any anchor behind the most frequent ones has less than a thousandth of all runs, so one task can take it.
     frequent = F.broadcast(common.orderBy(F.desc("rows"), "anchor").limit(FREQUENT).select("anchor", F.lit(LANES).alias("lanes")))
-
-    def dealt(frame: DataFrame, lane: Column) -> DataFrame:
-        spot = F.when(F.col("lanes").isNull(), F.col("anchor")).otherwise(F.xxhash64("anchor", lane))
-        return frame.join(frequent, "anchor", "left").withColumn("spot", spot).drop("lanes")
-
-    lanes = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
-    wanted = common.join(frequent, "anchor", "left").select("anchor", lanes.alias("lane"))
-    wanted = dealt(wanted, F.col("lane")).select("spot")
+    lanes = F.coalesce("lanes", F.lit(1))
+    wanted = common.join(frequent, "anchor", "left").select("anchor", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    dealt = runs.join(frequent, "anchor", "left").withColumn("lane", F.pmod("text_hash", lanes).cast("int")).drop("lanes")
     places = [c for c in runs.columns if c not in ("owner", "copies")]
     owner = [F.min("owner").alias("owner")] if "owner" in runs.columns else []
-    found = dealt(runs, F.pmod("text_hash", F.lit(LANES)).cast("int")).join(wanted, "spot", "left_semi")
-    return kept(found.groupBy("spot", *places).agg(F.sum("copies").alias("copies"), *owner).drop("spot"))
+    found = dealt.join(wanted, ["anchor", "lane"], "left_semi")
+    return kept(found.groupBy("lane", *places).agg(F.sum("copies").alias("copies"), *owner).drop("lane"))
 
 
 def distinct_contents(repeated: DataFrame) -> DataFrame:
