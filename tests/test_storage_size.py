@@ -36,3 +36,20 @@ def test_large_tables_are_scanned_in_small_tasks(spark, scratch):
     assert 2 * table.rdd.getNumPartitions() < small.rdd.getNumPartitions() <= files
     assert sorted(r.id for r in small.collect()) == list(range(400_000))
     assert scans.in_small_tasks(table, [folder]) is table
+
+
+def test_documents_stored_by_day_are_written_without_a_shuffle(spark, scratch):
+    # Made-up documents, one day a task.
+    docs = spark.range(0, 400, 1, 4).selectExpr(
+        """concat('{"file_path":"bronze/electricity_flows/year=2026/month=03/day=0', id div 100 + 1, '/', id, '.json","zone":"Z', id % 7, '"}') AS value""",
+        "'2026' AS year", "'03' AS month", "concat('0', id div 100 + 1) AS day", "concat('Z', id % 7) AS zone",
+    )
+    spark.sparkContext.setJobGroup("stored-by-day", "write documents where they are read")
+    try:
+        assert bronze.write_lines(docs, bronze.signal_folder(scratch, SIGNAL_FLOWS), DAYS, ["zone"], rebalance=False) == 400
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("stored-by-day")] == [1]
+    stored = bronze.read_bronze(spark, scratch, SIGNAL_FLOWS)
+    assert stored.count() == stored.select("file_path").distinct().count() == 400
