@@ -1,9 +1,10 @@
 """Stored documents stay small, and scans of large tables keep their tasks small."""
 
 import os
+import time
 
 from gridlake.schemas import SIGNAL_FLOWS
-from gridlake.sources import bronze, scans
+from gridlake.sources import bronze, scans, sinks
 
 DAYS = ["year", "month", "day"]
 
@@ -53,3 +54,21 @@ def test_documents_stored_by_day_are_written_without_a_shuffle(spark, scratch):
     assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("stored-by-day")] == [1]
     stored = bronze.read_bronze(spark, scratch, SIGNAL_FLOWS)
     assert stored.count() == stored.select("file_path").distinct().count() == 400
+
+
+def test_writes_leave_no_shuffle_files(spark, scratch):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id", "id % 3 AS day")
+    assert sinks.write_partitioned(rows, f"{scratch}/rows", ["day"]) == 10_000
+    docs = rows.selectExpr("concat('{\"id\":', id, '}') AS value", "day")
+    assert bronze.write_lines(docs, f"{scratch}/lines", ["day"], []) == 10_000
+    deadline = time.monotonic() + 5
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert spark.read.parquet(f"{scratch}/rows").count() == 10_000
