@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridlake.llm import decontamination, language, mixing, simhash, suffixes
 from gridlake.llm.queries import fold
 from gridlake.llm.shared import stored
+from gridlake.session import use_small_batches
 from gridlake.sources.tables import table_path
 
 
@@ -22,21 +23,25 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; fill in missing labels."""
+    use_small_batches(spark)
     return language.keep_identified(docs, fold("doc_id", 3) != 1)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    use_small_batches(spark)
     return simhash.deduplicate(docs)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur elsewhere out of every text."""
+    use_small_batches(spark)
     return _counted(suffixes.without_repeats(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the benchmark at length."""
+    use_small_batches(spark)
     return decontamination.decontaminate(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 

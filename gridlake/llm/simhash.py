@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,6 +75,23 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
 
+def _labelled(docs: DataFrame, doc_id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """Each distinct text by its key, with its fingerprint ``p``, its smallest id ``first`` and its ``component``."""
+    # Fingerprints are narrow and costly to make: make them once, and find them again by text.
+    prints = docs.select(*text_key(text), F.col(doc_id).alias("id"), _fingerprints(shingle)(F.col(text).cast("binary")).alias("p"))
+    prints = stored(prints.groupBy(*KEY, "p").agg(F.min("id").alias("first")), "fingerprints")
+    # Each fingerprint grows to many variants, so even a few megabytes of them go to all cores.
+    nodes = prints.select("p").distinct().repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("p"))
+    groups = components(links(nodes, distance))
+    member = prints.join(groups.withColumnRenamed("node", "p"), "p", "left")
+    return member.select(*(F.coalesce(k, F.lit(-1)).alias(k) for k in KEY), "p", "first", F.coalesce("component", "p").alias("component"))
+
+
+def _keyed(docs: DataFrame, text: str) -> DataFrame:
+    """Each row as struct ``row`` with the key of its text; null texts have one too."""
+    return docs.select(F.struct("*").alias("row"), *(F.coalesce(c, F.lit(-1)).alias(k) for c, k in zip(text_key(text), KEY, strict=True)))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by ``distance`` bits or fewer.
 
@@ -85,24 +102,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     smallest; a group of null ids only has a null ``component_id``. Repeated
     rows stay and share a group.
     """
-    # Fingerprints are narrow and costly to make: make them once, and find them again by text.
-    prints = docs.select(*text_key(text), F.col(doc_id).alias("id"), _fingerprints(shingle)(F.col(text).cast("binary")).alias("p"))
-    prints = stored(prints.groupBy(*KEY, "p").agg(F.min("id").alias("first")), "fingerprints")
-    # Each fingerprint grows to many variants, so even a few megabytes of them go to all cores.
-    nodes = prints.select("p").distinct().repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("p"))
-    groups = components(links(nodes, distance))
-    member = prints.join(groups.withColumnRenamed("node", "p"), "p", "left").select(*KEY, "p", "first", F.coalesce("component", "p").alias("component"))
+    member = _labelled(docs, doc_id, text, shingle, distance)
     ids = member.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = member.join(ids, "component").select(*(F.coalesce(k, F.lit(-1)).alias(k) for k in KEY), F.col("p").alias("fingerprint"), "component", "component_id")
-    rows = docs.select(F.struct("*").alias("row"), *(F.coalesce(c, F.lit(-1)).alias(k) for c, k in zip(text_key(text), KEY, strict=True)))
-    return rows.join(labels, KEY).select("row", "fingerprint", "component", "component_id")
+    labels = member.join(ids, "component").select(*KEY, F.col("p").alias("fingerprint"), "component", "component_id")
+    return _keyed(docs, text).join(labels, KEY).select("row", "fingerprint", "component", "component_id")
 
 
 def deduplicate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
     Of several rows with that id, or of a group without ids, any one stays.
+    The text to keep is chosen among keys, so whole rows are shuffled only once.
     """
-    found = near_duplicates(docs, doc_id, text, shingle, distance)
-    first = found.where(F.col("row")[doc_id].eqNullSafe(F.col("component_id")))
-    return first.dropDuplicates(["component"]).select("row.*")
+    member = _labelled(docs, doc_id, text, shingle, distance)
+    # Null ids come last; of equal ids the text with the least key stays.
+    best = F.min(F.struct(F.col("first").isNull().alias("nameless"), "first", *KEY)).alias("best")
+    key = [*KEY, "nameless", "id"]
+
+    def named(frame: DataFrame, number: Column) -> DataFrame:
+        return frame.withColumns({"nameless": number.isNull(), "id": F.coalesce(number.cast("string"), F.lit(""))})
+
+    chosen = named(member.groupBy("component").agg(best).select("best.*"), F.col("first")).select(*key)
+    # Joined and told apart by the same columns, so rows stay where the join brought them.
+    return named(_keyed(docs, text), F.col("row")[doc_id]).join(chosen, key).dropDuplicates(key).select("row.*")
