@@ -56,19 +56,38 @@ def test_documents_stored_by_day_are_written_without_a_shuffle(spark, scratch):
     assert stored.count() == stored.select("file_path").distinct().count() == 400
 
 
-def test_writes_leave_no_shuffle_files(spark, scratch):
+def _shuffled(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
 
-    def shuffled():
-        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
 
-    before = shuffled()
+def test_writes_leave_no_shuffle_files(spark, scratch):
+    before = _shuffled(spark)
     rows = spark.range(0, 10_000, 1, 4).selectExpr("id", "id % 3 AS day")
     assert sinks.write_partitioned(rows, f"{scratch}/rows", ["day"]) == 10_000
     docs = rows.selectExpr("concat('{\"id\":', id, '}') AS value", "day")
     assert bronze.write_lines(docs, f"{scratch}/lines", ["day"], []) == 10_000
     deadline = time.monotonic() + 5
-    while shuffled() - before and time.monotonic() < deadline:
+    while _shuffled(spark) - before and time.monotonic() < deadline:
         time.sleep(0.1)
-    assert not shuffled() - before
+    assert not _shuffled(spark) - before
     assert spark.read.parquet(f"{scratch}/rows").count() == 10_000
+
+
+def test_large_stores_are_compacted_some_days_at_a_time(spark, scratch):
+    # Made-up documents of twelve days.
+    docs = spark.range(0, 600, 1, 4).selectExpr(
+        """concat('{"file_path":"bronze/electricity_flows/year=2026/month=03/day=', lpad(id % 12 + 1, 2, '0'), '/', id, '.json","zone":"Z', id % 7, '"}') AS value""",
+        "'2026' AS year", "'03' AS month", "lpad(id % 12 + 1, 2, '0') AS day", "concat('Z', id % 7) AS zone",
+    )
+    target = f"{scratch}/target"
+    for copy in (docs.where("id < 400"), docs.where("id >= 400")):
+        bronze.write_lines(copy, bronze.signal_folder(scratch, SIGNAL_FLOWS), DAYS, ["zone"])
+        spark.sparkContext.setJobGroup(f"compaction {scratch}", "compact in parts")
+        try:
+            bronze.compact(spark, scratch, target, SIGNAL_FLOWS, part_bytes=_size(scratch) // 5)
+        finally:
+            spark.sparkContext._jsc.clearJobGroup()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"compaction {scratch}")) >= 5
+        stored = bronze.read_bronze(spark, target, SIGNAL_FLOWS)
+        assert stored.count() == stored.select("file_path").distinct().count() == bronze.read_bronze(spark, scratch, SIGNAL_FLOWS).count()
