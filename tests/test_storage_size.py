@@ -3,6 +3,11 @@
 import os
 import time
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from gridlake.operators.dedup import keep_latest
+from gridlake.plans import maintenance
 from gridlake.schemas import SIGNAL_FLOWS
 from gridlake.sources import bronze, scans, sinks
 
@@ -61,6 +66,23 @@ def _shuffled(spark):
     return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
 
 
+def test_merges_leave_no_shuffles_of_their_batch(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), *(T.StructField(day, T.IntegerType()) for day in DAYS)])
+    before = _shuffled(spark)
+    for turn in range(2):
+        rows = spark.range(0, 5_000, 1, 4).selectExpr("id", "2026 AS year", "3 AS month", "int(id % 3) AS day", f"{turn} AS position")
+        batch = keep_latest(rows, ["id"], [F.col("position")])
+        assert maintenance.merge_latest(spark, f"{scratch}/table", batch, ["id"], ["position"], schema) == 5_000
+    time.sleep(1)
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    new = _shuffled(spark) - before
+    sizes = [os.path.getsize(os.path.join(d, f)) for folder in folders for d, _, names in os.walk(folder) for f in names if f in new and f.endswith(".data")]
+    # What finds the changed days is a number a day; a batch shuffles far more.
+    assert sum(sizes) < 10_000
+    assert not os.listdir(f"{scratch}/table_pending")
+    assert maintenance.read_merged(spark, f"{scratch}/table", schema).count() == 5_000
+
+
 def test_writes_leave_no_shuffle_files(spark, scratch):
     before = _shuffled(spark)
     rows = spark.range(0, 10_000, 1, 4).selectExpr("id", "id % 3 AS day")
